@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from castlytics.operators import engagement as eng
+from castlytics.operators import enrich, sampling
+from castlytics.operators import experiments as ab
 from castlytics.operators import revenue as rev
 from castlytics.operators import streamers as st
 from castlytics.sources.tables import Tables
@@ -185,3 +187,94 @@ def session_duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def platform_engagement(spark: SparkSession, folder: str) -> DataFrame:
     return eng.platform_engagement(_t(spark, folder).user_sessions)
+
+
+# Experiments
+
+def experiment_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return ab.experiment_catalog(_t(spark, folder).ab_experiments)
+
+
+def ab_user_metric(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ab.ab_user_metric(t.ab_assignments, t.ab_events)
+
+
+def _ab(name: str):
+    op = getattr(ab, name)
+
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        t = _t(spark, folder)
+        return op(t.ab_experiments, t.ab_assignments, t.ab_events)
+
+    job.__name__ = name
+    job.__qualname__ = name
+    job.__doc__ = f"``{name}`` over the experiment tables under ``folder``."
+    return job
+
+
+ab_continuous_summary = _ab("ab_continuous_summary")
+ab_conversion_summary = _ab("ab_conversion_summary")
+ab_descriptives = _ab("ab_descriptives")
+ab_welch_t = _ab("ab_welch_t")
+ab_student_t = _ab("ab_student_t")
+ab_mann_whitney = _ab("ab_mann_whitney")
+ab_mean_ci = _ab("ab_mean_ci")
+ab_cohens_d = _ab("ab_cohens_d")
+ab_lift = _ab("ab_lift")
+ab_proportion_z = _ab("ab_proportion_z")
+ab_contingency = _ab("ab_contingency")
+ab_chi_squared = _ab("ab_chi_squared")
+ab_wilson_ci = _ab("ab_wilson_ci")
+ab_wald_ci = _ab("ab_wald_ci")
+ab_cohens_h = _ab("ab_cohens_h")
+ab_power = _ab("ab_power")
+ab_histogram = _ab("ab_histogram")
+ab_box_stats = _ab("ab_box_stats")
+ab_readout_report = _ab("ab_readout")
+
+
+# Enrichment and stored totals
+
+def streamer_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.streamer_tiers(_t(spark, folder).streamers).orderBy("streamer_id")
+
+
+def flag_streamers(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return enrich.flag_streamers(t.users, t.streamers).orderBy("user_id")
+
+
+def enrich_streamers(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return enrich.enrich_streamers(t.streamers, t.users).orderBy("streamer_id")
+
+
+def price_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return enrich.price_transactions(t.gift_transactions, t.gifts, t.streams)
+
+
+def stream_gift_totals(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return enrich.stream_gift_totals(t.streams, t.gift_transactions).orderBy("stream_id")
+
+
+def streamer_earnings(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return enrich.streamer_earnings(t.streamers, t.gift_transactions).orderBy("streamer_id")
+
+
+# Sampling and assignment
+
+def sample_users_exact(spark: SparkSession, folder: str) -> DataFrame:
+    return sampling.sample_users_exact(_t(spark, folder).users)
+
+
+def sample_streamers_weighted(spark: SparkSession, folder: str) -> DataFrame:
+    return sampling.sample_streamers_weighted(_t(spark, folder).streamers)
+
+
+def assign_variants(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return sampling.assign_variants(t.users, t.ab_experiments)

@@ -29,19 +29,23 @@ class Tables:
     """Lazy accessor for the platform tables under one folder.
 
     ``Tables(spark, folder).gift_transactions`` reads that table on first use
-    and caches the DataFrame object (not the data).
+    and caches the DataFrame object (not the data).  ``overrides`` maps a
+    table name to another folder that holds a newer copy of it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str,
+                 overrides: dict[str, str] | None = None):
         self.spark = spark
         self.folder = folder
+        self.overrides = dict(overrides or {})
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in SCHEMAS:
             raise KeyError(f"unknown platform table {table!r}")
         if table not in self._frames:
-            self._frames[table] = read_table(self.spark, self.folder, table)
+            folder = self.overrides.get(table, self.folder)
+            self._frames[table] = read_table(self.spark, folder, table)
         return self._frames[table]
 
     def __getattr__(self, table: str) -> DataFrame:
