@@ -216,3 +216,44 @@ def platform_engagement(sessions: DataFrame) -> DataFrame:
         ratio(whole("secs"), whole(F.col("nsecs") * 60), 1).alias("avg_min"),
         ratio(whole("sw"), whole("nsw"), 1).alias("avg_streams"),
     ).orderBy(F.desc("sessions"), F.asc_nulls_first("platform"))
+
+
+# Approximate figures for very large session tables
+
+def approx_dau_series(sessions: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
+    """Estimated distinct users per date of session start (HyperLogLog++).
+
+    Each day keeps one fixed-size sketch, so the shuffle carries one sketch
+    per (partition, day) whatever the number of users.  Days whose estimate
+    could be under ``exact_below`` (a margin of ten standard errors) are
+    recounted exactly from their own (user, day) pairs; those days are small
+    by construction, so the recount is cheap and their figures exact.
+    """
+    day = F.to_date("session_start").alias("date")
+    est = sessions.groupBy(day).agg(F.approx_count_distinct("user_id", rsd).alias("est"))
+    limit = int(exact_below * (1 + 10 * rsd)) + 10
+    small = est.where(F.col("est") < limit).select("date")
+    exact = (sessions.select(day, "user_id").join(F.broadcast(small), "date")
+             .distinct().groupBy("date").agg(F.count("*").alias("exact")))
+    return (est.join(exact, "date", "left")
+            .select("date", F.coalesce("exact", "est").cast("long").alias("dau_estimate"))
+            .orderBy("date"))
+
+
+SESSION_QUANTILES = (("p25", 0.25), ("p50", 0.5), ("p75", 0.75), ("p90", 0.9), ("p99", 0.99))
+
+
+def approx_session_quantiles(sessions: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per normalised platform: sessions with a duration and approximate duration percentiles.
+
+    ``percentile_approx`` keeps a bounded quantile summary per platform and
+    returns observed durations whose rank error is at most n / ``accuracy``.
+    """
+    s = dedup.sessions(sessions, "platform", "duration_seconds").where(
+        F.col("duration_seconds").isNotNull())
+    qs = F.percentile_approx("duration_seconds", [q for _, q in SESSION_QUANTILES], accuracy)
+    g = s.groupBy(norm_enum("platform").alias("platform")).agg(
+        F.count("*").alias("sessions"), qs.alias("_q"))
+    return g.select("platform", "sessions",
+                    *[F.col("_q")[i].cast("long").alias(name)
+                      for i, (name, _) in enumerate(SESSION_QUANTILES)]).orderBy("platform")

@@ -158,6 +158,14 @@ def dau_series(spark: SparkSession, folder: str) -> DataFrame:
     return eng.dau_series(_t(spark, folder).user_sessions)
 
 
+def approx_dau_series(spark: SparkSession, folder: str) -> DataFrame:
+    return eng.approx_dau_series(_t(spark, folder).user_sessions)
+
+
+def approx_session_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return eng.approx_session_quantiles(_t(spark, folder).user_sessions)
+
+
 def engagement_kpis(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return eng.engagement_kpis(t.users, t.user_sessions)
@@ -231,7 +239,6 @@ ab_cohens_h = _ab("ab_cohens_h")
 ab_power = _ab("ab_power")
 ab_histogram = _ab("ab_histogram")
 ab_box_stats = _ab("ab_box_stats")
-ab_readout_report = _ab("ab_readout")
 
 
 # Enrichment and stored totals
