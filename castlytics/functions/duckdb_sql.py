@@ -42,3 +42,33 @@ SESSIONS = """(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITIO
 def norm(col: str) -> str:
     """Trimmed, lower-cased enumeration value; empty becomes NULL."""
     return f"NULLIF(lower(trim({col})), '')"
+
+
+def _simpson(upper: str, density: str, steps: int = 2000) -> str:
+    """Simpson's rule for the integral of ``density`` (of x) from 0 to ``upper``."""
+    x = f"(i * ({upper}) / {steps}.0)"
+    w = f"CASE WHEN i = 0 OR i = {steps} THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END"
+    return (f"(SELECT (({upper}) / {3 * steps}.0) * sum({w} * ({density.replace('$x', x)})) "
+            f"FROM range(0, {steps + 1}) AS r(i))")
+
+
+def normal_upper_tail(z: str) -> str:
+    """1 - Phi(z) for z >= 0, by integrating the standard normal density."""
+    return f"(0.5 - {_simpson(z, 'exp(-0.5 * $x * $x) / sqrt(2 * pi())')})"
+
+
+def t_two_sided_p(t: str, df: str) -> str:
+    """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom, by integrating its density."""
+    dens = (f"exp(lgamma(({df} + 1) / 2.0) - lgamma(({df}) / 2.0)) / sqrt(({df}) * pi()) "
+            f"* pow(1 + $x * $x / ({df}), -(({df}) + 1) / 2.0)")
+    return f"(1 - 2 * {_simpson(f'abs({t})', dens)})"
+
+
+ASSIGNMENTS = """(SELECT experiment_id, user_id, variant FROM (
+  SELECT experiment_id, user_id, NULLIF(lower(trim(variant)), '') AS variant,
+         row_number() OVER (PARTITION BY experiment_id, user_id
+                            ORDER BY assigned_at, assignment_id) AS rn
+  FROM ab_assignments) WHERE rn = 1)"""
+
+METRIC_KIND = """CASE lower(trim(primary_metric)) WHEN 'gifts_per_session' THEN 'continuous'
+  WHEN 'subscription_conversion_rate' THEN 'binary' END"""
