@@ -17,7 +17,7 @@ Z_80 = 0.8416212335729143
 EXPERIMENT_CATALOG_SQL = f"""
 SELECT experiment_id, experiment_name,
        array_to_string(list_transform(string_split(lower(replace(experiment_name, '_', ' ')), ' '),
-                                      w -> upper(w[1]) || w[2:]), ' ') AS display_name,
+                                      lambda w: upper(w[1]) || w[2:]), ' ') AS display_name,
        primary_metric, {METRIC_KIND} AS metric_kind, lower(trim(status)) AS status,
        start_date, end_date, traffic_pct
 FROM ab_experiments ORDER BY experiment_id
@@ -42,8 +42,7 @@ SELECT experiment_id, variant, count(*) AS num_users, round(avg(metric), 4) AS m
 FROM um GROUP BY experiment_id, variant ORDER BY experiment_id, variant
 """
 
-_COUNTS = f"""{_KIND},
-cc AS (SELECT e.experiment_id, a.variant, count(*) AS num_users,
+_RATES = f"""cc AS (SELECT e.experiment_id, a.variant, count(*) AS num_users,
               CAST(coalesce(sum(CAST(trunc(e.event_value) AS BIGINT)), 0) AS BIGINT) AS conversions,
               sum(e.event_value) AS raw
        FROM {EVENTS} e JOIN {ASSIGNMENTS} a USING (experiment_id, user_id)
@@ -54,6 +53,7 @@ rp AS (SELECT c.experiment_id, c.num_users AS nc, c.conversions AS xc, c.rate AS
               t.num_users AS nt, t.conversions AS xt, t.rate AS pt
        FROM rates c JOIN rates t USING (experiment_id)
        WHERE c.variant = 'control' AND t.variant = 'treatment')"""
+_COUNTS = f"{_KIND},\n{_RATES}"
 
 AB_CONVERSION_SUMMARY_SQL = f"""
 WITH {_COUNTS}
@@ -145,7 +145,7 @@ FROM d ORDER BY experiment_id
 """
 
 AB_LIFT_SQL = f"""
-WITH {_MOMENTS}, {_COUNTS.split(',', 1)[1]}
+WITH {_MOMENTS}, {_RATES}
 SELECT experiment_id, 'continuous' AS metric_kind, mean_c AS control_value, mean_t AS treatment_value,
        CASE WHEN mean_c <> 0 THEN 100.0 * (mean_t - mean_c) / mean_c END AS lift_pct FROM mp
 UNION ALL
@@ -221,7 +221,7 @@ FROM rp ORDER BY experiment_id
 """
 
 AB_POWER_SQL = f"""
-WITH {_MOMENTS}, {_COUNTS.split(',', 1)[1]},
+WITH {_MOMENTS}, {_RATES},
 e AS (SELECT experiment_id, abs(CASE WHEN {_SP} = 0 THEN 0.0 ELSE (mean_t - mean_c) / {_SP} END)
                AS effect_size, n_c AS n_control FROM mp WHERE n_c >= 2 AND n_t >= 2
       UNION ALL SELECT experiment_id, abs({_H}), nc FROM rp),
