@@ -7,7 +7,7 @@ removes copies map-side before the shuffle on the key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -35,21 +35,29 @@ def events(ev: DataFrame, *columns: str) -> DataFrame:
 SESSION_COLUMNS = ("user_id", "session_start", "session_end", "duration_seconds", "platform",
                    "pages_viewed", "streams_watched", "gifts_sent")
 
+# Order of preference among rows sharing a session_id, compared left to right,
+# larger wins: a closed row first, then the later end, the longer duration and
+# the larger remaining values.  Every session job uses this one order, so they
+# all keep the same row whatever columns they read.
+SESSION_PREFERENCE = ("session_end", "duration_seconds", "user_id", "session_start", "platform",
+                      "pages_viewed", "streams_watched", "gifts_sent")
+
+
+def session_preference() -> Column:
+    """A struct whose maximum over a session_id's rows is its preferred row."""
+    return F.struct(F.col("session_end").isNotNull().alias("_closed"),
+                    *[F.col(c) for c in SESSION_PREFERENCE])
+
 
 def sessions(us: DataFrame, *columns: str) -> DataFrame:
     """User sessions once per session_id, the closed row (non-null session_end) preferred.
 
-    Among several candidate rows the winner is fixed by comparing (closed,
-    session_end, duration_seconds, then the requested columns), so the result
-    does not depend on row order.
+    The winner is the row with the largest ``session_preference``, so the
+    result does not depend on row order, and jobs reading different columns
+    agree on the row they keep.
     """
     cols = [c for c in (columns or SESSION_COLUMNS) if c != "session_id"]
-    rank_cols = ["session_end", "duration_seconds"] + [
-        c for c in cols if c not in ("session_end", "duration_seconds")]
-    order = F.struct(F.col("session_end").isNotNull().alias("_closed"),
-                     *[F.col(c) for c in rank_cols])
-    best = F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row")
-    return (us.groupBy("session_id").agg(best)
+    return (us.groupBy("session_id").agg(F.max(session_preference()).alias("_row"))
             .select("session_id", *[F.col(f"_row.{c}").alias(c) for c in cols]))
 
 

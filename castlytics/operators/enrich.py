@@ -7,7 +7,9 @@ fact counted once, aggregated to the dimension key before the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlytics.functions import dedup
@@ -81,26 +83,47 @@ def streamer_earnings(streamers: DataFrame, tx: DataFrame) -> DataFrame:
         F.coalesce(F.round("usd", 2), F.lit(0)).cast("decimal(18,2)").alias("total_earnings"))
 
 
+def refresh_plans(users: DataFrame, streamers: DataFrame, streams: DataFrame,
+                  tx: DataFrame) -> dict[str, tuple[DataFrame, list[Column], Column]]:
+    """Per rewritten table: the input joined to its recomputed values, the output columns, and
+    a flag that is true where a rewritten value differs from the stored one (NULL compared
+    as a value).
+
+    Each recomputed value comes from an aggregate keyed like the table, joined one-to-one,
+    so the output has exactly the input's rows and columns in the input's order.
+    """
+    s_tot = stream_gift_totals(streams, tx).withColumnRenamed("total_gifts_value",
+                                                             "_new_total_gifts_value")
+    earn = streamer_earnings(streamers, tx).withColumnRenamed("total_earnings",
+                                                              "_new_total_earnings")
+    tiers = streamer_tiers(streamers).select("streamer_id", F.col("tier").alias("_new_tier"),
+                                             F.col("is_verified").alias("_new_is_verified"))
+    flags = flag_streamers(users, streamers).withColumnRenamed("is_streamer", "_new_is_streamer")
+    joined = {
+        "streams": streams.join(s_tot, "stream_id", "left"),
+        "streamers": streamers.join(earn, "streamer_id", "left").join(tiers, "streamer_id", "left"),
+        "users": users.join(flags, "user_id", "left"),
+    }
+    inputs = {"streams": streams, "streamers": streamers, "users": users}
+    plans = {}
+    for table, df in joined.items():
+        rewritten = REWRITTEN_COLUMNS[table]
+        out = [F.col(f"_new_{c}").alias(c) if c in rewritten else F.col(c)
+               for c in inputs[table].columns]
+        same = reduce(lambda a, b: a & b,
+                      [F.col(c).eqNullSafe(F.col(f"_new_{c}")) for c in rewritten])
+        plans[table] = (df, out, ~same)
+    return plans
+
+
 def refreshed_dimensions(users: DataFrame, streamers: DataFrame, streams: DataFrame,
                          tx: DataFrame) -> dict[str, DataFrame]:
     """New copies of streams, streamers and users with recomputed totals, tiers and flags.
 
     Each copy has the input's columns in the input's order and the same rows.
     """
-    s_tot = stream_gift_totals(streams, tx).withColumnRenamed("total_gifts_value", "_v")
-    new_streams = streams.join(s_tot, "stream_id", "left").select(
-        *[F.col("_v").alias(c) if c == "total_gifts_value" else F.col(c) for c in streams.columns])
-    earn = streamer_earnings(streamers, tx).withColumnRenamed("total_earnings", "_e")
-    tiers = streamer_tiers(streamers).select("streamer_id", F.col("tier").alias("_t"),
-                                             F.col("is_verified").alias("_iv"))
-    new_streamers = streamers.join(earn, "streamer_id", "left").join(tiers, "streamer_id", "left")
-    repl = {"total_earnings": "_e", "tier": "_t", "is_verified": "_iv"}
-    new_streamers = new_streamers.select(
-        *[F.col(repl[c]).alias(c) if c in repl else F.col(c) for c in streamers.columns])
-    flags = flag_streamers(users, streamers).withColumnRenamed("is_streamer", "_f")
-    new_users = users.join(flags, "user_id", "left").select(
-        *[F.col("_f").alias(c) if c == "is_streamer" else F.col(c) for c in users.columns])
-    return {"streams": new_streams, "streamers": new_streamers, "users": new_users}
+    return {table: df.select(*cols)
+            for table, (df, cols, _) in refresh_plans(users, streamers, streams, tx).items()}
 
 
 REWRITTEN_COLUMNS = {

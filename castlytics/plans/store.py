@@ -10,7 +10,7 @@ import os
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from castlytics.sources.tables import table_path
@@ -27,6 +27,18 @@ def write_table(df: DataFrame, folder: str, table: str,
     return path
 
 
+def write_counted(df: DataFrame, folder: str, table: str,
+                  partition_by: str | None = None) -> int:
+    """``write_table`` that also returns the number of rows written.
+
+    The count is an observed metric of the write itself, gathered from the
+    tasks that committed, so no second pass over the stored table is needed.
+    """
+    seen = Observation()
+    write_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), folder, table, partition_by)
+    return int(seen.get["rows"])
+
+
 def stored_rows(spark: SparkSession, folder: str, table: str) -> int:
     return spark.read.parquet(table_path(folder, table)).count()
 
@@ -56,19 +68,20 @@ def read_marker(spark: SparkSession, path: str) -> dict | None:
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """An order-independent fingerprint of the files under ``paths`` (name, size, mtime).
+    """An order-independent fingerprint of the files under ``paths`` (path, size, mtime).
 
-    Computed by a Spark job over the file metadata of each dataset, so a
-    changed, added or removed input file changes the fingerprint.
+    One Spark job lists the files with the binary-file source, selecting
+    only its metadata columns so no file content is read; a changed, added
+    or removed input file changes the fingerprint.
     """
-    parts = []
+    listing = None
     for p in paths:
-        meta = (spark.read.parquet(p).select("_metadata.file_path", "_metadata.file_size",
-                                             "_metadata.file_modification_time").distinct())
-        parts.append(meta.agg(F.count("*").alias("n"), F.sum(F.xxhash64(
-            "file_path", "file_size", F.col("file_modification_time").cast("string"))).alias("h")))
-    rows = [r for df in parts for r in df.collect()]
-    return "-".join(f"{r['n']}:{r['h']}" for r in rows)
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p)
+                 .select("path", "length", "modificationTime"))
+        listing = files if listing is None else listing.unionByName(files)
+    row = listing.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64(
+        "path", "length", F.col("modificationTime").cast("string"))).alias("h")).first()
+    return f"{row['n']}:{row['h']}"
 
 
 def current_run(spark: SparkSession, folder: str) -> str | None:

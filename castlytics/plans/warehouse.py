@@ -10,19 +10,19 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from datetime import datetime
-from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from castlytics.functions import dedup
 from castlytics.functions.exprs import norm_enum
 from castlytics.operators import enrich, quality
 from castlytics.operators import engagement as eng
 from castlytics.operators import experiments as ab
 from castlytics.operators import revenue as rev
 from castlytics.operators import streamers as st
-from castlytics.plans import store
+from castlytics.plans import parallel, store
 from castlytics.sources import files
 from castlytics.sources.conform import conform_table
 from castlytics.sources.schema import ENUM_COLUMNS, MONTH_PARTITIONED, SCHEMAS, TABLES
@@ -47,18 +47,19 @@ def load_warehouse(spark: SparkSession, source: str, warehouse: str,
     dropped or merged.  Large facts are stored partitioned by month.
     """
     load_time = load_time or datetime.now().replace(microsecond=0)
-    rows = []
-    for table in TABLES:
-        ext = "json" if source_format.startswith("json") else "parquet"
+    ext = "json" if source_format.startswith("json") else "parquet"
+
+    def load(table: str) -> int:
         raw = files.read_raw(spark, os.path.join(source, f"{table}.{ext}"), table, source_format)
         df = conform_table(raw, table, F.lit(load_time).cast("timestamp_ntz"))
         part = None
         if table in MONTH_PARTITIONED:
             df = df.withColumn(PARTITION_COLUMN, F.date_format(MONTH_PARTITIONED[table], "yyyy-MM"))
             part = PARTITION_COLUMN
-        store.write_table(df, warehouse, table, part)
-        rows.append((table, store.stored_rows(spark, warehouse, table)))
-    return _counts(spark, rows, "table_name", "rows_written")
+        return store.write_counted(df, warehouse, table, part)
+
+    written = parallel.run_all({t: (lambda t=t: load(t)) for t in TABLES})
+    return _counts(spark, list(written.items()), "table_name", "rows_written")
 
 
 # Checks on stored tables
@@ -112,8 +113,7 @@ def one_per_key(df: DataFrame, table: str) -> DataFrame:
             *[F.col(f"_r.{c}").alias(c) for c in cols if c not in ("experiment_id", "user_id")],
             "experiment_id", "user_id").select(*cols)
     if table == "user_sessions":
-        order = F.struct(F.col("session_end").isNotNull(), *[F.col(c) for c in cols[1:]])
-        best = F.max_by(F.struct(*[F.col(c) for c in cols[1:]]), order).alias("_r")
+        best = F.max(dedup.session_preference()).alias("_r")
     else:
         best = F.min(F.struct(*[F.col(c) for c in cols[1:]])).alias("_r")
     return df.groupBy(key).agg(best).select(key, *[F.col(f"_r.{c}").alias(c) for c in cols[1:]])
@@ -130,46 +130,52 @@ def broken_rule(table: str) -> Column:
 def clean_warehouse(spark: SparkSession, warehouse: str, clean: str) -> DataFrame:
     """Cleaned copies of all tables and a quarantine of rows that still break a rule."""
     t = Tables(spark, warehouse)
-    rows = []
-    for table in TABLES:
+    quarantine = os.path.join(clean, "_quarantine")
+
+    def clean_one(table: str) -> tuple[str, int, int, int]:
         df = t[table]
         rows_in = df.count()
         one = one_per_key(normalised(df, table), table).withColumn("broken_rule",
                                                                    broken_rule(table))
+        # Both outputs come from one deduplicating shuffle; the kept copy spills
+        # to local disk and is recomputed from its lineage if an executor is lost.
         one = one.persist(StorageLevel.DISK_ONLY)
-        good = one.where(F.col("broken_rule").isNull()).drop("broken_rule")
-        store.write_table(good, clean, table)
-        store.write_table(one.where(F.col("broken_rule").isNotNull()),
-                          os.path.join(clean, "_quarantine"), table)
-        one.unpersist()
-        rows.append((table, rows_in, store.stored_rows(spark, clean, table),
-                     store.stored_rows(spark, os.path.join(clean, "_quarantine"), table)))
+        try:
+            good = store.write_counted(one.where(F.col("broken_rule").isNull())
+                                       .drop("broken_rule"), clean, table)
+            bad = store.write_counted(one.where(F.col("broken_rule").isNotNull()),
+                                      quarantine, table)
+        finally:
+            one.unpersist()
+        return table, rows_in, good, bad
+
+    rows = parallel.run_all({tb: (lambda tb=tb: clean_one(tb)) for tb in TABLES})
     return spark.createDataFrame(
-        rows, "table_name string, rows_in long, rows_out long, rows_quarantined long"
+        list(rows.values()), "table_name string, rows_in long, rows_out long, rows_quarantined long"
     ).orderBy("table_name")
 
 
 # Recomputed totals
 
-def refresh_dimension_totals(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def refresh_dimension_totals(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Store streams, streamers and users with recomputed totals, tiers and flags."""
     t = Tables(spark, folder)
-    new = enrich.refreshed_dimensions(t.users, t.streamers, t.streams, t.gift_transactions)
-    rows = []
-    for table, df in new.items():
-        old = t[table]
-        key = old.columns[0]
-        store.write_table(df, out, table)
-        stored = Tables(spark, out)[table]
-        cols = enrich.REWRITTEN_COLUMNS[table]
-        same = reduce(lambda a, b: a & b,
-                      [F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}")) for c in cols])
-        changed = (old.select(key, *cols).alias("o")
-                   .join(stored.select(key, *cols).alias("n"), key)
-                   .agg(F.count_if(~same)).first()[0])
-        rows.append((table, old.count(), int(changed)))
+    plans = enrich.refresh_plans(t.users, t.streamers, t.streams, t.gift_transactions)
+
+    def rewrite(table: str) -> tuple[str, int, int]:
+        old, new_cols, changed = plans[table]
+        seen = Observation()
+        out = (old.withColumn("_changed", changed)
+               .observe(seen, F.count(F.lit(1)).alias("rows"),
+                        F.count_if(F.col("_changed")).alias("changed"))
+               .select(*new_cols))
+        store.write_table(out, out_dir, table)
+        return table, int(seen.get["rows"]), int(seen.get["changed"])
+
+    rows = parallel.run_all({tb: (lambda tb=tb: rewrite(tb)) for tb in plans})
     return spark.createDataFrame(
-        rows, "table_name string, rows_written long, rows_changed long").orderBy("table_name")
+        list(rows.values()), "table_name string, rows_written long, rows_changed long"
+    ).orderBy("table_name")
 
 
 # Exports
@@ -177,13 +183,15 @@ def refresh_dimension_totals(spark: SparkSession, folder: str, out: str) -> Data
 def export_json(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Every table as JSON Lines with explicit nulls, replacing earlier output."""
     t = Tables(spark, folder)
-    rows = []
-    for table in TABLES:
-        path = os.path.join(out, table)
-        files.write_json(t[table], path)
-        back = files.load_json_table(spark, path, table)
-        rows.append((table, back.count()))
-    return _counts(spark, rows, "table_name", "rows_written")
+
+    def export(table: str) -> int:
+        seen = Observation()
+        files.write_json(t[table].observe(seen, F.count(F.lit(1)).alias("rows")),
+                         os.path.join(out, table))
+        return int(seen.get["rows"])
+
+    written = parallel.run_all({tb: (lambda tb=tb: export(tb)) for tb in TABLES})
+    return _counts(spark, list(written.items()), "table_name", "rows_written")
 
 
 BI_EXTRACTS: dict[str, Callable[[Tables], DataFrame]] = {
@@ -203,12 +211,15 @@ def export_bi_extracts(spark: SparkSession, folder: str, out: str,
                        overrides: dict[str, str] | None = None) -> DataFrame:
     """The six BI extracts as CSV files with headers, in each report's row order."""
     t = Tables(spark, folder, overrides)
-    rows = []
-    for name, build in BI_EXTRACTS.items():
-        path = os.path.join(out, name)
-        files.write_csv(build(t), path)
-        rows.append((name, files.read_csv(spark, path).count()))
-    return _counts(spark, rows, "extract_name", "rows_written")
+
+    def export(name: str) -> int:
+        seen = Observation()
+        files.write_csv(BI_EXTRACTS[name](t).observe(seen, F.count(F.lit(1)).alias("rows")),
+                        os.path.join(out, name))
+        return int(seen.get["rows"])
+
+    written = parallel.run_all({n: (lambda n=n: export(n)) for n in BI_EXTRACTS})
+    return _counts(spark, list(written.items()), "extract_name", "rows_written")
 
 
 DEFAULT_SQL = """
@@ -273,12 +284,11 @@ def dashboard_refresh(spark: SparkSession, folder: str, out: str) -> DataFrame:
     t = Tables(spark, folder)
     run = store.new_run_id()
     target = store.run_folder(out, run)
-    rows = []
-    for name, build in DASHBOARD_FIGURES.items():
-        store.write_table(build(t), target, name)
-        rows.append((name, store.stored_rows(spark, target, name)))
+    written = parallel.run_all({
+        name: (lambda name=name, build=build: store.write_counted(build(t), target, name))
+        for name, build in DASHBOARD_FIGURES.items()})
     store.publish_run(spark, out, run)
-    return _counts(spark, rows, "figure", "rows_written")
+    return _counts(spark, list(written.items()), "figure", "rows_written")
 
 
 def read_figure(spark: SparkSession, out: str, figure: str) -> DataFrame:
@@ -347,8 +357,7 @@ def nightly_refresh(spark: SparkSession, source: str, out: str,
                 and marker.get("fingerprint") == str(fingerprint))
         if not done:
             resume = True
-            store.write_table(stages[name](), results, name)
-            n = store.stored_rows(spark, results, name)
+            n = store.write_counted(stages[name](), results, name)
             store.write_marker(spark, os.path.join(ledger, name), fingerprint=fingerprint,
                                rows_out=n, load_time=load_time.isoformat())
         else:
