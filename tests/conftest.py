@@ -15,8 +15,9 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-from castlytics.sources.schema import TABLES  # noqa: E402
-from castlytics.session import build_session  # noqa: E402
+# Table folders the reports are compared on: a generated scale, and a small
+# copy of the same tables with nulls, repeated rows and repeated keys.
+COMPARED_FOLDERS = ("sf0.01", "odd")
 
 
 def data_dir(sf: str) -> str:
@@ -24,8 +25,14 @@ def data_dir(sf: str) -> str:
     return os.path.join(base, f"sf{sf}")
 
 
+def folder(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
+    from castlytics.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="castlytics-test-")
     s = build_session("local[4]", "castlytics-tests", {
         "spark.sql.shuffle.partitions": "8",
@@ -72,6 +79,8 @@ def rows_of(records, places: int):
 def duck_rows(folder: str, sql: str):
     import duckdb
 
+    from castlytics.sources.schema import TABLES
+
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")

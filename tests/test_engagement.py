@@ -1,4 +1,4 @@
-"""Engagement reports against their DuckDB statements on the sf0.01 tables."""
+"""Engagement reports against their DuckDB statements on generated and odd tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 
 from castlytics.operators import engagement_sql as q
 from castlytics.plans import reports
-from conftest import assert_same, duck_rows
+from conftest import COMPARED_FOLDERS, assert_same, duck_rows, folder
 
 CASES = [
     ("cohort_retention", q.COHORT_RETENTION_SQL, False),
@@ -26,9 +26,11 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("where", COMPARED_FOLDERS)
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_statement(spark, sf001, name, sql, ordered):
-    assert_same(getattr(reports, name)(spark, sf001), sf001, sql, ordered=ordered)
+def test_matches_statement(spark, where, name, sql, ordered):
+    tables = folder(where)
+    assert_same(getattr(reports, name)(spark, tables), tables, sql, ordered=ordered)
 
 
 def test_approx_dau_within_error(spark, sf001):

@@ -1,4 +1,4 @@
-"""Experiment analyses against their DuckDB statements on the sf0.01 tables."""
+"""Experiment analyses against their DuckDB statements on generated and odd tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from castlytics.operators import experiments_sql as q
 from castlytics.plans import reports
-from conftest import assert_same
+from conftest import COMPARED_FOLDERS, assert_same, folder
 
 CASES = [
     ("experiment_catalog", q.EXPERIMENT_CATALOG_SQL, True),
@@ -31,6 +31,8 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("where", COMPARED_FOLDERS)
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_statement(spark, sf001, name, sql, ordered):
-    assert_same(getattr(reports, name)(spark, sf001), sf001, sql, ordered=ordered)
+def test_matches_statement(spark, where, name, sql, ordered):
+    tables = folder(where)
+    assert_same(getattr(reports, name)(spark, tables), tables, sql, ordered=ordered)
