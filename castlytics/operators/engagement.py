@@ -31,15 +31,22 @@ def cohort_sizes(users: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("cohort_size")))
 
 
-def cohort_retention(users: DataFrame, sessions: DataFrame, max_months: int = 12) -> DataFrame:
+def _offset(calendar_months: bool):
+    if calendar_months:
+        return F.months_between(F.col("act_month"), F.col("cohort_start")).cast("int")
+    return month_offset(F.col("cohort_start"), F.col("act_month"))
+
+
+def cohort_retention(users: DataFrame, sessions: DataFrame, max_months: int = 12,
+                     calendar_months: bool = False) -> DataFrame:
     """Share of each monthly registration cohort active at month offsets 0..``max_months``.
 
     The offset is days between month starts divided by 30, truncated, so
     two calendar months can share an offset; active users are counted
-    distinct per offset.
+    distinct per offset.  ``calendar_months`` counts whole calendar months
+    instead.
     """
-    um = user_months(users, sessions).withColumn(
-        "months_since_reg", month_offset(F.col("cohort_start"), F.col("act_month")))
+    um = user_months(users, sessions).withColumn("months_since_reg", _offset(calendar_months))
     cells = (um.where(F.col("months_since_reg").between(0, max_months))
              .groupBy("cohort_start", "months_since_reg")
              .agg(F.countDistinct("user_id").alias("active_users")))
@@ -51,15 +58,23 @@ def cohort_retention(users: DataFrame, sessions: DataFrame, max_months: int = 12
             .orderBy("cohort_month", "months_since_reg"))
 
 
-def cohort_activity(users: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Active users per registration cohort and activity month, with cohort size and offset."""
+def cohort_activity(users: DataFrame, sessions: DataFrame, as_written: bool = False,
+                    calendar_months: bool = False) -> DataFrame:
+    """Active users per registration cohort and activity month, with cohort size and offset.
+
+    The cohort size counts every user registered in the month, active or
+    not; ``as_written`` reproduces counting it after the join with activity,
+    which makes it equal to the active users of the cell.
+    """
     cells = (user_months(users, sessions).groupBy("cohort_start", "act_month")
              .agg(F.count("*").alias("active_users")))
-    return (cells.join(cohort_sizes(users), "cohort_start")
-            .select(month_str("cohort_start").alias("cohort_month"), "cohort_size",
-                    month_str("act_month").alias("activity_month"), "active_users",
-                    month_offset(F.col("cohort_start"), F.col("act_month"))
-                    .alias("months_since_reg"))
+    if as_written:
+        cells = cells.withColumn("cohort_size", F.col("active_users"))
+    else:
+        cells = cells.join(cohort_sizes(users), "cohort_start")
+    return (cells.select(month_str("cohort_start").alias("cohort_month"), "cohort_size",
+                         month_str("act_month").alias("activity_month"), "active_users",
+                         _offset(calendar_months).alias("months_since_reg"))
             .orderBy("cohort_month", "activity_month"))
 
 

@@ -168,30 +168,42 @@ def top_gifters(users: DataFrame, tx: DataFrame, k: int = 15) -> DataFrame:
             .orderBy(F.desc_nulls_last("total_spent"), "user_id").limit(k))
 
 
-def _country_base(users: DataFrame, tx: DataFrame, sessions: DataFrame) -> DataFrame:
+def _country_base(users: DataFrame, tx: DataFrame, sessions: DataFrame,
+                  as_written: bool = False) -> DataFrame:
     """Per country: users, streamers, gift dollars, gifters, session seconds and count.
 
     Both facts are reduced to one row per user before the left joins, so each
-    transaction and session counts exactly once.
+    transaction and session counts exactly once.  ``as_written`` instead
+    reproduces a join of both facts to the same user, done arithmetically on
+    the per-user counts: a user's gift dollars count once per session of
+    theirs, and each session once per gift of theirs (at least once each).
     """
-    gifts = spend_per_sender(tx).select(F.col("sender_id").alias("user_id"), "spend")
+    gifts = spend_per_sender(tx).select(F.col("sender_id").alias("user_id"), "spend",
+                                        F.col("n").alias("n_gifts"))
     sess = (dedup.sessions(sessions, "user_id", "duration_seconds")
             .groupBy("user_id").agg(F.sum("duration_seconds").alias("secs"),
-                                    F.count("duration_seconds").alias("nsecs")))
+                                    F.count("duration_seconds").alias("nsecs"),
+                                    F.count("*").alias("n_sessions")))
     per_user = (users.select("user_id", "country", "is_streamer")
                 .join(gifts, "user_id", "left").join(sess, "user_id", "left"))
+    spend, secs, nsecs = F.col("spend"), F.col("secs"), F.col("nsecs")
+    if as_written:
+        spend = spend * F.greatest(F.coalesce("n_sessions", F.lit(0)), F.lit(1))
+        per_gift_rows = F.greatest(F.coalesce("n_gifts", F.lit(0)), F.lit(1))
+        secs, nsecs = secs * per_gift_rows, nsecs * per_gift_rows
     return per_user.groupBy("country").agg(
         F.count("*").alias("total_users"),
         F.count_if(F.col("is_streamer") == 1).alias("num_streamers"),
-        F.sum("spend").alias("usd"),
+        F.sum(spend).alias("usd"),
         F.count("spend").alias("gift_senders"),
-        F.sum("secs").alias("secs"),
-        F.sum("nsecs").alias("nsecs"))
+        F.sum(secs).alias("secs"),
+        F.sum(nsecs).alias("nsecs"))
 
 
-def country_breakdown(users: DataFrame, tx: DataFrame, sessions: DataFrame) -> DataFrame:
+def country_breakdown(users: DataFrame, tx: DataFrame, sessions: DataFrame,
+                      as_written: bool = False) -> DataFrame:
     """Per user country: users, streamers, gift revenue, gifters, ARPU and mean session minutes."""
-    b = _country_base(users, tx, sessions)
+    b = _country_base(users, tx, sessions, as_written)
     return b.select(
         "country", "total_users", "num_streamers",
         F.coalesce(round_money("usd"), F.lit(0.0)).alias("gift_revenue_usd"),
@@ -201,9 +213,10 @@ def country_breakdown(users: DataFrame, tx: DataFrame, sessions: DataFrame) -> D
     ).orderBy(F.desc("gift_revenue_usd"), F.asc_nulls_first("country"))
 
 
-def country_metrics(users: DataFrame, tx: DataFrame, sessions: DataFrame) -> DataFrame:
+def country_metrics(users: DataFrame, tx: DataFrame, sessions: DataFrame,
+                    as_written: bool = False) -> DataFrame:
     """Country extract with missing figures as zero."""
-    b = _country_base(users, tx, sessions)
+    b = _country_base(users, tx, sessions, as_written)
     return b.select(
         "country", "total_users", F.col("num_streamers").alias("streamers"),
         F.coalesce(round_money("usd"), F.lit(0.0)).alias("gift_revenue_usd"),
