@@ -29,15 +29,25 @@ def with_rank_offsets(vc: DataFrame, groups: Sequence[str], value: str,
                       buckets: int = 256, accuracy: int = 10000) -> DataFrame:
     """Add ``below``: rows of the group with a strictly smaller value.
 
-    ``vc`` has one row per (groups, value) and a count column ``k``.
+    ``vc`` has one row per (groups, value) and a count column ``k``.  With no
+    group columns the whole frame is one group; its bucket cuts are then a
+    scalar subquery, so no join against a one-row table is needed.
     """
     groups = list(groups)
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = vc.groupBy(*groups).agg(
-        F.percentile_approx(value, probs, accuracy).alias("_cuts"))
-    vb = vc.join(cuts, groups).withColumn(
-        "_b", F.size(F.filter("_cuts", lambda c: c < F.col(value)))).drop("_cuts")
+    cut_points = F.percentile_approx(value, probs, accuracy)
+
+    def bucket(cuts) -> F.Column:
+        return F.size(F.filter(cuts, lambda c: c < F.col(value)))
+
+    if groups:
+        cuts = vc.groupBy(*groups).agg(cut_points.alias("_cuts"))
+        vb = vc.join(cuts, groups).withColumn("_b", bucket(F.col("_cuts"))).drop("_cuts")
+    else:
+        vb = (vc.withColumn("_cuts", vc.agg(cut_points).scalar())
+              .withColumn("_b", bucket(F.col("_cuts"))).drop("_cuts"))
     totals = vb.groupBy(*groups, "_b").agg(F.sum("k").alias("_bk"))
+    # At most ``buckets`` rows per group: the running total over buckets is small.
     before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*groups, "_b",
                             F.coalesce(F.sum("_bk").over(before), F.lit(0)).alias("_off"))

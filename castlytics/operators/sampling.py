@@ -22,6 +22,10 @@ def unit_uniform(*cols: Column) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(2 ** 53)).cast("double") / TWO_53
 
 
+def _hash(seed: int, salt: str, key: str) -> Column:
+    return F.xxhash64(F.lit(seed), F.lit(salt), F.col(key))
+
+
 def hash_ranks(df: DataFrame, key: str, seed: int, groups: list[str] | None = None,
                salt: str = "rank") -> DataFrame:
     """``df`` with ``_rank``: 0-based position in a seeded random order of ``key`` per group.
@@ -30,21 +34,29 @@ def hash_ranks(df: DataFrame, key: str, seed: int, groups: list[str] | None = No
     are exact and computed without gathering a group into one task.
     """
     groups = list(groups or [])
-    g = groups or ["_one"]
-    h = df.withColumn("_h", F.xxhash64(F.lit(seed), F.lit(salt), F.col(key)))
-    if not groups:
-        h = h.withColumn("_one", F.lit(1))
-    vc = ranks.distinct_value_counts(h, g, "_h")
-    ranked = ranks.with_rank_offsets(vc, g, "_h").select(*g, "_h", "below")
-    within = Window.partitionBy(*g, "_h").orderBy(key)
-    out = (h.join(ranked, g + ["_h"])
-           .withColumn("_rank", F.col("below") + F.row_number().over(within) - 1)
-           .drop("below", "_h"))
-    return out.drop("_one") if not groups else out
+    h = df.withColumn("_h", _hash(seed, salt, key))
+    vc = ranks.distinct_value_counts(h, groups, "_h")
+    ranked = ranks.with_rank_offsets(vc, groups, "_h").select(*groups, "_h", "below")
+    within = Window.partitionBy(*groups, "_h").orderBy(key)
+    return (h.join(ranked, groups + ["_h"])
+            .withColumn("_rank", F.col("below") + F.row_number().over(within) - 1)
+            .drop("below", "_h"))
+
+
+# Largest sample taken as a top-n of hash values: each task keeps at most n
+# rows and one task merges them, so n must stay small next to task memory.
+# Larger samples use exact distributed ranks instead; both give the same rows.
+TOP_N_LIMIT = 100_000
 
 
 def sample_exact(df: DataFrame, key: str, n: int, seed: int = 0) -> DataFrame:
-    """Exactly ``min(n, rows)`` distinct rows, a seeded simple random sample without replacement."""
+    """Exactly ``min(n, rows)`` distinct rows, a seeded simple random sample without replacement.
+
+    The rows are those first in the order of (hash of seed and key, key).
+    """
+    if n <= TOP_N_LIMIT:
+        return (df.withColumn("_h", _hash(seed, "rank", key)).orderBy("_h", key).limit(n)
+                .drop("_h"))
     return hash_ranks(df, key, seed).where(F.col("_rank") < n).drop("_rank")
 
 
@@ -64,8 +76,8 @@ def sample_weighted(df: DataFrame, key: str, weight: str, n: int, seed: int = 0,
     """
     spark = df.sparkSession
     w = df.select(key, F.col(weight).cast("long").alias("_w")).where(F.col("_w") > 0)
-    vc = w.select(F.lit(1).alias("_one"), F.col(key).alias("_v"), F.col("_w").alias("k"))
-    cum = ranks.with_rank_offsets(vc, ["_one"], "_v").select(
+    vc = w.select(F.col(key).alias("_v"), F.col("_w").alias("k"))
+    cum = ranks.with_rank_offsets(vc, [], "_v").select(
         F.col("_v").alias(key), F.col("k").alias("_w"), F.col("below").alias("_lo"))
     total = w.agg(F.sum("_w")).scalar()
     width = F.greatest(F.ceil(total / F.lit(buckets)), F.lit(1)).cast("long")

@@ -81,3 +81,10 @@ def test_assignment_sizes_and_values(spark):
     assert abs(treated - len(rows) / 2) <= 5 * math.sqrt(len(rows) / 4)
     again = sampling.assign_variants(t.users, t.ab_experiments, seed=5)
     assert rows_set(again) == {tuple(r) for r in rows}
+
+
+def test_top_n_and_distributed_ranks_choose_the_same_rows(spark, monkeypatch):
+    users = Tables(spark, folder("sf0.01")).users
+    small = rows_set(sampling.sample_users_exact(users, n=300, seed=9))
+    monkeypatch.setattr(sampling, "TOP_N_LIMIT", 0)
+    assert rows_set(sampling.sample_users_exact(users, n=300, seed=9)) == small
