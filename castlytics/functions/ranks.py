@@ -58,44 +58,37 @@ def with_rank_offsets(vc: DataFrame, groups: Sequence[str], value: str,
             .drop("_b", "_off"))
 
 
-def order_statistics(ranked: DataFrame, groups: Sequence[str], value: str,
-                     targets: DataFrame) -> DataFrame:
-    """Values at 0-based positions ``idx`` of each group.
-
-    ``ranked`` comes from ``with_rank_offsets``; ``targets`` has the group
-    columns, a label column ``name`` and an integer position ``idx``.  The
-    value at ``idx`` is the distinct value with ``below <= idx < below + k``.
+def quantiles_of_counts(vc: DataFrame, groups: Sequence[str], value: str,
+                        probs: dict[str, float]) -> DataFrame:
+    """Exact quantiles, interpolated linearly at positions ``p (n - 1)``, one row per group.
+
+    ``vc`` has one row per (groups, value) with its count ``k``.  Each
+    distinct value covers the positions ``below .. below + k - 1`` of its
+    group's sorted values, so the values at the two positions around each
+    quantile come from one conditional aggregation over the ranked values.
     """
     groups = list(groups)
-    t = targets.select(*[F.col(g).alias(f"_t_{g}") for g in groups], "name", "idx")
-    cond = [F.col(g) == F.col(f"_t_{g}") for g in groups] + [
-        F.col("below") <= F.col("idx"), F.col("idx") < F.col("below") + F.col("k")]
-    return ranked.join(t, cond).select(*groups, "name", F.col(value).alias("x"))
+    sizes = vc.groupBy(*groups).agg(F.sum("k").alias("_n"))
+    ranked = with_rank_offsets(vc, groups, value).join(sizes, groups)
+
+    def at(position: Column) -> Column:
+        covers = (F.col("below") <= position) & (position < F.col("below") + F.col("k"))
+        return F.max(F.when(covers, F.col(value)))
+
+    aggs = [F.max("_n").alias("_n")]
+    for name, p in probs.items():
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        aggs += [at(F.floor(pos)).alias(f"_lo_{name}"), at(F.ceil(pos)).alias(f"_hi_{name}")]
+    ends = ranked.groupBy(*groups).agg(*aggs)
+    out = []
+    for name, p in probs.items():
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        lo, hi = F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
+        out.append((lo + (pos - F.floor(pos)) * (hi - lo)).alias(name))
+    return ends.select(*groups, *out)
 
 
 def interpolated_quantiles(values: DataFrame, groups: Sequence[str], value: str,
                            probs: dict[str, float]) -> DataFrame:
     """Exact quantiles by linear interpolation at positions ``p (n - 1)``, one row per group."""
-    groups = list(groups)
-    vc = distinct_value_counts(values, groups, value)
-    ranked = with_rank_offsets(vc, groups, value)
-    sizes = vc.groupBy(*groups).agg(F.sum("k").alias("n"))
-    spec = F.array(*[F.struct(F.lit(name).alias("q"), F.lit(float(p)).alias("p"))
-                     for name, p in probs.items()])
-    qs = sizes.select(*groups, "n", F.explode(spec).alias("_s")).select(
-        *groups, F.col("_s.q").alias("q"), (F.col("_s.p") * (F.col("n") - 1)).alias("pos"))
-    ends = qs.select(*groups, "q", "pos", F.floor("pos").cast("long").alias("lo"),
-                     F.ceil("pos").cast("long").alias("hi"))
-    targets = (ends.select(*groups, F.concat(F.col("q"), F.lit("|lo")).alias("name"),
-                           F.col("lo").alias("idx"))
-               .unionByName(ends.select(*groups, F.concat(F.col("q"), F.lit("|hi")).alias("name"),
-                                        F.col("hi").alias("idx"))))
-    xs = order_statistics(ranked, groups, value, targets)
-    xs = xs.select(*groups, F.split("name", r"\|").getItem(0).alias("q"),
-                   F.split("name", r"\|").getItem(1).alias("end"), "x")
-    lohi = xs.groupBy(*groups, "q").agg(F.max(F.when(F.col("end") == "lo", F.col("x"))).alias("xl"),
-                                        F.max(F.when(F.col("end") == "hi", F.col("x"))).alias("xh"))
-    q = lohi.join(ends.select(*groups, "q", "pos", "lo"), groups + ["q"]).select(
-        *groups, "q", (F.col("xl") + (F.col("pos") - F.col("lo")) * (F.col("xh") - F.col("xl")))
-        .alias("qv"))
-    return q.groupBy(*groups).pivot("q", list(probs)).agg(F.first("qv"))
+    return quantiles_of_counts(distinct_value_counts(values, groups, value), groups, value, probs)

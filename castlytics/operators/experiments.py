@@ -405,22 +405,21 @@ def ab_box_stats(experiments: DataFrame, assignments: DataFrame,
     """Quartiles, whiskers at the farthest values within 1.5 IQR of the box, and outliers."""
     m = continuous_metric(experiments, assignments, events).where(F.col("metric").isNotNull())
     keys = ["experiment_id", "variant"]
-    qs = ranks.interpolated_quantiles(m, keys, "metric",
-                                      {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    qs = qs.withColumn("iqr", F.col("q3") - F.col("q1"))
     vc = ranks.distinct_value_counts(m, keys, "metric")
-    lo_fence = F.col("q1") - 1.5 * F.col("iqr")
-    hi_fence = F.col("q3") + 1.5 * F.col("iqr")
-    w = vc.join(qs, keys).groupBy(*keys).agg(
-        F.min(F.when(F.col("metric") >= lo_fence, F.col("metric"))).alias("whisker_low"),
-        F.max(F.when(F.col("metric") <= hi_fence, F.col("metric"))).alias("whisker_high"))
-    out = vc.join(w, keys).groupBy(*keys).agg(F.sum(F.when(
-        (F.col("metric") < F.col("whisker_low")) | (F.col("metric") > F.col("whisker_high")),
-        F.col("k")).otherwise(F.lit(0))).alias("outliers"))
-    return (qs.join(w, keys).join(out, keys)
-            .select(*keys, "q1", "median", "q3", "whisker_low", "whisker_high",
-                    F.col("outliers").cast("long").alias("outliers"))
-            .orderBy(*keys))
+    qs = ranks.quantiles_of_counts(vc, keys, "metric", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    iqr = F.col("q3") - F.col("q1")
+    lo_fence, hi_fence = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
+    # The low whisker is the smallest value at or above the low fence, so the
+    # values below the whisker are exactly those below the fence (and likewise
+    # above): whiskers and outliers come from one pass over the distinct values.
+    metric, k = F.col("metric"), F.col("k")
+    w = vc.join(qs, keys).groupBy(*keys, "q1", "median", "q3").agg(
+        F.min(F.when(metric >= lo_fence, metric)).alias("whisker_low"),
+        F.max(F.when(metric <= hi_fence, metric)).alias("whisker_high"),
+        F.sum(F.when((metric < lo_fence) | (metric > hi_fence), k).otherwise(F.lit(0)))
+        .cast("long").alias("outliers"))
+    return w.select(*keys, "q1", "median", "q3", "whisker_low", "whisker_high",
+                    "outliers").orderBy(*keys)
 
 
 def ab_readout(experiments: DataFrame, assignments: DataFrame, events: DataFrame,
