@@ -76,13 +76,20 @@ def check_unique_keys(tables) -> DataFrame:
 
 
 def check_foreign_keys(tables) -> DataFrame:
-    """Per declared reference: child rows whose non-null value matches no parent row."""
+    """Per declared reference: child rows whose non-null value matches no parent row.
+
+    Child rows are first counted per referenced value (combined map-side), so
+    a value held by a large share of the rows, such as a lobby stream, reaches
+    the anti join as one row per partition rather than as its raw rows.
+    """
     frames = []
     for child, ccol, parent, pcol in FOREIGN_KEYS:
         keys = tables[parent].select(F.col(pcol).alias(ccol)).where(F.col(ccol).isNotNull())
-        orphans = tables[child].select(ccol).where(F.col(ccol).isNotNull()) \
-            .join(keys, ccol, "left_anti")
-        frames.append(orphans.agg(F.count("*").alias("orphan_rows")).select(
+        per_value = (tables[child].where(F.col(ccol).isNotNull())
+                     .groupBy(ccol).agg(F.count("*").alias("n")))
+        orphans = per_value.join(keys, ccol, "left_anti")
+        frames.append(orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long")
+                                  .alias("orphan_rows")).select(
             F.lit(f"{child}.{ccol}").alias("child"), F.lit(f"{parent}.{pcol}").alias("parent"),
             "orphan_rows"))
     return _union(frames).orderBy("child")

@@ -1,10 +1,7 @@
-"""Shared fixtures: one local Spark session, the test table folders and a DuckDB comparer."""
+"""Shared fixtures: one local Spark session and the test table folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import sys
 import tempfile
@@ -15,19 +12,6 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-# Table folders the reports are compared on: a generated scale, and a small
-# copy of the same tables with nulls, repeated rows and repeated keys.
-COMPARED_FOLDERS = ("sf0.01", "odd")
-
-
-def data_dir(sf: str) -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, f"sf{sf}")
-
-
-def folder(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -42,61 +26,3 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
-
-
-@pytest.fixture(scope="session")
-def sf001():
-    return data_dir("0.01")
-
-
-@pytest.fixture(scope="session")
-def sf0001():
-    return data_dir("0.001")
-
-
-def _norm(v, places: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, places) + 0.0
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), places) + 0.0
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def rows_of(records, places: int):
-    return [tuple(_norm(v, places) for v in r) for r in records]
-
-
-def duck_rows(folder: str, sql: str):
-    import duckdb
-
-    from castlytics.sources.schema import TABLES
-
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    res = con.execute(sql)
-    cols = [d[0] for d in res.description]
-    return cols, res.fetchall()
-
-
-def assert_same(df, folder: str, sql: str, places: int = 6, ordered: bool = False):
-    """The Spark result equals the DuckDB statement's, as a multiset of rows (or in order)."""
-    cols, expected = duck_rows(folder, sql)
-    assert df.columns == cols, (df.columns, cols)
-    got = rows_of([tuple(r) for r in df.collect()], places)
-    exp = rows_of(expected, places)
-    if not ordered:
-        got, exp = sorted(got, key=_key), sorted(exp, key=_key)
-    assert len(got) == len(exp), (len(got), len(exp))
-    for g, e in zip(got, exp):
-        assert g == e, (g, e)

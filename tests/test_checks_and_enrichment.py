@@ -6,7 +6,7 @@ import pytest
 
 from castlytics.operators import enrich_sql, quality_sql
 from castlytics.plans import jobs, reports
-from conftest import COMPARED_FOLDERS, assert_same, folder
+from support import COMPARED_FOLDERS, assert_same, folder
 
 CASES = [
     ("check_row_constraints", jobs.check_row_constraints, quality_sql.CHECK_ROW_CONSTRAINTS_SQL, True),

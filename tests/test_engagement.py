@@ -8,7 +8,7 @@ import pytest
 
 from castlytics.operators import engagement_sql as q
 from castlytics.plans import reports
-from conftest import COMPARED_FOLDERS, assert_same, duck_rows, folder
+from support import COMPARED_FOLDERS, assert_same, duck_rows, folder
 
 CASES = [
     ("cohort_retention", q.COHORT_RETENTION_SQL, False),
@@ -33,7 +33,8 @@ def test_matches_statement(spark, where, name, sql, ordered):
     assert_same(getattr(reports, name)(spark, tables), tables, sql, ordered=ordered)
 
 
-def test_approx_dau_within_error(spark, sf001):
+def test_approx_dau_within_error(spark):
+    sf001 = folder("sf0.01")
     exact = dict(duck_rows(sf001, q.DAU_SERIES_SQL)[1])
     est = {r["date"]: r["dau_estimate"] for r in reports.approx_dau_series(spark, sf001).collect()}
     assert set(est) == set(exact)
@@ -45,7 +46,8 @@ def test_approx_dau_within_error(spark, sf001):
     assert close >= 0.95 * len(exact)
 
 
-def test_approx_quantiles_rank_error(spark, sf001):
+def test_approx_quantiles_rank_error(spark):
+    sf001 = folder("sf0.01")
     import duckdb
 
     from castlytics.functions.duckdb_sql import SESSIONS, norm

@@ -6,7 +6,7 @@ import pytest
 
 from castlytics.operators import experiments_sql as q
 from castlytics.plans import reports
-from conftest import COMPARED_FOLDERS, assert_same, folder
+from support import COMPARED_FOLDERS, assert_same, folder
 
 CASES = [
     ("experiment_catalog", q.EXPERIMENT_CATALOG_SQL, True),

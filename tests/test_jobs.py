@@ -13,7 +13,7 @@ from castlytics.plans import warehouse as wh
 from castlytics.sources import files
 from castlytics.sources.schema import TABLES
 from castlytics.sources.tables import Tables
-from conftest import folder
+from support import folder
 
 
 def multiset(df):

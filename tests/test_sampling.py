@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from castlytics.operators import sampling
 from castlytics.sources.tables import Tables
-from conftest import folder
+from support import folder
 
 
 def rows_set(df):

@@ -11,7 +11,7 @@ from castlytics.functions import dedup
 from castlytics.operators import revenue
 from castlytics.sources.tables import Tables
 from castlytics.streaming import live
-from conftest import folder
+from support import folder
 
 
 def split_into_files(df, dest: str, parts: int, seed: int) -> list[str]:
