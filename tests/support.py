@@ -66,3 +66,19 @@ def assert_same(df, folder: str, sql: str, places: int = 6, ordered: bool = Fals
     assert len(got) == len(exp), (len(got), len(exp))
     for g, e in zip(got, exp):
         assert g == e, (g, e)
+
+
+def approx_rows(rows, digits: int = 9):
+    """Rows with doubles rounded to ``digits`` significant digits, as a sorted list.
+
+    Double sums and means depend on the order partial results are combined
+    in, so equal figures from differently partitioned runs can differ in the
+    last bits.
+    """
+    def norm(v):
+        if isinstance(v, float) and v == v and v not in (float("inf"), float("-inf")) and v != 0:
+            return float(f"{v:.{digits}g}")
+        return v
+
+    out = [tuple(norm(v) for v in r) for r in rows]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))

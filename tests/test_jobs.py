@@ -13,14 +13,11 @@ from castlytics.plans import warehouse as wh
 from castlytics.sources import files
 from castlytics.sources.schema import TABLES
 from castlytics.sources.tables import Tables
-from support import folder
+from support import approx_rows, folder
 
 
 def multiset(df):
-
-    def key(r):
-        return tuple((x is None, str(x)) for x in r)
-    return sorted(map(tuple, df.collect()), key=key)
+    return approx_rows(df.collect())
 
 
 def counts(df, name="table_name", value="rows_written"):
