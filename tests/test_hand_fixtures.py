@@ -1,8 +1,8 @@
 """Tiny hand-built tables for the definitions that are easy to get wrong.
 
 Each case states its input and the figures worked out by hand, for the
-corrected definition and, where offered, the figures the original
-statements printed (``as_written``).
+default definition and, where offered, the figures a row-by-row join of
+two fact tables gives (``as_written``).
 """
 
 from __future__ import annotations
