@@ -65,6 +65,45 @@ def price_transactions(tx: DataFrame, gifts: DataFrame, streams: DataFrame,
                     "sent_at"))
 
 
+def transaction_audit(tx: DataFrame, gifts: DataFrame, streams: DataFrame,
+                      coins_per_usd: int = COINS_PER_USD) -> DataFrame:
+    """Per date of sent_at: distinct transactions whose stored figures disagree with the
+    catalogue price or whose receiver is not the stream's owner.
+
+    ``stale_price`` counts known gifts whose total_coins is not coin_cost x
+    quantity, and ``coin_gap`` sums stored minus catalogue coins over them;
+    ``wrong_dollars`` counts usd_value missing or not total_coins / 100;
+    ``wrong_receiver`` counts known streams whose owner is not receiver_id.
+    Routing is checked on rows pre-aggregated per (day, stream, receiver), so
+    a busy stream reaches the join with its streams row as a few rows.
+    """
+    t = dedup.transactions(tx, "sent_at", "gift_id", "quantity", "total_coins", "usd_value",
+                           "stream_id", "receiver_id").withColumn("date", F.to_date("sent_at"))
+    catalogue = t.join(gifts.select("gift_id", "coin_cost"), "gift_id", "left")
+    known = F.col("coin_cost").isNotNull()
+    listed = F.col("coin_cost") * F.col("quantity")
+    dollars_ok = (F.col("usd_value") * F.lit(coins_per_usd)) == F.col("total_coins")
+    price = catalogue.groupBy("date").agg(
+        F.count("*").alias("transactions"),
+        F.count_if(~known).alias("unknown_gift"),
+        F.count_if(known & (F.col("total_coins") != listed)).alias("stale_price"),
+        F.coalesce(F.sum(F.when(known, F.col("total_coins") - listed)), F.lit(0))
+        .cast("long").alias("coin_gap"),
+        F.count_if(F.col("usd_value").isNull() | ~dollars_ok).alias("wrong_dollars"))
+    routes = (t.groupBy("date", "stream_id", "receiver_id").agg(F.count("*").alias("n"))
+              .join(streams.select("stream_id", F.col("streamer_id").alias("owner")),
+                    "stream_id", "left"))
+    routing = routes.groupBy("date").agg(
+        F.sum(F.when(F.col("owner").isNull(), F.col("n")).otherwise(0)).cast("long")
+        .alias("unknown_stream"),
+        F.sum(F.when(F.col("owner") != F.col("receiver_id"), F.col("n")).otherwise(0))
+        .cast("long").alias("wrong_receiver"))
+    return (price.join(routing, "date")
+            .select("date", "transactions", "unknown_gift", "stale_price", "coin_gap",
+                    "wrong_dollars", "unknown_stream", "wrong_receiver")
+            .orderBy("date"))
+
+
 def stream_gift_totals(streams: DataFrame, tx: DataFrame) -> DataFrame:
     """Every stream's gift value in coins from its distinct transactions (stored coins)."""
     per = (dedup.transactions(tx, "stream_id", "total_coins").groupBy("stream_id")

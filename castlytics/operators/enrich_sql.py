@@ -44,3 +44,25 @@ SELECT s.streamer_id, CAST(coalesce(round(sum(t.usd_value), 2), 0) AS DECIMAL(18
 FROM streamers s LEFT JOIN {TRANSACTIONS} t ON t.receiver_id = s.streamer_id
 GROUP BY s.streamer_id ORDER BY s.streamer_id
 """
+
+TRANSACTION_AUDIT_SQL = f"""
+WITH t AS (SELECT *, CAST(sent_at AS DATE) AS date FROM {TRANSACTIONS}),
+price AS (
+  SELECT t.date, count(*) AS transactions,
+         count(*) FILTER (WHERE g.gift_id IS NULL) AS unknown_gift,
+         count(*) FILTER (WHERE g.gift_id IS NOT NULL AND t.total_coins <> g.coin_cost * t.quantity)
+           AS stale_price,
+         coalesce(sum(t.total_coins - g.coin_cost * t.quantity) FILTER (WHERE g.gift_id IS NOT NULL), 0)
+           AS coin_gap,
+         count(*) FILTER (WHERE t.usd_value IS NULL OR t.usd_value * 100 <> t.total_coins) AS wrong_dollars
+  FROM t LEFT JOIN gifts g ON g.gift_id = t.gift_id GROUP BY t.date),
+routing AS (
+  SELECT t.date, count(*) FILTER (WHERE s.stream_id IS NULL) AS unknown_stream,
+         count(*) FILTER (WHERE s.streamer_id <> t.receiver_id) AS wrong_receiver
+  FROM t LEFT JOIN streams s ON s.stream_id = t.stream_id GROUP BY t.date)
+SELECT date, CAST(transactions AS BIGINT) AS transactions, CAST(unknown_gift AS BIGINT) AS unknown_gift,
+       CAST(stale_price AS BIGINT) AS stale_price, CAST(coin_gap AS BIGINT) AS coin_gap,
+       CAST(wrong_dollars AS BIGINT) AS wrong_dollars, CAST(unknown_stream AS BIGINT) AS unknown_stream,
+       CAST(wrong_receiver AS BIGINT) AS wrong_receiver
+FROM price JOIN routing USING (date) ORDER BY date
+"""

@@ -119,3 +119,12 @@ SELECT category, {dollars('usd')} AS revenue,
        CAST(usd AS DOUBLE) * 100 / NULLIF(CAST(sum(usd) OVER () AS DOUBLE), 0) AS share_pct
 FROM c ORDER BY revenue DESC, category
 """
+
+SUPERCHAT_DAILY_REVENUE_SQL = f"""
+SELECT CAST(sent_at AS DATE) AS date, count(*) AS superchats,
+       CAST(sum(superchat_amount) AS BIGINT) AS superchat_coins,
+       {half_up('sum(superchat_amount)', '100', 2)} AS superchat_usd,
+       count(DISTINCT user_id) AS paying_users
+FROM {MESSAGES} WHERE is_superchat = 1
+GROUP BY CAST(sent_at AS DATE) ORDER BY date
+"""

@@ -110,6 +110,10 @@ def superchat_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return st.superchat_ranking(t.chat_messages, t.streams, t.streamers)
 
 
+def superchat_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return st.superchat_daily_revenue(_t(spark, folder).chat_messages)
+
+
 def streamer_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return st.streamer_scorecard(t.streamers, t.streams, t.gift_transactions, t.subscriptions)
@@ -262,6 +266,11 @@ def price_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.price_transactions(t.gift_transactions, t.gifts, t.streams)
 
 
+def transaction_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return enrich.transaction_audit(t.gift_transactions, t.gifts, t.streams)
+
+
 def stream_gift_totals(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return enrich.stream_gift_totals(t.streams, t.gift_transactions).orderBy("stream_id")

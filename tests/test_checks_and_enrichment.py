@@ -17,6 +17,7 @@ CASES = [
     ("flag_streamers", reports.flag_streamers, enrich_sql.FLAG_STREAMERS_SQL, True),
     ("enrich_streamers", reports.enrich_streamers, enrich_sql.ENRICH_STREAMERS_SQL, True),
     ("price_transactions", reports.price_transactions, enrich_sql.PRICE_TRANSACTIONS_SQL, False),
+    ("transaction_audit", reports.transaction_audit, enrich_sql.TRANSACTION_AUDIT_SQL, True),
     ("stream_gift_totals", reports.stream_gift_totals, enrich_sql.STREAM_GIFT_TOTALS_SQL, True),
     ("streamer_earnings", reports.streamer_earnings, enrich_sql.STREAMER_EARNINGS_SQL, True),
 ]

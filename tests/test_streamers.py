@@ -14,6 +14,7 @@ CASES = [
     ("streamer_performance", q.STREAMER_PERFORMANCE_SQL, True),
     ("streamer_cumulative_revenue", q.STREAMER_CUMULATIVE_REVENUE_SQL, False),
     ("superchat_ranking", q.SUPERCHAT_RANKING_SQL, True),
+    ("superchat_daily_revenue", q.SUPERCHAT_DAILY_REVENUE_SQL, True),
     ("streamer_scorecard", q.STREAMER_SCORECARD_SQL, False),
     ("streamer_categories", q.STREAMER_CATEGORIES_SQL, True),
     ("streamer_leaderboard", q.STREAMER_LEADERBOARD_SQL, True),
