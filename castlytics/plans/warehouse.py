@@ -43,11 +43,19 @@ def load_warehouse(spark: SparkSession, source: str, warehouse: str,
     """Conform the eleven raw tables to their declared schemas and store them.
 
     Extra columns are dropped, missing ones become NULL, and only a NULL
-    ``users.created_at`` is set to ``load_time`` (default: now).  No row is
-    dropped or merged.  Large facts are stored partitioned by month.
+    ``users.created_at`` is set to ``load_time``.  No row is dropped or
+    merged.  Large facts are stored partitioned by month.
+
+    Without ``load_time`` the time of the first load of this input is used:
+    it is recorded, with a fingerprint of the input files, before any table
+    is written, so a rerun on the same input (also after a stop part way)
+    stores the same tables.
     """
-    load_time = load_time or datetime.now().replace(microsecond=0)
     ext = "json" if source_format.startswith("json") else "parquet"
+    if load_time is None:
+        paths = [os.path.join(source, f"{t}.{ext}") for t in TABLES]
+        load_time = _recorded_load_time(spark, os.path.join(warehouse, "_load"),
+                                        store.input_fingerprint(spark, paths))
 
     def load(table: str) -> int:
         raw = files.read_raw(spark, os.path.join(source, f"{table}.{ext}"), table, source_format)
@@ -62,6 +70,15 @@ def load_warehouse(spark: SparkSession, source: str, warehouse: str,
     return _counts(spark, list(written.items()), "table_name", "rows_written")
 
 
+def _recorded_load_time(spark: SparkSession, marker: str, fingerprint: str) -> datetime:
+    last = store.read_marker(spark, marker)
+    if last and last.get("fingerprint") == fingerprint and last.get("load_time"):
+        return datetime.fromisoformat(last["load_time"])
+    now = datetime.now().replace(microsecond=0)
+    store.write_marker(spark, marker, fingerprint=fingerprint, load_time=now.isoformat())
+    return now
+
+
 # Checks on stored tables
 
 def check_row_constraints(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,8 +348,7 @@ def nightly_refresh(spark: SparkSession, source: str, out: str,
     results, ledger = os.path.join(out, "stages"), os.path.join(out, "_ledger")
     ext = "json" if source_format.startswith("json") else "parquet"
     fingerprint = store.input_fingerprint(
-        spark, [os.path.join(source, f"{t}.{ext}") for t in TABLES]) \
-        if source_format == "parquet" else None
+        spark, [os.path.join(source, f"{t}.{ext}") for t in TABLES])
     first = store.read_marker(spark, os.path.join(ledger, NIGHTLY_STAGES[0]))
     load_time = (datetime.fromisoformat(first["load_time"])
                  if first and first.get("fingerprint") == str(fingerprint) and first.get("load_time")

@@ -42,9 +42,13 @@ def test_load_keeps_every_row(spark, tmp_path, odd):
             assert got.where(F.col("created_at").isNull()).count() == 0
             got, want = got.drop("created_at"), want.drop("created_at")
         assert multiset(got) == multiset(want)
-    # A rerun replaces the stored tables rather than appending to them.
+    created = multiset(stored.users.select("user_id", "created_at"))
+    # A rerun replaces the stored tables rather than appending to them, and
+    # fills missing creation times with the same load time as before.
     assert counts(wh.load_warehouse(spark, folder("odd"), out)) == written
-    assert Tables(spark, out).gift_transactions.count() == written["gift_transactions"]
+    again = Tables(spark, out)
+    assert again.gift_transactions.count() == written["gift_transactions"]
+    assert multiset(again.users.select("user_id", "created_at")) == created
 
 
 def test_export_json_reads_back_unchanged(spark, tmp_path, odd):
