@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlytics.functions import dedup
+from castlytics.functions.skew import join_split_hot
 from castlytics.sources.schema import COINS_PER_USD
 
 # Follower thresholds of the streamer tiers: strictly above the bound.
@@ -55,9 +56,11 @@ def price_transactions(tx: DataFrame, gifts: DataFrame, streams: DataFrame,
     """Reprice distinct transactions from the catalogue and route them to the stream's owner."""
     t = dedup.transactions(tx, "sender_id", "stream_id", "gift_id", "quantity", "sent_at")
     coins = F.col("coin_cost") * F.col("quantity")
-    return (t.join(gifts.select("gift_id", "coin_cost"), "gift_id")
-            .join(streams.select("stream_id", F.col("streamer_id").alias("receiver_id")),
-                  "stream_id")
+    owners = streams.select("stream_id", F.col("streamer_id").alias("receiver_id"))
+    # Each transaction row needs its stream's owner, and a lobby stream can hold a
+    # large share of all transactions: its rows meet a broadcast of the hot streams.
+    priced = t.join(gifts.select("gift_id", "coin_cost"), "gift_id")
+    return (join_split_hot(priced, owners, "stream_id")
             .select("transaction_id", "sender_id", "receiver_id", "stream_id", "gift_id",
                     "quantity", coins.alias("total_coins"),
                     F.round(coins.cast("decimal(20,0)") / F.lit(coins_per_usd), 2)

@@ -90,3 +90,16 @@ def test_ratio_rounds_half_away_from_zero(spark, pairs, digits):
     q = Decimal(1).scaleb(-digits)
     want = [float((Decimal(a) / Decimal(b)).quantize(q, rounding=ROUND_HALF_UP)) for a, b in pairs]
     assert got == want
+
+
+@pytest.mark.parametrize("max_hot", [3, 100, 10_000])
+def test_hot_key_split_join_equals_plain_join(spark, max_hot):
+    from castlytics.functions.skew import hot_keys, join_split_hot
+
+    t = Tables(spark, folder("odd"))
+    facts = t.gift_transactions.select("transaction_id", "stream_id", "usd_value")
+    dim = t.streams.select("stream_id", "streamer_id")
+    assert hot_keys(facts, "stream_id", max_hot).count() < max_hot
+    split = join_split_hot(facts, dim, "stream_id", max_hot=max_hot)
+    plain = facts.join(dim, "stream_id")
+    assert approx_rows(split.collect()) == approx_rows(plain.select(*split.columns).collect())
