@@ -25,7 +25,7 @@ from castlytics.operators import streamers as st
 from castlytics.plans import parallel, store
 from castlytics.sources import files
 from castlytics.sources.conform import conform_table
-from castlytics.sources.schema import ENUM_COLUMNS, MONTH_PARTITIONED, SCHEMAS, TABLES
+from castlytics.sources.schema import ENUM_COLUMNS, MONTH_PARTITIONED, TABLES
 from castlytics.sources.tables import Tables, register_views, table_path
 
 PARTITION_COLUMN = "load_month"
