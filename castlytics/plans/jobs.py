@@ -85,31 +85,29 @@ def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return wh.nightly_refresh(spark, folder, job_dir(spark, "nightly_refresh", folder))
 
 
-# Streams over the table files as they arrive in ``folder``
+# Streams over a table's files as they arrive: ``<folder>/<table>.parquet`` may be
+# one file or a folder of part files; the trailing wildcard matches both.
 
-def _glob(table: str) -> str:
-    return f"{table}.parquet"
+def _source(folder: str, table: str) -> str:
+    return os.path.join(folder, f"{table}.parquet*")
 
 
 def live_stream_gift_totals(spark: SparkSession, folder: str) -> DataFrame:
     return live.live_stream_gift_totals(
-        spark, folder, job_dir(spark, "live_stream_gift_totals", folder),
-        file_glob=_glob("gift_transactions"))
+        spark, _source(folder, "gift_transactions"),
+        job_dir(spark, "live_stream_gift_totals", folder))
 
 
 def live_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return live.live_daily_revenue(
-        spark, folder, job_dir(spark, "live_daily_revenue", folder),
-        file_glob=_glob("gift_transactions"))
+        spark, _source(folder, "gift_transactions"), job_dir(spark, "live_daily_revenue", folder))
 
 
 def live_superchat_totals(spark: SparkSession, folder: str) -> DataFrame:
     return live.live_superchat_totals(
-        spark, folder, job_dir(spark, "live_superchat_totals", folder),
-        file_glob=_glob("chat_messages"))
+        spark, _source(folder, "chat_messages"), job_dir(spark, "live_superchat_totals", folder))
 
 
 def upsert_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return live.upsert_user_sessions(
-        spark, folder, job_dir(spark, "upsert_user_sessions", folder),
-        file_glob=_glob("user_sessions"))
+        spark, _source(folder, "user_sessions"), job_dir(spark, "upsert_user_sessions", folder))

@@ -119,3 +119,13 @@ def test_upsert_sessions_keeps_closed_row(spark, tmp_path, tables):
     want = dedup.sessions(us).select(*us.columns)
     same_rows(got, want)
     assert got.count() == us.select("session_id").distinct().count()
+
+
+def test_job_reads_a_table_stored_as_part_files(spark, tmp_path, tables):
+    from castlytics.plans import jobs
+
+    tx = tables.gift_transactions
+    tx.repartition(3).write.parquet(str(tmp_path / "gift_transactions.parquet"))
+    got = jobs.live_daily_revenue(spark, str(tmp_path))
+    summary = revenue.daily_revenue_summary(tx).select("date", "num_transactions")
+    same_rows(got.select("date", "num_transactions"), summary)
