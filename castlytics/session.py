@@ -41,7 +41,11 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     """
     base = spark.conf.get("castlytics.output.dir", None)
     if not base:
-        base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+        # The configured folder, not the context's checkpoint folder under it (which
+        # gets a fresh random name per application), so a restarted application finds
+        # the output and progress records of the previous one.
+        base = (spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+                or spark.sparkContext.getCheckpointDir())
         if base and base.startswith("file:"):
             base = base[len("file:"):]
     if not base:
