@@ -15,14 +15,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from castlytics import __version__
 from castlytics.plans import warehouse as wh
 from castlytics.session import shared_dir
 from castlytics.streaming import live
 
 
 def job_dir(spark: SparkSession, job: str, folder: str) -> str:
-    """The shared output folder of ``job`` for the input ``folder``."""
-    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    """The shared output folder of ``job`` for the input ``folder``.
+
+    The package version is part of the key: a release that changes a job's
+    stored layout or streaming state starts from fresh folders instead of
+    resuming from state it cannot read.
+    """
+    key = f"{__version__}:{os.path.abspath(folder)}"
+    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark, "jobs"), f"{job}-{tag}")
 
 
