@@ -224,6 +224,13 @@ BI_EXTRACTS: dict[str, Callable[[Tables], DataFrame]] = {
 }
 
 
+# Extracts with a row per streamer grow with the platform, so they are written
+# as ordered part files (part-00000 first, each with its header) by many tasks
+# rather than funnelled through one; the others have a row per day, month,
+# country, plan or step and stay single files.
+GROWING_EXTRACTS = frozenset({"streamer_scorecard"})
+
+
 def export_bi_extracts(spark: SparkSession, folder: str, out: str,
                        overrides: dict[str, str] | None = None) -> DataFrame:
     """The six BI extracts as CSV files with headers, in each report's row order."""
@@ -232,7 +239,7 @@ def export_bi_extracts(spark: SparkSession, folder: str, out: str,
     def export(name: str) -> int:
         seen = Observation()
         files.write_csv(BI_EXTRACTS[name](t).observe(seen, F.count(F.lit(1)).alias("rows")),
-                        os.path.join(out, name))
+                        os.path.join(out, name), single_file=name not in GROWING_EXTRACTS)
         return int(seen.get["rows"])
 
     written = parallel.run_all({n: (lambda n=n: export(n)) for n in BI_EXTRACTS})

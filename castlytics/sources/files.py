@@ -45,7 +45,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """CSV with a header, quotes doubled inside quoted fields, NULL as an empty field.
 
     With ``single_file`` the rows go to one file in the frame's order, as BI
-    tools expect; use it for aggregated extracts, not raw facts.
+    tools expect; use it only for extracts whose size is bounded (a row per
+    day or per category).  Otherwise a sorted frame is written by many tasks
+    as part files whose name order is the row order.
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite").option("header", True).option("quote", '"')

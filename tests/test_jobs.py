@@ -139,3 +139,20 @@ def test_nightly_resumes_at_failed_stage(spark, tmp_path, monkeypatch):
     revenue = files.read_csv(spark, os.path.join(out, "extracts", "daily_revenue_summary"))
     clean = Tables(spark, os.path.join(out, "clean"))
     assert revenue.count() == rev.daily_revenue_summary(clean.gift_transactions).count()
+
+
+def test_large_extract_part_files_keep_row_order(spark, tmp_path):
+    import csv
+    import glob
+
+    df = (spark.range(1000).withColumnRenamed("id", "n")
+          .repartitionByRange(4, F.desc("n")).sortWithinPartitions(F.desc("n")))
+    out = str(tmp_path / "big")
+    files.write_csv(df, out, single_file=False)
+    parts = sorted(glob.glob(os.path.join(out, "part-*.csv")))
+    assert len(parts) > 1
+    rows = []
+    for p in parts:
+        with open(p, newline="", encoding="utf-8") as fh:
+            rows += [int(r[0]) for r in list(csv.reader(fh))[1:]]
+    assert rows == list(range(999, -1, -1))
