@@ -11,6 +11,8 @@ approximate quantiles only decide where buckets are cut.
 
 from __future__ import annotations
 
+import math
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +27,27 @@ def distinct_value_counts(df: DataFrame, groups: Sequence[str], value: str,
     return df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(*aggs)
 
 
+def cuts_below(cuts: Column, v: Column, n_cuts: int) -> Column:
+    """How many of the ascending ``cuts`` (an array of ``n_cuts`` values) are below ``v``.
+
+    A binary search of ceil(log2(n_cuts + 1)) fixed steps inside one
+    ``aggregate`` expression, so each row costs a handful of comparisons
+    however many buckets there are.
+    """
+    steps = max(1, math.ceil(math.log2(n_cuts + 1)))
+
+    def step(acc: Column, _i: Column) -> Column:
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        below = F.element_at(cuts, mid + 1) < v
+        open_ = lo < hi
+        return F.struct(F.when(open_ & below, mid + 1).otherwise(lo).alias("lo"),
+                        F.when(open_ & ~below, mid).otherwise(hi).alias("hi"))
+
+    start = F.struct(F.lit(0).alias("lo"), F.size(cuts).alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda acc: acc["lo"])
+
+
 def with_rank_offsets(vc: DataFrame, groups: Sequence[str], value: str,
                       buckets: int = 256, accuracy: int = 10000) -> DataFrame:
     """Add ``below``: rows of the group with a strictly smaller value.
@@ -37,8 +60,8 @@ def with_rank_offsets(vc: DataFrame, groups: Sequence[str], value: str,
     probs = [i / buckets for i in range(1, buckets)]
     cut_points = F.percentile_approx(value, probs, accuracy)
 
-    def bucket(cuts) -> F.Column:
-        return F.size(F.filter(cuts, lambda c: c < F.col(value)))
+    def bucket(cuts: Column) -> Column:
+        return cuts_below(cuts, F.col(value), buckets - 1)
 
     if groups:
         cuts = vc.groupBy(*groups).agg(cut_points.alias("_cuts"))
