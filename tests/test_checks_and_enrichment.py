@@ -9,7 +9,8 @@ from castlytics.plans import jobs, reports
 from support import COMPARED_FOLDERS, assert_same, folder
 
 CASES = [
-    ("check_row_constraints", jobs.check_row_constraints, quality_sql.CHECK_ROW_CONSTRAINTS_SQL, True),
+    ("check_row_constraints", jobs.check_row_constraints, quality_sql.CHECK_ROW_CONSTRAINTS_SQL,
+     True),
     ("check_unique_keys", jobs.check_unique_keys, quality_sql.CHECK_UNIQUE_KEYS_SQL, True),
     ("check_foreign_keys", jobs.check_foreign_keys, quality_sql.CHECK_FOREIGN_KEYS_SQL, True),
     ("table_row_counts", jobs.table_row_counts, quality_sql.TABLE_ROW_COUNTS_SQL, True),

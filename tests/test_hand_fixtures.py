@@ -90,7 +90,8 @@ def one_streamer(spark):
 def test_scorecard_does_not_multiply(one_streamer):
     r = st.streamer_scorecard(*one_streamer).first()
     assert (r.gift_revenue_usd, r.subscription_revenue_usd) == (30.0, 9.98)
-    assert (r.total_streams, r.avg_viewers, r.max_peak_viewers, r.total_subscribers) == (2, 15, 40, 2)
+    assert (r.total_streams, r.avg_viewers) == (2, 15)
+    assert (r.max_peak_viewers, r.total_subscribers) == (40, 2)
     w = st.streamer_scorecard(*one_streamer, as_written=True).first()
     assert (w.gift_revenue_usd, w.subscription_revenue_usd) == (120.0, 59.88)
     assert (w.avg_viewers, w.total_subscribers) == (15, 2)
@@ -99,7 +100,8 @@ def test_scorecard_does_not_multiply(one_streamer):
 def test_leaderboard_does_not_multiply(one_streamer):
     streamers, streams, tx, _ = one_streamer
     assert st.streamer_leaderboard(streamers, streams, tx).first().gift_revenue == 30.0
-    assert st.streamer_leaderboard(streamers, streams, tx, as_written=True).first().gift_revenue == 60.0
+    written = st.streamer_leaderboard(streamers, streams, tx, as_written=True)
+    assert written.first().gift_revenue == 60.0
     assert st.leaderboard_kpis(streamers, streams, tx).first().total_gift_revenue == 30.0
     assert st.streamer_leaderboard(streamers, streams, tx, categories=[]).count() == 0
     assert st.streamer_leaderboard(streamers, streams, tx, categories=[" Music "]).count() == 1
@@ -117,7 +119,8 @@ def test_month_offset_divides_days_by_thirty(spark):
     users = frame(spark, "users", [user(1, reg=D(2025, 2, 10))])
     sessions = frame(spark, "user_sessions", [
         session(1, 1, T(2025, 2, 11), 60), session(2, 1, T(2025, 3, 3), 60)])
-    got = [(r.months_since_reg, r.active_users) for r in eng.cohort_retention(users, sessions).collect()]
+    rows = eng.cohort_retention(users, sessions).collect()
+    got = [(r.months_since_reg, r.active_users) for r in rows]
     assert got == [(0, 1)]
     cal = eng.cohort_retention(users, sessions, calendar_months=True).collect()
     assert [(r.months_since_reg, r.active_users) for r in cal] == [(0, 1), (1, 1)]

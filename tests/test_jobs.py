@@ -95,7 +95,8 @@ def test_clean_accounts_for_every_row(spark, tmp_path):
 def test_refresh_totals_match_recomputed_values(spark, tmp_path):
     out = str(tmp_path / "refreshed")
     src = Tables(spark, folder("odd"))
-    res = {r.table_name: r for r in wh.refresh_dimension_totals(spark, folder("odd"), out).collect()}
+    refreshed = wh.refresh_dimension_totals(spark, folder("odd"), out)
+    res = {r.table_name: r for r in refreshed.collect()}
     new = Tables(spark, out)
     assert res["streams"].rows_written == src.streams.count() == new.streams.count()
     totals = enrich.stream_gift_totals(src.streams, src.gift_transactions)
