@@ -103,3 +103,16 @@ def test_hot_key_split_join_equals_plain_join(spark, max_hot):
     split = join_split_hot(facts, dim, "stream_id", max_hot=max_hot)
     plain = facts.join(dim, "stream_id")
     assert approx_rows(split.collect()) == approx_rows(plain.select(*split.columns).collect())
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.integers(-50, 50), min_size=1, max_size=300),
+       st.lists(st.integers(-60, 60), min_size=1, max_size=100))
+def test_bucket_search_counts_cuts_below(spark, cuts, values):
+    from castlytics.functions.ranks import cuts_below
+
+    cuts = sorted(cuts)
+    arr = F.array(*[F.lit(c).cast("long") for c in cuts])
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    got = [r[0] for r in df.select(cuts_below(arr, F.col("v"), len(cuts))).collect()]
+    assert got == [sum(c < v for c in cuts) for v in values]
