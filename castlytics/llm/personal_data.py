@@ -82,20 +82,21 @@ def _beside(text: str, start: int, end: int) -> list[str]:
     return [w.lower() for w in before + after]
 
 
-def entity_contexts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """(entity, term, context) for each word beside an entity; all three but the term as hashes."""
+def entity_contexts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(entity, term, context, doc) for each word beside an entity; all but the term as hashes."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for text in batch[text_col]:
+            for doc, text in zip(batch["doc"], batch["text"]):
                 for _, start, end in entity_spans(text or ""):
                     words = _beside(text, start, end)
                     entity = xxhash.xxh64_intdigest(text[start:end].lower()) >> 1
                     context = xxhash.xxh64_intdigest(" ".join(words)) >> 1
-                    found += [(entity, w, context) for w in set(words)]
-            yield pd.DataFrame(found, columns=["entity", "term", "context"])
+                    found += [(entity, w, context, doc) for w in set(words)]
+            yield pd.DataFrame(found, columns=["entity", "term", "context", "doc"])
 
-    return docs.select(text_col).mapInPandas(rows, "entity long, term string, context long")
+    return (docs.select(F.xxhash64(id_col).alias("doc"), F.col(text_col).alias("text"))
+            .mapInPandas(rows, "entity long, term string, context long, doc long"))
 
 
 def _words(text_col: str) -> Column:
@@ -103,30 +104,34 @@ def _words(text_col: str) -> Column:
         F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0))
 
 
-def revealing_terms(docs: DataFrame, text_col: str = "text", min_contexts: int = MIN_CONTEXTS,
-                    disclosure: float = DISCLOSURE) -> DataFrame:
+def revealing_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    min_contexts: int = MIN_CONTEXTS, disclosure: float = DISCLOSURE) -> DataFrame:
     """(term): the words that disclose some entity wherever they stand.
 
     Of N documents, let n(e) mention the entity, n(t) the term, and n(t,e) the
     term beside the entity.  The term discloses log(N n(t,e) / (n(t) n(e))) of the
-    entity's log(N / n(e)).  It must meet the entity in ``min_contexts``
-    different surroundings, so copies of one text prove nothing.
+    entity's log(N / n(e)), so it reaches the share ``disclosure`` as long as n(t) is at
+    most n(t,e) (N / n(e)) ^ (1 - disclosure).  It must meet the entity in
+    ``min_contexts`` different surroundings, so copies of one text prove nothing.
     """
-    beside = stored(entity_contexts(docs, text_col), "entity-contexts")
+    beside = stored(entity_contexts(docs, id_col, text_col), "entity-contexts")
     pairs = stored(beside.groupBy("entity", "term").agg(
-        F.countDistinct("context").alias("contexts"), F.count("*").alias("both"))
+        F.countDistinct("context").alias("contexts"), F.countDistinct("doc").alias("both"))
         .where(F.col("contexts") >= min_contexts), "entity-terms")
-    # An entity stands at least as often as beside its most frequent neighbour.
+    # An entity stands in at least as many documents as beside its most frequent neighbour.
     entities = pairs.groupBy("entity").agg(F.max("both").alias("n_entity"))
-    counts = (docs.select(F.explode(_words(text_col)).alias("term"))
-              .join(pairs.select("term").distinct(), "term", "left_semi")
-              .groupBy("term").agg(F.count("*").alias("n_term")))
     total = float(docs.count())
-    gained = F.log(total * F.col("both") / (F.col("n_term") * F.col("n_entity")))
-    return stored(pairs.join(counts, "term").join(entities, "entity")
-                  .where((F.col("n_entity") < total)
-                         & (gained >= disclosure * F.log(total / F.col("n_entity"))))
-                  .select("term").distinct(), "revealing-terms")
+    most = F.col("both") * F.pow(total / F.col("n_entity"), 1 - disclosure)
+    # Common words stand beside more entities than ``most`` allows, so only rare ones need counting.
+    around = beside.groupBy("term").agg(F.countDistinct("doc").alias("n_beside"))
+    candidates = stored(
+        pairs.join(entities, "entity").where(F.col("n_entity") < total)
+        .groupBy("term").agg(F.max(most).alias("most"))
+        .join(around, "term").where(F.col("n_beside") <= F.col("most")).select("term", "most"),
+        "revealing-candidates")
+    return stored(docs.select(F.explode(_words(text_col)).alias("term")).join(candidates, "term")
+                  .groupBy("term", "most").agg(F.count("*").alias("n_term"))
+                  .where(F.col("n_term") <= F.col("most")).select("term"), "revealing-terms")
 
 
 def _listed(spans: list[Span]) -> str:
@@ -181,7 +186,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Null texts count as empty and have no spans.  Rows that repeat an id are
     looked at one by one.
     """
-    terms = revealing_terms(docs, text_col, min_contexts, disclosure)
+    terms = revealing_terms(docs, id_col, text_col, min_contexts, disclosure)
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
     mentions = (docs.select(key.alias("_doc"), F.explode(_words(text_col)).alias("term"))
                 .join(terms, "term").groupBy("_doc").agg(F.collect_set("term").alias("_terms")))
