@@ -2,6 +2,8 @@
 
     python -m castlytics report top_streamers /data/platform --show 20
     python -m castlytics report cohort_retention /data/platform --out /data/out/cohorts
+    python -m castlytics report top_streamers /data/platform --set k=50
+    python -m castlytics sql "SELECT count(*) FROM streams" /data/platform
     python -m castlytics nightly /data/raw /data/nightly
     python -m castlytics dashboard /data/platform /data/dashboard
     python -m castlytics export-bi /data/platform /data/extracts
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 
 from castlytics.plans import reports, warehouse
 from castlytics.session import build_session
@@ -31,6 +34,15 @@ LIVE = {
 }
 
 
+def option(text: str) -> tuple[str, object]:
+    """NAME=VALUE as a pair; the value is read as JSON if it is, else taken as text."""
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="castlytics", description=__doc__.split("\n")[0])
     p.add_argument("--master", help="Spark master, when not run under spark-submit")
@@ -38,8 +50,15 @@ def parser() -> argparse.ArgumentParser:
     r = sub.add_parser("report", help="compute one report over a folder of tables")
     r.add_argument("name", choices=sorted(REPORTS))
     r.add_argument("folder")
-    r.add_argument("--out", help="store the report as Parquet here instead of printing it")
-    r.add_argument("--show", type=int, default=50, help="rows to print")
+    r.add_argument("--set", action="append", default=[], type=option, metavar="NAME=VALUE",
+                   help="a parameter of the report, such as k=50 or tier=gold; the value is read as "
+                        "JSON where it is valid JSON")
+    q = sub.add_parser("sql", help="run a SQL statement over the tables, registered by name")
+    q.add_argument("query")
+    q.add_argument("folder")
+    for j in (r, q):
+        j.add_argument("--out", help="store the result as Parquet here instead of printing it")
+        j.add_argument("--show", type=int, default=50, help="rows to print")
     for name, help_ in (("nightly", "load, check, clean, refresh totals, extracts, readout"),
                         ("dashboard", "store every dashboard figure"),
                         ("export-bi", "write the six BI extracts as CSV")):
@@ -57,8 +76,9 @@ def parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = parser().parse_args(argv)
     spark = build_session(args.master)
-    if args.command == "report":
-        df = REPORTS[args.name](spark, args.folder)
+    if args.command in ("report", "sql"):
+        df = (warehouse.run_sql(spark, args.folder, args.query) if args.command == "sql"
+              else REPORTS[args.name](spark, args.folder, **dict(args.set)))
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:

@@ -36,28 +36,27 @@ SESSION_COLUMNS = ("user_id", "session_start", "session_end", "duration_seconds"
                    "pages_viewed", "streams_watched", "gifts_sent")
 
 # Order of preference among rows sharing a session_id, compared left to right,
-# larger wins: a closed row first, then the later end, the longer duration and
-# the larger remaining values.  Every session job uses this one order, so they
-# all keep the same row whatever columns they read.
-SESSION_PREFERENCE = ("session_end", "duration_seconds", "user_id", "session_start", "platform",
-                      "pages_viewed", "streams_watched", "gifts_sent")
+# larger wins: a closed row first, then the later end, the longer duration, and
+# the larger user and start.  Rows alike in all of these are settled by the other
+# columns that a job reads.
+SESSION_ORDER = ("session_end", "duration_seconds", "user_id", "session_start")
 
 
-def session_preference() -> Column:
-    """A struct whose maximum over a session_id's rows is its preferred row."""
+def session_preference(*columns: str) -> Column:
+    """A struct of ``columns`` (default all) whose maximum per session_id is its preferred row."""
+    others = [c for c in SESSION_COLUMNS if c not in SESSION_ORDER and c in (columns or SESSION_COLUMNS)]
     return F.struct(F.col("session_end").isNotNull().alias("_closed"),
-                    *[F.col(c) for c in SESSION_PREFERENCE])
+                    *[F.col(c) for c in (*SESSION_ORDER, *others)])
 
 
 def sessions(us: DataFrame, *columns: str) -> DataFrame:
     """User sessions once per session_id, the closed row (non-null session_end) preferred.
 
     The winner is the row with the largest ``session_preference``, so the
-    result does not depend on row order, and jobs reading different columns
-    agree on the row they keep.
+    result does not depend on row order.  Only ``columns`` and those that decide are read.
     """
     cols = [c for c in (columns or SESSION_COLUMNS) if c != "session_id"]
-    return (us.groupBy("session_id").agg(F.max(session_preference()).alias("_row"))
+    return (us.groupBy("session_id").agg(F.max(session_preference(*cols)).alias("_row"))
             .select("session_id", *[F.col(f"_row.{c}").alias(c) for c in cols]))
 
 

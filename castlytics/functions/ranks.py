@@ -49,14 +49,19 @@ def cuts_below(cuts: Column, v: Column, n_cuts: int) -> Column:
 
 
 def with_rank_offsets(vc: DataFrame, groups: Sequence[str], value: str,
-                      buckets: int = 256, accuracy: int = 10000) -> DataFrame:
+                      buckets: int | None = None, accuracy: int = 10000) -> DataFrame:
     """Add ``below``: rows of the group with a strictly smaller value.
 
     ``vc`` has one row per (groups, value) and a count column ``k``.  With no
     group columns the whole frame is one group; its bucket cuts are then a
     scalar subquery, so no join against a one-row table is needed.
+
+    ``groups`` must name few groups, such as experiments and their variants:
+    their cuts, and a row per group and bucket, are broadcast, so that no group
+    is gathered in one task.  By default there are as many buckets as shuffle partitions.
     """
     groups = list(groups)
+    buckets = max(2, buckets or int(vc.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / buckets for i in range(1, buckets)]
     cut_points = F.percentile_approx(value, probs, accuracy)
 
@@ -65,7 +70,7 @@ def with_rank_offsets(vc: DataFrame, groups: Sequence[str], value: str,
 
     if groups:
         cuts = vc.groupBy(*groups).agg(cut_points.alias("_cuts"))
-        vb = vc.join(cuts, groups).withColumn("_b", bucket(F.col("_cuts"))).drop("_cuts")
+        vb = vc.join(F.broadcast(cuts), groups).withColumn("_b", bucket(F.col("_cuts"))).drop("_cuts")
     else:
         vb = (vc.withColumn("_cuts", vc.agg(cut_points).scalar())
               .withColumn("_b", bucket(F.col("_cuts"))).drop("_cuts"))
@@ -76,7 +81,7 @@ def with_rank_offsets(vc: DataFrame, groups: Sequence[str], value: str,
                             F.coalesce(F.sum("_bk").over(before), F.lit(0)).alias("_off"))
     inside = (Window.partitionBy(*groups, "_b").orderBy(value)
               .rowsBetween(Window.unboundedPreceding, -1))
-    return (vb.join(offsets, groups + ["_b"])
+    return (vb.join(F.broadcast(offsets), groups + ["_b"])
             .withColumn("below", F.col("_off") + F.coalesce(F.sum("k").over(inside), F.lit(0)))
             .drop("_b", "_off"))
 
@@ -92,7 +97,7 @@ def quantiles_of_counts(vc: DataFrame, groups: Sequence[str], value: str,
     """
     groups = list(groups)
     sizes = vc.groupBy(*groups).agg(F.sum("k").alias("_n"))
-    ranked = with_rank_offsets(vc, groups, value).join(sizes, groups)
+    ranked = with_rank_offsets(vc, groups, value).join(F.broadcast(sizes), groups)
 
     def at(position: Column) -> Column:
         covers = (F.col("below") <= position) & (position < F.col("below") + F.col("k"))

@@ -26,14 +26,17 @@ def hot_keys(facts: DataFrame, key: str, max_hot: int = 1000) -> DataFrame:
 
 
 def join_split_hot(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                   max_hot: int = 1000) -> DataFrame:
+                   max_hot: int = 1000, counted: DataFrame | None = None) -> DataFrame:
     """``facts.join(dim, key, how)`` for a dimension with one row per key, hot keys split off.
 
+    Hot keys are found in ``counted`` if given: a table with about the same share of rows
+    for each key that is cheaper to read than ``facts``.
+
     Facts of hot keys join a broadcast of at most ``max_hot`` dimension rows;
     the other facts join the dimension with a shuffle in which no key holds
     more than 1 / ``max_hot`` of the rows.
     """
-    hot = hot_keys(facts, key, max_hot)
+    hot = hot_keys(facts if counted is None else counted, key, max_hot)
     hot_dim = dim.join(F.broadcast(hot), key)
     hot_facts = facts.join(F.broadcast(hot), key).join(F.broadcast(hot_dim), key, how)
     cold_facts = facts.join(F.broadcast(hot), key, "left_anti").join(dim, key, how)

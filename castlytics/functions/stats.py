@@ -41,11 +41,6 @@ def normal_upper_tail(z: Column) -> Column:
     return erfc(z / math.sqrt(2.0)) / 2.0
 
 
-def normal_quantile(p: Column | float) -> Column:
-    """Phi^-1(p) = sqrt(2) erfinv(2p - 1)."""
-    return _call(_ERF, "erfInv", _num(p) * 2.0 - 1.0) * math.sqrt(2.0)
-
-
 def normal_quantile_value(p: float) -> float:
     """Phi^-1(p) as a Python float, for parameters fixed before a job runs."""
     from statistics import NormalDist

@@ -60,7 +60,7 @@ def price_transactions(tx: DataFrame, gifts: DataFrame, streams: DataFrame,
     # Each transaction row needs its stream's owner, and a lobby stream can hold a
     # large share of all transactions: its rows meet a broadcast of the hot streams.
     priced = t.join(gifts.select("gift_id", "coin_cost"), "gift_id")
-    return (join_split_hot(priced, owners, "stream_id")
+    return (join_split_hot(priced, owners, "stream_id", counted=tx)
             .select("transaction_id", "sender_id", "receiver_id", "stream_id", "gift_id",
                     "quantity", coins.alias("total_coins"),
                     F.round(coins.cast("decimal(20,0)") / F.lit(coins_per_usd), 2)
@@ -158,16 +158,6 @@ def refresh_plans(users: DataFrame, streamers: DataFrame, streams: DataFrame,
     return plans
 
 
-def refreshed_dimensions(users: DataFrame, streamers: DataFrame, streams: DataFrame,
-                         tx: DataFrame) -> dict[str, DataFrame]:
-    """New copies of streams, streamers and users with recomputed totals, tiers and flags.
-
-    Each copy has the input's columns in the input's order and the same rows.
-    """
-    return {table: df.select(*cols)
-            for table, (df, cols, _) in refresh_plans(users, streamers, streams, tx).items()}
-
-
 REWRITTEN_COLUMNS = {
     "streams": ("total_gifts_value",),
     "streamers": ("total_earnings", "tier", "is_verified"),

@@ -387,7 +387,7 @@ def ab_histogram(experiments: DataFrame, assignments: DataFrame, events: DataFra
     raw = F.floor((v - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))).cast("int")
     fixed = (F.when(v < edge(raw), raw - 1)
              .when((v >= edge(raw + 1)) & (raw < bins - 1), raw + 1).otherwise(raw))
-    counted = (m.join(rng, keys).select(*keys, F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1))
+    counted = (m.join(F.broadcast(rng), keys).select(*keys, F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1))
                                         .alias("bin"))
                .groupBy(*keys, "bin").agg(F.count("*").alias("count")))
     grid = rng.select(*keys, "n", "lo", "w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))
@@ -413,7 +413,7 @@ def ab_box_stats(experiments: DataFrame, assignments: DataFrame,
     # values below the whisker are exactly those below the fence (and likewise
     # above): whiskers and outliers come from one pass over the distinct values.
     metric, k = F.col("metric"), F.col("k")
-    w = vc.join(qs, keys).groupBy(*keys, "q1", "median", "q3").agg(
+    w = vc.join(F.broadcast(qs), keys).groupBy(*keys, "q1", "median", "q3").agg(
         F.min(F.when(metric >= lo_fence, metric)).alias("whisker_low"),
         F.max(F.when(metric <= hi_fence, metric)).alias("whisker_high"),
         F.sum(F.when((metric < lo_fence) | (metric > hi_fence), k).otherwise(F.lit(0)))

@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castlytics.sources.schema import ENUM_RULES, FOREIGN_KEYS, RANGE_RULES, TABLES, UNIQUE_KEYS
+from castlytics.sources.schema import (ENUM_RULES, FOREIGN_KEYS, NULLABLE, RANGE_RULES, SCHEMAS, TABLES,
+                                       UNIQUE_KEYS)
 
 
 def rule_violation(table: str, column: str) -> Column | None:
@@ -55,6 +56,22 @@ def check_row_constraints(tables) -> DataFrame:
     return _union(frames).orderBy("table_name", "column_name")
 
 
+def required_columns(table: str) -> list[str]:
+    """The columns of ``table`` that the declared schema requires to be filled."""
+    return [c for c in SCHEMAS[table].names if c not in NULLABLE.get(table, ())]
+
+
+def check_required_values(tables) -> DataFrame:
+    """Rows in which a required column is null, for each of them; repeats count, blank text does not."""
+    frames = []
+    for table in TABLES:
+        cols = required_columns(table)
+        missing = tables[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+        frames.append(missing.unpivot([], cols, "column_name", "violations")
+                      .select(F.lit(table).alias("table_name"), "column_name", "violations"))
+    return _union(frames).orderBy("table_name", "column_name")
+
+
 def key_name(table: str, cols: tuple[str, ...]) -> str:
     return ",".join(f"{table}.{c}" for c in cols)
 

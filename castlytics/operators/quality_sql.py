@@ -103,3 +103,33 @@ TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     for t in ("users", "streamers", "streams", "gifts", "gift_transactions", "subscriptions",
               "chat_messages", "user_sessions", "ab_experiments", "ab_assignments", "ab_events")
 ) + "\nORDER BY table_name"
+
+
+def _required(table: str, columns: str) -> str:
+    names = columns.split()
+    counts = ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in names)
+    return (f"SELECT '{table}' AS table_name, column_name, CAST(violations AS BIGINT) AS violations "
+            f"FROM (UNPIVOT (SELECT {counts} FROM {table}) ON {', '.join(names)} "
+            f"INTO NAME column_name VALUE violations)")
+
+
+# One row per column that must be filled, with the rows in which it is null.
+CHECK_REQUIRED_VALUES_SQL = " UNION ALL ".join([
+    _required("users", "user_id username email country registration_date is_streamer coin_balance "
+                       "account_status"),
+    _required("streamers", "streamer_id user_id display_name category tier follower_count "
+                           "total_earnings country joined_date is_verified"),
+    _required("streams", "stream_id streamer_id title category start_time peak_viewers avg_viewers "
+                         "total_gifts_value status"),
+    _required("gifts", "gift_id gift_name coin_cost category is_active"),
+    _required("gift_transactions", "transaction_id sender_id receiver_id stream_id gift_id quantity "
+                                   "total_coins usd_value sent_at"),
+    _required("subscriptions", "subscription_id user_id streamer_id plan price_usd start_date "
+                               "is_active auto_renew"),
+    _required("chat_messages", "message_id stream_id user_id message_text is_superchat sent_at"),
+    _required("user_sessions", "session_id user_id session_start"),
+    _required("ab_experiments", "experiment_id experiment_name primary_metric start_date status "
+                                "traffic_pct"),
+    _required("ab_assignments", "assignment_id experiment_id user_id variant assigned_at"),
+    _required("ab_events", "event_id experiment_id user_id event_type event_timestamp"),
+]) + " ORDER BY table_name, column_name"

@@ -195,7 +195,7 @@ def _country_base(users: DataFrame, tx: DataFrame, sessions: DataFrame,
         F.count("*").alias("total_users"),
         F.count_if(F.col("is_streamer") == 1).alias("num_streamers"),
         F.sum(spend).alias("usd"),
-        F.count("spend").alias("gift_senders"),
+        F.count("n_gifts").alias("gift_senders"),
         F.sum(secs).alias("secs"),
         F.sum(nsecs).alias("nsecs"))
 
@@ -208,7 +208,7 @@ def country_breakdown(users: DataFrame, tx: DataFrame, sessions: DataFrame,
         "country", "total_users", "num_streamers",
         F.coalesce(round_money("usd"), F.lit(0.0)).alias("gift_revenue_usd"),
         "gift_senders",
-        ratio(money("usd"), whole("gift_senders"), 2).alias("arpu_gifters"),
+        ratio(money(F.coalesce("usd", F.lit(0))), whole("gift_senders"), 2).alias("arpu_gifters"),
         ratio(whole("secs"), whole(F.col("nsecs") * 60), 1).alias("avg_session_minutes"),
     ).orderBy(F.desc("gift_revenue_usd"), F.asc_nulls_first("country"))
 

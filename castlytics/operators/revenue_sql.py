@@ -97,7 +97,7 @@ _COUNTRY_BASE = f"""
 sess AS (SELECT user_id, sum(duration_seconds) AS secs, count(duration_seconds) AS nsecs
          FROM {SESSIONS} GROUP BY user_id),
 b AS (SELECT u.country, count(*) AS total_users, count(*) FILTER (WHERE u.is_streamer = 1) AS streamers,
-             sum(s.spend) AS usd, count(s.spend) AS senders, sum(x.secs) AS secs, sum(x.nsecs) AS nsecs
+             sum(s.spend) AS usd, count(s.n) AS senders, sum(x.secs) AS secs, sum(x.nsecs) AS nsecs
       FROM users u LEFT JOIN spend s ON s.sender_id = u.user_id LEFT JOIN sess x USING (user_id)
       GROUP BY u.country)"""
 
@@ -105,7 +105,25 @@ COUNTRY_BREAKDOWN_SQL = f"""
 WITH {_COUNTRY_BASE}
 SELECT country, total_users, streamers AS num_streamers,
        coalesce({dollars('usd')}, 0.0) AS gift_revenue_usd, senders AS gift_senders,
-       {half_up(cents('usd'), 'senders * 100', 2)} AS arpu_gifters,
+       {half_up(cents('coalesce(usd, 0)'), 'senders * 100', 2)} AS arpu_gifters,
+       {half_up('secs', 'nsecs * 60', 1)} AS avg_session_minutes
+FROM b ORDER BY gift_revenue_usd DESC, country NULLS FIRST
+"""
+
+# As an unreduced join of gifts and sessions gives it: a user's spend once per session, and
+# each session once per gift.
+COUNTRY_BREAKDOWN_AS_WRITTEN_SQL = f"""
+WITH {_SPEND},
+sess AS (SELECT user_id, sum(duration_seconds) AS secs, count(duration_seconds) AS nsecs,
+                count(*) AS n FROM {SESSIONS} GROUP BY user_id),
+b AS (SELECT u.country, count(*) AS total_users,
+             count(*) FILTER (WHERE u.is_streamer = 1) AS num_streamers,
+             sum(s.spend * coalesce(x.n, 1)) AS usd, count(s.n) AS senders,
+             sum(x.secs * coalesce(s.n, 1)) AS secs, sum(x.nsecs * coalesce(s.n, 1)) AS nsecs
+      FROM users u LEFT JOIN spend s ON s.sender_id = u.user_id LEFT JOIN sess x USING (user_id)
+      GROUP BY u.country)
+SELECT country, total_users, num_streamers, coalesce({dollars('usd')}, 0.0) AS gift_revenue_usd,
+       senders AS gift_senders, {half_up(cents('coalesce(usd, 0)'), 'senders * 100', 2)} AS arpu_gifters,
        {half_up('secs', 'nsecs * 60', 1)} AS avg_session_minutes
 FROM b ORDER BY gift_revenue_usd DESC, country NULLS FIRST
 """

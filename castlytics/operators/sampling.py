@@ -43,20 +43,11 @@ def hash_ranks(df: DataFrame, key: str, seed: int, groups: list[str] | None = No
             .drop("below", "_h"))
 
 
-# Largest sample taken as a top-n of hash values: each task keeps at most n
-# rows and one task merges them, so n must stay small next to task memory.
-# Larger samples use exact distributed ranks instead; both give the same rows.
-TOP_N_LIMIT = 100_000
-
-
 def sample_exact(df: DataFrame, key: str, n: int, seed: int = 0) -> DataFrame:
     """Exactly ``min(n, rows)`` distinct rows, a seeded simple random sample without replacement.
 
     The rows are those first in the order of (hash of seed and key, key).
     """
-    if n <= TOP_N_LIMIT:
-        return (df.withColumn("_h", _hash(seed, "rank", key)).orderBy("_h", key).limit(n)
-                .drop("_h"))
     return hash_ranks(df, key, seed).where(F.col("_rank") < n).drop("_rank")
 
 
@@ -65,16 +56,17 @@ def sample_users_exact(users: DataFrame, n: int = 1000, seed: int = 0) -> DataFr
 
 
 def sample_weighted(df: DataFrame, key: str, weight: str, n: int, seed: int = 0,
-                    buckets: int = 4096) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """``n`` independent draws of ``key`` with probability proportional to ``weight``.
 
     Each row owns the interval [cum, cum + weight) of the integer weight
     axis (exact running sums).  Draw ``i`` picks the point
-    ``floor(u_i * total)``; the point is matched to its interval by an
-    equi-join on a bucket of the axis, each interval listed under the
-    buckets it overlaps, then a range filter.
+    ``floor(u_i * total)``.  The axis is cut into ``buckets`` (by default a few
+    for each shuffle partition); inside a bucket, interval starts and
+    points are read in order and each point takes the last start before it.
     """
     spark = df.sparkSession
+    buckets = buckets or 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     w = df.select(key, F.col(weight).cast("long").alias("_w")).where(F.col("_w") > 0)
     vc = w.select(F.col(key).alias("_v"), F.col("_w").alias("k"))
     cum = ranks.with_rank_offsets(vc, [], "_v").select(
@@ -89,9 +81,14 @@ def sample_weighted(df: DataFrame, key: str, weight: str, n: int, seed: int = 0,
         .cast("long")
     draws = draws.select("draw_index", point.alias("_p")).withColumn(
         "_b", F.floor(F.col("_p") / width).cast("long"))
-    hit = draws.join(spans, "_b").where(
-        (F.col("_p") >= F.col("_lo")) & (F.col("_p") < F.col("_lo") + F.col("_w")))
-    return hit.select("draw_index", key).orderBy("draw_index")
+    starts = spans.select("_b", F.greatest(F.col("_lo"), F.col("_b") * width).alias("_p"), key,
+                          F.lit(None).cast("long").alias("draw_index"))
+    marks = starts.unionByName(draws, allowMissingColumns=True)
+    # Starts (without a draw index) come before points at the same place.
+    in_order = (Window.partitionBy("_b").orderBy("_p", F.col("draw_index").asc_nulls_first())
+                .rowsBetween(Window.unboundedPreceding, 0))
+    return (marks.withColumn(key, F.last(key, ignorenulls=True).over(in_order))
+            .where(F.col("draw_index").isNotNull()).select("draw_index", key).orderBy("draw_index"))
 
 
 def sample_streamers_weighted(streamers: DataFrame, n: int = 100_000, seed: int = 0) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +29,8 @@ def job_dir(spark: SparkSession, job: str, folder: str) -> str:
     stored layout or streaming state starts from fresh folders instead of
     resuming from state it cannot read.
     """
-    key = f"{__version__}:{os.path.abspath(folder)}"
+    place = folder if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", folder) else os.path.abspath(folder)
+    key = f"{__version__}:{place}"
     tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark, "jobs"), f"{job}-{tag}")
 
@@ -42,6 +44,10 @@ def check_row_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return wh.check_row_constraints(spark, folder)
 
 
+def check_required_values(spark: SparkSession, folder: str) -> DataFrame:
+    return wh.check_required_values(spark, folder)
+
+
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     return wh.check_unique_keys(spark, folder)
 

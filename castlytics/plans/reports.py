@@ -23,60 +23,65 @@ def _t(spark: SparkSession, folder: str) -> Tables:
 
 # Revenue and subscriptions
 
-def daily_revenue_rolling(spark: SparkSession, folder: str) -> DataFrame:
-    return rev.daily_revenue_rolling(_t(spark, folder).gift_transactions)
+def daily_revenue_rolling(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return rev.daily_revenue_rolling(_t(spark, folder).gift_transactions, **options)
 
 
-def daily_revenue_rolling_strict(spark: SparkSession, folder: str) -> DataFrame:
-    return rev.daily_revenue_rolling_strict(_t(spark, folder).gift_transactions)
+def daily_revenue_rolling_strict(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return rev.daily_revenue_rolling_strict(_t(spark, folder).gift_transactions, **options)
 
 
-def daily_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return rev.daily_revenue_summary(_t(spark, folder).gift_transactions)
+def daily_revenue_summary(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return rev.daily_revenue_summary(_t(spark, folder).gift_transactions, **options)
 
 
-def revenue_kpis(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_kpis(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return rev.revenue_kpis(t.gift_transactions, t.subscriptions)
+    return rev.revenue_kpis(t.gift_transactions, t.subscriptions, **options)
 
 
-def gift_pareto(spark: SparkSession, folder: str) -> DataFrame:
+def gift_pareto(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return rev.gift_pareto(t.gifts, t.gift_transactions)
+    return rev.gift_pareto(t.gifts, t.gift_transactions, **options)
 
 
-def gift_type_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def gift_type_revenue(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return rev.gift_type_revenue(t.gifts, t.gift_transactions)
+    return rev.gift_type_revenue(t.gifts, t.gift_transactions, **options)
 
 
-def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_by_country(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return rev.revenue_by_country(t.gift_transactions, t.users)
+    return rev.revenue_by_country(t.gift_transactions, t.users, **options)
 
 
-def whales(spark: SparkSession, folder: str) -> DataFrame:
+def whales(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return rev.whales(t.users, t.gift_transactions)
+    return rev.whales(t.users, t.gift_transactions, **options)
 
 
-def top_gifters(spark: SparkSession, folder: str) -> DataFrame:
+def top_gifters(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return rev.top_gifters(t.users, t.gift_transactions)
+    return rev.top_gifters(t.users, t.gift_transactions, **options)
 
 
-def country_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def country_breakdown(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return rev.country_breakdown(t.users, t.gift_transactions, t.user_sessions)
+    return rev.country_breakdown(t.users, t.gift_transactions, t.user_sessions, **options)
 
 
-def country_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def country_breakdown_as_written(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return rev.country_metrics(t.users, t.gift_transactions, t.user_sessions)
+    return rev.country_breakdown(t.users, t.gift_transactions, t.user_sessions, as_written=True, **options)
 
 
-def churn_by_plan(spark: SparkSession, folder: str) -> DataFrame:
-    return rev.churn_by_plan(_t(spark, folder).subscriptions)
+def country_metrics(spark: SparkSession, folder: str, **options) -> DataFrame:
+    t = _t(spark, folder)
+    return rev.country_metrics(t.users, t.gift_transactions, t.user_sessions, **options)
+
+
+def churn_by_plan(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return rev.churn_by_plan(_t(spark, folder).subscriptions, **options)
 
 
 def churn_by_plan_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,52 +90,52 @@ def churn_by_plan_month(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streamers
 
-def top_streamers(spark: SparkSession, folder: str) -> DataFrame:
+def top_streamers(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return st.top_streamers(t.streamers, t.gift_transactions, t.subscriptions)
+    return st.top_streamers(t.streamers, t.gift_transactions, t.subscriptions, **options)
 
 
-def monthly_category_rank(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_category_rank(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return st.monthly_category_rank(t.gift_transactions, t.streams, t.streamers)
+    return st.monthly_category_rank(t.gift_transactions, t.streams, t.streamers, **options)
 
 
-def streamer_performance(spark: SparkSession, folder: str) -> DataFrame:
+def streamer_performance(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return st.streamer_performance(t.streamers, t.streams, t.gift_transactions)
+    return st.streamer_performance(t.streamers, t.streams, t.gift_transactions, **options)
 
 
-def streamer_cumulative_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def streamer_cumulative_revenue(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return st.streamer_cumulative_revenue(t.gift_transactions, t.streamers)
+    return st.streamer_cumulative_revenue(t.gift_transactions, t.streamers, **options)
 
 
-def superchat_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def superchat_ranking(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return st.superchat_ranking(t.chat_messages, t.streams, t.streamers)
+    return st.superchat_ranking(t.chat_messages, t.streams, t.streamers, **options)
 
 
-def superchat_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return st.superchat_daily_revenue(_t(spark, folder).chat_messages)
+def superchat_daily_revenue(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return st.superchat_daily_revenue(_t(spark, folder).chat_messages, **options)
 
 
-def streamer_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+def streamer_scorecard(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return st.streamer_scorecard(t.streamers, t.streams, t.gift_transactions, t.subscriptions)
+    return st.streamer_scorecard(t.streamers, t.streams, t.gift_transactions, t.subscriptions, **options)
 
 
-def streamer_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return st.streamer_categories(_t(spark, folder).streamers)
+def streamer_categories(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return st.streamer_categories(_t(spark, folder).streamers, **options)
 
 
-def streamer_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+def streamer_leaderboard(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return st.streamer_leaderboard(t.streamers, t.streams, t.gift_transactions)
+    return st.streamer_leaderboard(t.streamers, t.streams, t.gift_transactions, **options)
 
 
-def leaderboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
+def leaderboard_kpis(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return st.leaderboard_kpis(t.streamers, t.streams, t.gift_transactions)
+    return st.leaderboard_kpis(t.streamers, t.streams, t.gift_transactions, **options)
 
 
 def category_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,61 +145,61 @@ def category_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
 
 # Engagement
 
-def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return eng.cohort_retention(t.users, t.user_sessions)
+    return eng.cohort_retention(t.users, t.user_sessions, **options)
 
 
-def cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_activity(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return eng.cohort_activity(t.users, t.user_sessions)
+    return eng.cohort_activity(t.users, t.user_sessions, **options)
 
 
-def active_users(spark: SparkSession, folder: str) -> DataFrame:
-    return eng.active_users(_t(spark, folder).user_sessions)
+def active_users(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return eng.active_users(_t(spark, folder).user_sessions, **options)
 
 
-def mau_series(spark: SparkSession, folder: str) -> DataFrame:
-    return eng.mau_series(_t(spark, folder).user_sessions)
+def mau_series(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return eng.mau_series(_t(spark, folder).user_sessions, **options)
 
 
-def dau_series(spark: SparkSession, folder: str) -> DataFrame:
-    return eng.dau_series(_t(spark, folder).user_sessions)
+def dau_series(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return eng.dau_series(_t(spark, folder).user_sessions, **options)
 
 
-def approx_dau_series(spark: SparkSession, folder: str) -> DataFrame:
-    return eng.approx_dau_series(_t(spark, folder).user_sessions)
+def approx_dau_series(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return eng.approx_dau_series(_t(spark, folder).user_sessions, **options)
 
 
-def approx_session_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return eng.approx_session_quantiles(_t(spark, folder).user_sessions)
+def approx_session_quantiles(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return eng.approx_session_quantiles(_t(spark, folder).user_sessions, **options)
 
 
-def engagement_kpis(spark: SparkSession, folder: str) -> DataFrame:
+def engagement_kpis(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return eng.engagement_kpis(t.users, t.user_sessions)
+    return eng.engagement_kpis(t.users, t.user_sessions, **options)
 
 
-def engagement_heatmap(spark: SparkSession, folder: str) -> DataFrame:
-    return eng.engagement_heatmap(_t(spark, folder).user_sessions)
+def engagement_heatmap(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return eng.engagement_heatmap(_t(spark, folder).user_sessions, **options)
 
 
-def heatmap_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    return eng.heatmap_pivot(_t(spark, folder).user_sessions)
+def heatmap_pivot(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return eng.heatmap_pivot(_t(spark, folder).user_sessions, **options)
 
 
-def funnel_counts(spark: SparkSession, folder: str) -> DataFrame:
+def funnel_counts(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return eng.funnel_counts(t.users, t.user_sessions, t.gift_transactions, t.subscriptions)
+    return eng.funnel_counts(t.users, t.user_sessions, t.gift_transactions, t.subscriptions, **options)
 
 
-def funnel_conversion(spark: SparkSession, folder: str) -> DataFrame:
+def funnel_conversion(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return eng.funnel_conversion(t.users, t.user_sessions, t.gift_transactions, t.subscriptions)
+    return eng.funnel_conversion(t.users, t.user_sessions, t.gift_transactions, t.subscriptions, **options)
 
 
-def session_duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return eng.session_duration_histogram(_t(spark, folder).user_sessions)
+def session_duration_histogram(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return eng.session_duration_histogram(_t(spark, folder).user_sessions, **options)
 
 
 def platform_engagement(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,13 +208,13 @@ def platform_engagement(spark: SparkSession, folder: str) -> DataFrame:
 
 # Experiments
 
-def experiment_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return ab.experiment_catalog(_t(spark, folder).ab_experiments)
+def experiment_catalog(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return ab.experiment_catalog(_t(spark, folder).ab_experiments, **options)
 
 
-def ab_user_metric(spark: SparkSession, folder: str) -> DataFrame:
+def ab_user_metric(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return ab.ab_user_metric(t.ab_assignments, t.ab_events)
+    return ab.ab_user_metric(t.ab_assignments, t.ab_events, **options)
 
 
 def _ab(name: str):
@@ -247,50 +252,50 @@ ab_box_stats = _ab("ab_box_stats")
 
 # Enrichment and stored totals
 
-def streamer_tiers(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.streamer_tiers(_t(spark, folder).streamers).orderBy("streamer_id")
+def streamer_tiers(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return enrich.streamer_tiers(_t(spark, folder).streamers, **options)
 
 
-def flag_streamers(spark: SparkSession, folder: str) -> DataFrame:
+def flag_streamers(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return enrich.flag_streamers(t.users, t.streamers).orderBy("user_id")
+    return enrich.flag_streamers(t.users, t.streamers, **options)
 
 
-def enrich_streamers(spark: SparkSession, folder: str) -> DataFrame:
+def enrich_streamers(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return enrich.enrich_streamers(t.streamers, t.users).orderBy("streamer_id")
+    return enrich.enrich_streamers(t.streamers, t.users, **options)
 
 
-def price_transactions(spark: SparkSession, folder: str) -> DataFrame:
+def price_transactions(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return enrich.price_transactions(t.gift_transactions, t.gifts, t.streams)
+    return enrich.price_transactions(t.gift_transactions, t.gifts, t.streams, **options)
 
 
-def transaction_audit(spark: SparkSession, folder: str) -> DataFrame:
+def transaction_audit(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return enrich.transaction_audit(t.gift_transactions, t.gifts, t.streams)
+    return enrich.transaction_audit(t.gift_transactions, t.gifts, t.streams, **options)
 
 
-def stream_gift_totals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_gift_totals(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return enrich.stream_gift_totals(t.streams, t.gift_transactions).orderBy("stream_id")
+    return enrich.stream_gift_totals(t.streams, t.gift_transactions, **options)
 
 
 def streamer_earnings(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return enrich.streamer_earnings(t.streamers, t.gift_transactions).orderBy("streamer_id")
+    return enrich.streamer_earnings(t.streamers, t.gift_transactions)
 
 
 # Sampling and assignment
 
-def sample_users_exact(spark: SparkSession, folder: str) -> DataFrame:
-    return sampling.sample_users_exact(_t(spark, folder).users)
+def sample_users_exact(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return sampling.sample_users_exact(_t(spark, folder).users, **options)
 
 
-def sample_streamers_weighted(spark: SparkSession, folder: str) -> DataFrame:
-    return sampling.sample_streamers_weighted(_t(spark, folder).streamers)
+def sample_streamers_weighted(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return sampling.sample_streamers_weighted(_t(spark, folder).streamers, **options)
 
 
-def assign_variants(spark: SparkSession, folder: str) -> DataFrame:
+def assign_variants(spark: SparkSession, folder: str, **options) -> DataFrame:
     t = _t(spark, folder)
-    return sampling.assign_variants(t.users, t.ab_experiments)
+    return sampling.assign_variants(t.users, t.ab_experiments, **options)

@@ -39,10 +39,6 @@ def write_counted(df: DataFrame, folder: str, table: str,
     return int(seen.get["rows"])
 
 
-def stored_rows(spark: SparkSession, folder: str, table: str) -> int:
-    return spark.read.parquet(table_path(folder, table)).count()
-
-
 def new_run_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 

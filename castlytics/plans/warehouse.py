@@ -11,7 +11,6 @@ import os
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +24,9 @@ from castlytics.operators import streamers as st
 from castlytics.plans import parallel, store
 from castlytics.sources import files
 from castlytics.sources.conform import conform_table
-from castlytics.sources.schema import ENUM_COLUMNS, MONTH_PARTITIONED, TABLES
+from castlytics.sources.schema import ENUM_COLUMNS, TABLES
 from castlytics.sources.tables import Tables, register_views, table_path
 
-PARTITION_COLUMN = "load_month"
-
 
 def _counts(spark: SparkSession, rows: list[tuple[str, int]], name_col: str,
             count_col: str) -> DataFrame:
@@ -44,7 +41,7 @@ def load_warehouse(spark: SparkSession, source: str, warehouse: str,
 
     Extra columns are dropped, missing ones become NULL, and only a NULL
     ``users.created_at`` is set to ``load_time``.  No row is dropped or
-    merged.  Large facts are stored partitioned by month.
+    merged.
 
     Without ``load_time`` the time of the first load of this input is used:
     it is recorded, with a fingerprint of the input files, before any table
@@ -60,11 +57,7 @@ def load_warehouse(spark: SparkSession, source: str, warehouse: str,
     def load(table: str) -> int:
         raw = files.read_raw(spark, os.path.join(source, f"{table}.{ext}"), table, source_format)
         df = conform_table(raw, table, F.lit(load_time).cast("timestamp_ntz"))
-        part = None
-        if table in MONTH_PARTITIONED:
-            df = df.withColumn(PARTITION_COLUMN, F.date_format(MONTH_PARTITIONED[table], "yyyy-MM"))
-            part = PARTITION_COLUMN
-        return store.write_counted(df, warehouse, table, part)
+        return store.write_counted(df, warehouse, table)
 
     written = parallel.run_all({t: (lambda t=t: load(t)) for t in TABLES})
     return _counts(spark, list(written.items()), "table_name", "rows_written")
@@ -85,6 +78,10 @@ def check_row_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_row_constraints(Tables(spark, folder))
 
 
+def check_required_values(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_required_values(Tables(spark, folder))
+
+
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_unique_keys(Tables(spark, folder))
 
@@ -147,23 +144,18 @@ def broken_rule(table: str) -> Column:
 def clean_warehouse(spark: SparkSession, warehouse: str, clean: str) -> DataFrame:
     """Cleaned copies of all tables and a quarantine of rows that still break a rule."""
     t = Tables(spark, warehouse)
-    quarantine = os.path.join(clean, "_quarantine")
+    quarantine, staging = (os.path.join(clean, d) for d in ("_quarantine", "_staging"))
 
     def clean_one(table: str) -> tuple[str, int, int, int]:
         df = t[table]
         rows_in = df.count()
         one = one_per_key(normalised(df, table), table).withColumn("broken_rule",
                                                                    broken_rule(table))
-        # Both outputs come from one deduplicating shuffle; the kept copy spills
-        # to local disk and is recomputed from its lineage if an executor is lost.
-        one = one.persist(StorageLevel.DISK_ONLY)
-        try:
-            good = store.write_counted(one.where(F.col("broken_rule").isNull())
-                                       .drop("broken_rule"), clean, table)
-            bad = store.write_counted(one.where(F.col("broken_rule").isNotNull()),
-                                      quarantine, table)
-        finally:
-            one.unpersist()
+        # Both outputs come from one deduplicating shuffle, staged on shared storage.
+        one = spark.read.schema(one.schema).parquet(store.write_table(one, staging, table))
+        good = store.write_counted(one.where(F.col("broken_rule").isNull()).drop("broken_rule"),
+                                   clean, table)
+        bad = store.write_counted(one.where(F.col("broken_rule").isNotNull()), quarantine, table)
         return table, rows_in, good, bad
 
     rows = parallel.run_all({tb: (lambda tb=tb: clean_one(tb)) for tb in TABLES})

@@ -57,26 +57,17 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
-# Columns that the declared schema requires to be present (NOT NULL).
-NOT_NULL: dict[str, tuple[str, ...]] = {
-    "users": ("user_id", "username", "registration_date", "is_streamer", "coin_balance",
-              "account_status"),
-    "streamers": ("streamer_id", "user_id", "display_name", "category", "tier",
-                  "follower_count", "total_earnings", "joined_date", "is_verified"),
-    "streams": ("stream_id", "streamer_id", "title", "category", "start_time", "peak_viewers",
-                "avg_viewers", "total_gifts_value", "status"),
-    "gifts": ("gift_id", "gift_name", "coin_cost", "category", "is_active"),
-    "gift_transactions": ("transaction_id", "sender_id", "receiver_id", "stream_id", "gift_id",
-                          "quantity", "total_coins", "sent_at"),
-    "subscriptions": ("subscription_id", "user_id", "streamer_id", "plan", "price_usd",
-                      "start_date", "is_active", "auto_renew"),
-    "chat_messages": ("message_id", "stream_id", "user_id", "message_text", "is_superchat",
-                      "sent_at"),
-    "user_sessions": ("session_id", "user_id", "session_start"),
-    "ab_experiments": ("experiment_id", "experiment_name", "primary_metric", "start_date",
-                       "status", "traffic_pct"),
-    "ab_assignments": ("assignment_id", "experiment_id", "user_id", "variant", "assigned_at"),
-    "ab_events": ("event_id", "experiment_id", "user_id", "event_type", "event_timestamp"),
+# Columns that may be missing; the declared schema requires all others.
+NULLABLE: dict[str, tuple[str, ...]] = {
+    "users": ("gender", "age", "platform", "created_at"),
+    "streams": ("end_time", "duration_minutes"),
+    "gifts": ("animation_type",),
+    "subscriptions": ("end_date", "cancelled_at"),
+    "chat_messages": ("superchat_amount",),
+    "user_sessions": ("session_end", "duration_seconds", "platform", "pages_viewed",
+                      "streams_watched", "gifts_sent"),
+    "ab_experiments": ("description", "hypothesis", "end_date"),
+    "ab_events": ("event_value",),
 }
 
 # Declared value rules: (table, column, allowed values) for enumerations and
@@ -148,20 +139,12 @@ FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
 ENUM_COLUMNS: dict[str, tuple[str, ...]] = {
     "users": ("gender", "account_status", "platform"),
     "streamers": ("category", "tier"),
-    "streams": ("status",),
-    "gifts": ("category", "animation_type"),
+    "streams": ("category", "status"),
+    "gifts": ("category",),
     "subscriptions": ("plan",),
     "user_sessions": ("platform",),
     "ab_experiments": ("status",),
     "ab_assignments": ("variant",),
 }
 
-# Fact tables that are stored partitioned by month of their event time.
-MONTH_PARTITIONED: dict[str, str] = {
-    "gift_transactions": "sent_at",
-    "chat_messages": "sent_at",
-    "user_sessions": "session_start",
-    "ab_events": "event_timestamp",
-}
-
 COINS_PER_USD = 100

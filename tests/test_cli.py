@@ -17,3 +17,16 @@ def test_every_report_is_offered():
     choices = cli.parser()._subparsers._group_actions[0].choices["report"]
     names = [a for a in choices._actions if a.dest == "name"][0].choices
     assert {"daily_revenue_rolling", "ab_welch_t", "streamer_tiers"} <= set(names)
+
+
+def test_report_takes_parameters(spark, tmp_path):
+    out = str(tmp_path / "top")
+    cli.main(["report", "top_streamers", folder("sf0.001"), "--set", "k=2", "--out", out])
+    assert spark.read.parquet(out).count() == 2
+
+
+def test_sql_runs_over_the_tables(spark, tmp_path):
+    out = str(tmp_path / "sql")
+    cli.main(["sql", "SELECT count(*) AS n FROM gifts WHERE coin_cost > 0", folder("sf0.001"),
+              "--out", out])
+    assert spark.read.parquet(out).first().n == 16

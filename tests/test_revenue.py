@@ -19,6 +19,7 @@ CASES = [
     ("whales", q.WHALES_SQL, True),
     ("top_gifters", q.TOP_GIFTERS_SQL, True),
     ("country_breakdown", q.COUNTRY_BREAKDOWN_SQL, False),
+    ("country_breakdown_as_written", q.COUNTRY_BREAKDOWN_AS_WRITTEN_SQL, False),
     ("country_metrics", q.COUNTRY_METRICS_SQL, False),
     ("churn_by_plan", q.CHURN_BY_PLAN_SQL, True),
     ("churn_by_plan_month", q.CHURN_BY_PLAN_MONTH_SQL, True),

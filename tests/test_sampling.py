@@ -83,8 +83,8 @@ def test_assignment_sizes_and_values(spark):
     assert rows_set(again) == {tuple(r) for r in rows}
 
 
-def test_top_n_and_distributed_ranks_choose_the_same_rows(spark, monkeypatch):
+def test_samples_are_the_first_in_hash_order(spark):
     users = Tables(spark, folder("sf0.01")).users
-    small = rows_set(sampling.sample_users_exact(users, n=300, seed=9))
-    monkeypatch.setattr(sampling, "TOP_N_LIMIT", 0)
-    assert rows_set(sampling.sample_users_exact(users, n=300, seed=9)) == small
+    drawn = {r.user_id for r in sampling.sample_users_exact(users, n=300, seed=9).collect()}
+    order = users.select("user_id").orderBy(sampling._hash(9, "rank", "user_id"), "user_id").limit(300)
+    assert drawn == {r.user_id for r in order.collect()}
