@@ -122,16 +122,18 @@ def revealing_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     entities = pairs.groupBy("entity").agg(F.max("both").alias("n_entity"))
     total = float(docs.count())
     most = F.col("both") * F.pow(total / F.col("n_entity"), 1 - disclosure)
-    # Common words stand beside more entities than ``most`` allows, so only rare ones need counting.
+    # Common words stand beside more entities than ``most`` allows and can be left out early.
     around = beside.groupBy("term").agg(F.countDistinct("doc").alias("n_beside"))
     candidates = stored(
         pairs.join(entities, "entity").where(F.col("n_entity") < total)
         .groupBy("term").agg(F.max(most).alias("most"))
         .join(around, "term").where(F.col("n_beside") <= F.col("most")).select("term", "most"),
         "revealing-candidates")
-    return stored(docs.select(F.explode(_words(text_col)).alias("term")).join(candidates, "term")
-                  .groupBy("term", "most").agg(F.count("*").alias("n_term"))
-                  .where(F.col("n_term") <= F.col("most")).select("term"), "revealing-terms")
+    # Counted before the join, so that it gets a row per word, not one per word and document.
+    counts = (docs.select(F.explode(_words(text_col)).alias("term")).groupBy("term")
+              .agg(F.count("*").alias("n_term")))
+    return stored(counts.join(candidates, "term").where(F.col("n_term") <= F.col("most"))
+                  .select("term"), "revealing-terms")
 
 
 def _listed(spans: list[Span]) -> str:
