@@ -61,6 +61,14 @@ def norm_enum(c: Column | str) -> Column:
     return F.when(v == "", F.lit(None).cast("string")).otherwise(v)
 
 
+def microseconds(since: Column | str, until: Column | str) -> Column:
+    """Microseconds between two timestamps without zone, whatever the session's time zone."""
+    gap = col_(until) - col_(since)
+    day, hour, minute, second = (F.extract(F.lit(part), gap) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    minutes = (day.cast("long") * 24 + hour) * 60 + minute
+    return minutes * 60_000_000 + (second * 1_000_000).cast("long")
+
+
 def month_str(c: Column | str) -> Column:
     return F.date_format(col_(c), "yyyy-MM")
 

@@ -261,3 +261,25 @@ def churn_by_plan_month(subs: DataFrame) -> DataFrame:
         ratio(whole("churned"), whole("new_subscriptions"), 1, scale=100).alias("churn_rate_pct"),
         round_money("usd").alias("total_revenue_usd"),
     ).orderBy("start_month", "plan")
+
+
+def subscription_survival(subs: DataFrame, as_of: str = "2025-12-31") -> DataFrame:
+    """Per plan: the share of subscriptions still running after each number of days (Kaplan-Meier).
+
+    A subscription still running at ``as_of`` counts as at risk up to its
+    length so far.  Ended ones without a usable end date are left out.
+    """
+    last = F.lit(as_of).cast("date")
+    ended = F.when(F.coalesce("is_active", F.lit(1)) == 0, F.coalesce("cancelled_at", "end_date"))
+    known = (F.coalesce("is_active", F.lit(1)) != 0) | (ended >= F.col("start_date"))
+    lengths = (subs.where((F.col("start_date") <= last) & known)
+               .groupBy(trim_lower("plan").alias("plan"),
+                        F.datediff(F.least(ended, last), "start_date").alias("day"))
+               .agg(F.count("*").alias("n"), F.count_if(ended <= last).alias("churned")))
+    # One row per plan and day of length from here on.
+    longer = Window.partitionBy("plan").orderBy(F.desc("day"))
+    shorter = Window.partitionBy("plan").orderBy("day")
+    return (lengths.withColumn("at_risk", F.sum("n").over(longer))
+            .withColumn("survival", F.product(1 - F.col("churned") / F.col("at_risk")).over(shorter))
+            .where(F.col("churned") > 0)
+            .select("plan", "day", "at_risk", "churned", "survival"))

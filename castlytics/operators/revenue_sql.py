@@ -157,3 +157,17 @@ SELECT plan, start_month, n AS new_subscriptions, still_active, churned,
        {half_up('churned * 100', 'n', 1)} AS churn_rate_pct, {dollars('usd')} AS total_revenue_usd
 FROM g ORDER BY start_month, plan
 """
+
+SUBSCRIPTION_SURVIVAL_SQL = """
+WITH e AS (SELECT lower(trim(plan)) AS plan, start_date,
+                  CASE WHEN is_active = 0 THEN coalesce(cancelled_at, end_date) ELSE DATE '9999-12-31' END AS ended
+           FROM subscriptions WHERE start_date <= DATE '2025-12-31'),
+l AS (SELECT plan, ended <= DATE '2025-12-31' AS churned,
+             CAST(date_diff('day', start_date, least(ended, DATE '2025-12-31')) AS INTEGER) AS day
+      FROM e WHERE ended >= start_date),
+d AS (SELECT plan, day, count(*) AS churned FROM l WHERE churned GROUP BY plan, day),
+r AS (SELECT d.plan, d.day, count(*) AS at_risk, any_value(d.churned) AS churned
+      FROM d JOIN l ON l.plan = d.plan AND l.day >= d.day GROUP BY d.plan, d.day)
+SELECT plan, day, at_risk, churned,
+       product(1 - churned / at_risk) OVER (PARTITION BY plan ORDER BY day) AS survival FROM r
+"""

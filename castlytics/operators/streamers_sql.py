@@ -128,3 +128,16 @@ SELECT CAST(sent_at AS DATE) AS date, count(*) AS superchats,
 FROM {MESSAGES} WHERE is_superchat = 1
 GROUP BY CAST(sent_at AS DATE) ORDER BY date
 """
+
+STREAMER_MONTHLY_STATEMENT_SQL = f"""
+WITH i AS (SELECT receiver_id AS id, strftime(sent_at, '%Y-%m') AS month, usd_value AS g, 0 AS b, 0 AS c
+           FROM {TRANSACTIONS}
+           UNION ALL SELECT streamer_id, strftime(start_date, '%Y-%m'), 0, price_usd, 0 FROM subscriptions
+           UNION ALL SELECT s.streamer_id, strftime(m.sent_at, '%Y-%m'), 0, 0, superchat_amount
+           FROM {MESSAGES} m LEFT JOIN streams s USING (stream_id) WHERE is_superchat = 1),
+t AS (SELECT s.streamer_id, month, coalesce(sum(g), 0) AS g, coalesce(sum(b), 0) AS b,
+             CAST(coalesce(sum(c), 0) AS DECIMAL(18,2)) * 0.01 AS c
+      FROM i LEFT JOIN streamers s ON s.streamer_id = i.id GROUP BY s.streamer_id, month)
+SELECT streamer_id, month, CAST(g AS DECIMAL(18,2)) AS gift_usd, CAST(b AS DECIMAL(18,2)) AS subscription_usd,
+       CAST(c AS DECIMAL(18,2)) AS superchat_usd, CAST(g + b + c AS DECIMAL(18,2)) AS total_usd FROM t
+"""

@@ -94,6 +94,11 @@ def ab_readout(spark: SparkSession, folder: str) -> DataFrame:
                          os.path.join(job_dir(spark, "ab_readout", folder), "readout"))
 
 
+def streamer_monthly_statement(spark: SparkSession, folder: str) -> DataFrame:
+    return wh.streamer_monthly_statement(spark, folder,
+                                         job_dir(spark, "streamer_monthly_statement", folder))
+
+
 def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return wh.nightly_refresh(spark, folder, job_dir(spark, "nightly_refresh", folder))
 

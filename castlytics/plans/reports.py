@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from castlytics.operators import audience
 from castlytics.operators import engagement as eng
 from castlytics.operators import enrich, sampling
 from castlytics.operators import experiments as ab
@@ -88,6 +89,10 @@ def churn_by_plan_month(spark: SparkSession, folder: str) -> DataFrame:
     return rev.churn_by_plan_month(_t(spark, folder).subscriptions)
 
 
+def subscription_survival(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return rev.subscription_survival(_t(spark, folder).subscriptions, **options)
+
+
 # Streamers
 
 def top_streamers(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -206,6 +211,23 @@ def platform_engagement(spark: SparkSession, folder: str) -> DataFrame:
     return eng.platform_engagement(_t(spark, folder).user_sessions)
 
 
+# Audience
+
+def broadcast_audience(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return audience.broadcast_audience(t.streams, t.stream_views)
+
+
+def broadcast_retention(spark: SparkSession, folder: str, **options) -> DataFrame:
+    t = _t(spark, folder)
+    return audience.broadcast_retention(t.streams, t.stream_views, **options)
+
+
+def streamer_watch_time(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return audience.streamer_watch_time(t.streams, t.stream_views)
+
+
 # Experiments
 
 def experiment_catalog(spark: SparkSession, folder: str, **options) -> DataFrame:

@@ -328,6 +328,16 @@ def ab_readout(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return spark.read.parquet(table_path(out, "ab_readout")).orderBy("experiment_id")
 
 
+# Statements
+
+def streamer_monthly_statement(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Store every streamer's monthly income, replacing an earlier statement, and return it."""
+    t = Tables(spark, folder)
+    return spark.read.parquet(store.write_table(
+        st.streamer_monthly_statement(t.streamers, t.streams, t.gift_transactions, t.subscriptions,
+                                      t.chat_messages), out, "streamer_monthly_statement"))
+
+
 # Nightly run
 
 NIGHTLY_STAGES = ("load_warehouse", "check_row_constraints", "check_unique_keys",

@@ -1,4 +1,4 @@
-"""Declared schemas, value rules and keys of the eleven platform tables."""
+"""Declared schemas of the platform tables and the watch log; value rules and keys of the warehouse."""
 
 from __future__ import annotations
 
@@ -53,9 +53,12 @@ SCHEMAS: dict[str, T.StructType] = {
     "ab_events": _struct(
         ("event_id", L), ("experiment_id", L), ("user_id", L), ("event_type", S),
         ("event_value", D), ("event_timestamp", TS)),
+    "stream_views": _struct(
+        ("view_id", L), ("stream_id", L), ("user_id", L), ("joined_at", TS), ("left_at", TS)),
 }
 
-TABLES: tuple[str, ...] = tuple(SCHEMAS)
+# The warehouse's tables.  The watch log is read where it is and not loaded.
+TABLES: tuple[str, ...] = tuple(t for t in SCHEMAS if t != "stream_views")
 
 # Columns that may be missing; the declared schema requires all others.
 NULLABLE: dict[str, tuple[str, ...]] = {

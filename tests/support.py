@@ -45,10 +45,10 @@ def rows_of(records, places: int):
 def duck_rows(folder: str, sql: str):
     import duckdb
 
-    from castlytics.sources.schema import TABLES
+    from castlytics.sources.schema import SCHEMAS
 
     con = duckdb.connect()
-    for t in TABLES:
+    for t in SCHEMAS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     res = con.execute(sql)
     cols = [d[0] for d in res.description]

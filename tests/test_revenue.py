@@ -23,6 +23,7 @@ CASES = [
     ("country_metrics", q.COUNTRY_METRICS_SQL, False),
     ("churn_by_plan", q.CHURN_BY_PLAN_SQL, True),
     ("churn_by_plan_month", q.CHURN_BY_PLAN_MONTH_SQL, True),
+    ("subscription_survival", q.SUBSCRIPTION_SURVIVAL_SQL, False),
 ]
 
 

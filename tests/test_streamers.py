@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from castlytics.operators import streamers_sql as q
-from castlytics.plans import reports
+from castlytics.plans import jobs, reports
 from support import COMPARED_FOLDERS, assert_same, folder
 
 CASES = [
@@ -28,3 +28,11 @@ CASES = [
 def test_matches_statement(spark, where, name, sql, ordered):
     tables = folder(where)
     assert_same(getattr(reports, name)(spark, tables), tables, sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("where", COMPARED_FOLDERS)
+def test_stored_monthly_statement(spark, where):
+    tables = folder(where)
+    for _ in range(2):
+        assert_same(jobs.streamer_monthly_statement(spark, tables), tables,
+                    q.STREAMER_MONTHLY_STATEMENT_SQL)
