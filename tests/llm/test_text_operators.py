@@ -206,7 +206,7 @@ def test_main_text_of_pages(spark):
             (4, None, None), (5, "http://c.example/", "")]
     got = {r.page_id: r.text for r in html_text.extract_main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()}
-    assert got == {1: "Big & small\nOne two three\nFour", 2: prose(1, 30), 3: prose(2, 30), 4: "", 5: ""}
+    assert got == {1: "Big & small\n\nOne two three\n\nFour", 2: prose(1, 30), 3: prose(2, 30), 4: "", 5: ""}
 
 
 def test_common_blocks_lie_on_a_longest_common_subsequence():
