@@ -3,6 +3,9 @@
 Re-delivered facts are identical copies of one row, so a projection of the
 needed columns followed by ``dropDuplicates`` on the key is exact; Spark
 removes copies map-side before the shuffle on the key.
+
+Tables that were reduced before can say so (``declare_unique``); here they
+are then only projected, without another shuffle.
 """
 
 from __future__ import annotations
@@ -11,10 +14,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Column metadata of a key that no two rows share.
+UNIQUE = "castlytics.unique"
+
+
+def declare_unique(df: DataFrame, key: str) -> DataFrame:
+    """``df`` marked as holding one row per ``key``, as the functions below would leave it.
+
+    For experiment assignments, whose key is ``assignment_id``, it also
+    means one row per experiment and user.
+    """
+    return df.withMetadata(key, {UNIQUE: True})
+
+
+def _unique(df: DataFrame, key: str) -> bool:
+    return bool(df.schema[key].metadata.get(UNIQUE))
+
+
 def once_per(df: DataFrame, key: str, *columns: str) -> DataFrame:
     """``columns`` of ``df`` with one row per ``key`` (rows equal in the key are copies)."""
-    cols = [key] + [c for c in columns if c != key]
-    return df.select(*cols).dropDuplicates([key])
+    rows = df.select(key, *[c for c in columns if c != key])
+    return rows if _unique(df, key) else rows.dropDuplicates([key])
 
 
 def transactions(tx: DataFrame, *columns: str) -> DataFrame:
@@ -56,6 +76,8 @@ def sessions(us: DataFrame, *columns: str) -> DataFrame:
     result does not depend on row order.  Only ``columns`` and those that decide are read.
     """
     cols = [c for c in (columns or SESSION_COLUMNS) if c != "session_id"]
+    if _unique(us, "session_id"):
+        return us.select("session_id", *cols)
     return (us.groupBy("session_id").agg(F.max(session_preference(*cols)).alias("_row"))
             .select("session_id", *[F.col(f"_row.{c}").alias(c) for c in cols]))
 
@@ -67,6 +89,9 @@ def assignments(asg: DataFrame) -> DataFrame:
     """
     from castlytics.functions.exprs import norm_enum
 
+    if _unique(asg, "assignment_id"):
+        return asg.select("experiment_id", "user_id", "assignment_id",
+                          norm_enum(F.col("variant")).alias("variant"), "assigned_at")
     first = F.min(F.struct("assigned_at", "assignment_id", "variant")).alias("_a")
     return (asg.groupBy("experiment_id", "user_id").agg(first)
             .select("experiment_id", "user_id",

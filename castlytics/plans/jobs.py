@@ -99,6 +99,14 @@ def streamer_monthly_statement(spark: SparkSession, folder: str) -> DataFrame:
                                          job_dir(spark, "streamer_monthly_statement", folder))
 
 
+def recommend_streamers(spark: SparkSession, folder: str) -> DataFrame:
+    return wh.recommend_streamers(spark, folder, job_dir(spark, "recommend_streamers", folder))
+
+
+def user_lapse_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return wh.user_lapse_risk(spark, folder, job_dir(spark, "user_lapse_risk", folder))
+
+
 def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return wh.nightly_refresh(spark, folder, job_dir(spark, "nightly_refresh", folder))
 

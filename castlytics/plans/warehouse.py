@@ -8,7 +8,7 @@ stop) leaves the same tables.  Each returns a small summary DataFrame.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from castlytics.functions import dedup
 from castlytics.functions.exprs import norm_enum
-from castlytics.operators import enrich, quality
+from castlytics.operators import enrich, lapse, quality, recommend
 from castlytics.operators import engagement as eng
 from castlytics.operators import experiments as ab
 from castlytics.operators import revenue as rev
@@ -166,9 +166,10 @@ def clean_warehouse(spark: SparkSession, warehouse: str, clean: str) -> DataFram
 
 # Recomputed totals
 
-def refresh_dimension_totals(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def refresh_dimension_totals(spark: SparkSession, folder: str, out_dir: str,
+                             unique: Collection[str] = ()) -> DataFrame:
     """Store streams, streamers and users with recomputed totals, tiers and flags."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, unique=unique)
     plans = enrich.refresh_plans(t.users, t.streamers, t.streams, t.gift_transactions)
 
     def rewrite(table: str) -> tuple[str, int, int]:
@@ -224,9 +225,10 @@ GROWING_EXTRACTS = frozenset({"streamer_scorecard"})
 
 
 def export_bi_extracts(spark: SparkSession, folder: str, out: str,
-                       overrides: dict[str, str] | None = None) -> DataFrame:
+                       overrides: dict[str, str] | None = None,
+                       unique: Collection[str] = ()) -> DataFrame:
     """The six BI extracts as CSV files with headers, in each report's row order."""
-    t = Tables(spark, folder, overrides)
+    t = Tables(spark, folder, overrides, unique)
 
     def export(name: str) -> int:
         seen = Observation()
@@ -291,17 +293,46 @@ DASHBOARD_FIGURES: dict[str, Callable[[Tables], DataFrame]] = {
 }
 
 
+# What the figures read of tables in which rows can repeat, once per key.
+DISTINCT_ROWS: dict[str, Callable[[Tables], DataFrame]] = {
+    "gift_transactions": lambda t: dedup.transactions(
+        t.gift_transactions, "sender_id", "receiver_id", "stream_id", "gift_id", "quantity",
+        "usd_value", "sent_at"),
+    "user_sessions": lambda t: dedup.sessions(t.user_sessions),
+    "ab_assignments": lambda t: dedup.assignments(t.ab_assignments),
+    "ab_events": lambda t: dedup.events(t.ab_events, "experiment_id", "user_id", "event_value"),
+}
+
+
+# Figures of active users count each user of a session id that rows share.
+ALL_SESSION_ROWS = frozenset({"mau_series", "dau_series", "engagement_kpis", "funnel_counts"})
+
+
+def figure_tables(spark: SparkSession, folder: str, distinct: str) -> Callable[[str], Tables]:
+    """The tables that each figure reads, given the ``DISTINCT_ROWS`` stored under ``distinct``."""
+    def without(*left_out: str) -> Tables:
+        names = DISTINCT_ROWS.keys() - set(left_out)
+        return Tables(spark, folder, dict.fromkeys(names, distinct), names)
+
+    reduced, all_sessions = without(), without("user_sessions")
+    return lambda figure: all_sessions if figure in ALL_SESSION_ROWS else reduced
+
+
 def dashboard_refresh(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Store every dashboard figure under a new run folder, then publish the run.
 
-    Readers follow the published pointer (``read_figure``), so a rerun
-    replaces all figures together.
+    Copies are removed from each fact table once, and all figures read the
+    stored result.  Readers follow the published pointer (``read_figure``), so
+    a rerun replaces all figures together.
     """
-    t = Tables(spark, folder)
     run = store.new_run_id()
     target = store.run_folder(out, run)
+    raw, distinct = Tables(spark, folder), os.path.join(target, "_distinct")
+    parallel.run_all({name: (lambda name=name, rows=rows: store.write_table(rows(raw), distinct, name))
+                      for name, rows in DISTINCT_ROWS.items()})
+    tables = figure_tables(spark, folder, distinct)
     written = parallel.run_all({
-        name: (lambda name=name, build=build: store.write_counted(build(t), target, name))
+        name: (lambda name=name, build=build: store.write_counted(build(tables(name)), target, name))
         for name, build in DASHBOARD_FIGURES.items()})
     store.publish_run(spark, out, run)
     return _counts(spark, list(written.items()), "figure", "rows_written")
@@ -317,9 +348,10 @@ def read_figure(spark: SparkSession, out: str, figure: str) -> DataFrame:
 
 # Experiment readout
 
-def ab_readout(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def ab_readout(spark: SparkSession, folder: str, out: str,
+               unique: Collection[str] = ()) -> DataFrame:
     """Store the experiment readout and each experiment's analysis kind; return the readout."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, unique=unique)
     readout = ab.ab_readout(t.ab_experiments, t.ab_assignments, t.ab_events)
     store.write_table(readout, out, "ab_readout")
     kinds = ab.experiment_catalog(t.ab_experiments).select("experiment_id", "experiment_name",
@@ -338,6 +370,30 @@ def streamer_monthly_statement(spark: SparkSession, folder: str, out: str) -> Da
                                       t.chat_messages), out, "streamer_monthly_statement"))
 
 
+# Predictions
+
+def recommend_streamers(spark: SparkSession, folder: str, out: str,
+                        as_of: datetime = recommend.AS_OF, k: int = 10) -> DataFrame:
+    """Store ``k`` streamers for every viewer to watch next, with what they follow from; return them."""
+    t = Tables(spark, folder)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.parquet(store.write_table(df, out, name))
+
+    history = stored(recommend.watch_history(t.streams, t.stream_views, as_of), "watch_history")
+    streamers = stored(recommend.watched_streamers(history), "watched_streamers")
+    return stored(recommend.recommend_streamers(history, streamers, k), "recommendations")
+
+
+def user_lapse_risk(spark: SparkSession, folder: str, out: str, as_of: datetime = lapse.AS_OF,
+                    days: int = 30) -> DataFrame:
+    """Each user's probability to stay away for ``days``; what is known of them is stored."""
+    t = Tables(spark, folder)
+    known = lapse.activity(t.users, t.user_sessions, t.gift_transactions, t.chat_messages,
+                           t.stream_views, as_of, days)
+    return lapse.user_lapse_risk(spark.read.parquet(store.write_table(known, out, "activity")))
+
+
 # Nightly run
 
 NIGHTLY_STAGES = ("load_warehouse", "check_row_constraints", "check_unique_keys",
@@ -351,7 +407,8 @@ def nightly_refresh(spark: SparkSession, source: str, out: str,
 
     Each stage stores its result under ``out/stages`` and then records a
     ledger entry with the input fingerprint; a rerun on the same input skips
-    stages already recorded and resumes at the first unfinished one.
+    stages already recorded and resumes at the first unfinished one.  Cleaned
+    tables hold one row per key, so the later stages do not remove copies again.
     """
     wh, clean, refreshed = (os.path.join(out, d) for d in ("warehouse", "clean", "refreshed"))
     results, ledger = os.path.join(out, "stages"), os.path.join(out, "_ledger")
@@ -369,10 +426,10 @@ def nightly_refresh(spark: SparkSession, source: str, out: str,
         "check_unique_keys": lambda: check_unique_keys(spark, wh),
         "check_foreign_keys": lambda: check_foreign_keys(spark, wh),
         "clean_warehouse": lambda: clean_warehouse(spark, wh, clean),
-        "refresh_dimension_totals": lambda: refresh_dimension_totals(spark, clean, refreshed),
+        "refresh_dimension_totals": lambda: refresh_dimension_totals(spark, clean, refreshed, TABLES),
         "export_bi_extracts": lambda: export_bi_extracts(spark, clean, os.path.join(out, "extracts"),
-                                                         overrides),
-        "ab_readout": lambda: ab_readout(spark, clean, os.path.join(out, "readout")),
+                                                         overrides, TABLES),
+        "ab_readout": lambda: ab_readout(spark, clean, os.path.join(out, "readout"), TABLES),
     }
     rows = []
     resume = False

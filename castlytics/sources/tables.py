@@ -8,9 +8,11 @@ filters into the scan of each query.
 from __future__ import annotations
 
 import os
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from castlytics.functions import dedup
 from castlytics.sources.schema import SCHEMAS, TABLES
 
 
@@ -30,14 +32,17 @@ class Tables:
 
     ``Tables(spark, folder).gift_transactions`` reads that table on first use
     and caches the DataFrame object (not the data).  ``overrides`` maps a
-    table name to another folder that holds a newer copy of it.
+    table name to another folder that holds a newer copy of it.  ``unique``
+    names the tables known to hold one row per key (their first column), which
+    the reports then need not reduce again.
     """
 
     def __init__(self, spark: SparkSession, folder: str,
-                 overrides: dict[str, str] | None = None):
+                 overrides: dict[str, str] | None = None, unique: Collection[str] = ()):
         self.spark = spark
         self.folder = folder
         self.overrides = dict(overrides or {})
+        self.unique = frozenset(unique)
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -45,7 +50,9 @@ class Tables:
             raise KeyError(f"unknown platform table {table!r}")
         if table not in self._frames:
             folder = self.overrides.get(table, self.folder)
-            self._frames[table] = read_table(self.spark, folder, table)
+            df = read_table(self.spark, folder, table)
+            self._frames[table] = (dedup.declare_unique(df, df.columns[0]) if table in self.unique
+                                   else df)
         return self._frames[table]
 
     def __getattr__(self, table: str) -> DataFrame:

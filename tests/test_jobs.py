@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from castlytics.operators import enrich
 from castlytics.operators import revenue as rev
+from castlytics.plans import store
 from castlytics.plans import warehouse as wh
 from castlytics.sources import files
 from castlytics.sources.schema import TABLES
@@ -119,6 +120,20 @@ def test_dashboard_figures_equal_reports(spark, tmp_path):
         assert written[name] == stored.count()
 
 
+def test_distinct_tables_are_not_reduced_again(spark, tmp_path):
+    out = str(tmp_path)
+    raw = Tables(spark, folder("odd"))
+    for table, rows in wh.DISTINCT_ROWS.items():
+        store.write_table(rows(raw), out, table)
+    tables = wh.figure_tables(spark, folder("odd"), out)
+    t = tables("revenue_kpis")
+    for table, rows in wh.DISTINCT_ROWS.items():
+        assert "Exchange" not in rows(t)._jdf.queryExecution().executedPlan().toString(), table
+        assert multiset(rows(t)) == multiset(rows(raw)), table
+    for name, figure in wh.DASHBOARD_FIGURES.items():
+        assert multiset(figure(tables(name))) == multiset(figure(raw)), name
+
+
 def test_nightly_resumes_at_failed_stage(spark, tmp_path, monkeypatch):
     out = str(tmp_path / "nightly")
     real = wh.export_bi_extracts
