@@ -4,8 +4,8 @@ A seed is the hash of the words at fixed offsets from a position; the offsets
 a mask leaves out may hold any word, so a seed still matches next to a changed
 word.  Seeds of all documents are joined to those of the benchmark.  Each hit
 fixes an alignment of one benchmark item with one document; the words on it
-are then compared one by one, and the best stretch with at least
-``MIN_SIMILARITY`` equal words decides.
+are then compared one by one.  Of all stretches in which the share of equal
+words is at least ``MIN_SIMILARITY``, the one with the most equal words decides.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from castlytics.llm.storage import stored
 
-# Offsets of the words that each mask reads: five words out of six or seven.
-MASKS = ((0, 1, 2, 3, 5), (0, 1, 3, 5, 6))
+# Offsets of the words that each mask reads: five words out of six or seven.  Wherever the changed
+# words stand, a stretch with 80% equal words, and more than eight of them, fits one of the masks.
+MASKS = ((0, 1, 2, 3, 5), (0, 1, 3, 5, 6), (0, 1, 2, 5, 6))
 MIN_SIMILARITY = 0.8
 # Words that must agree before an overlap counts; a shorter item must be covered whole.
 MIN_WORDS = 20
@@ -49,31 +50,38 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def _best_stretch(equal: Column, min_similarity: float) -> Column:
-    """The stretch of ``equal`` (booleans) with the highest score, as (words, matches, start).
+def _best_stretch(places: Column, min_similarity: float) -> Column:
+    """The stretch with the most equal words, as (matches, words, start); the shortest such one.
 
-    An equal word scores 1 and a changed one ``-s / (1 - s)``, so a stretch
-    with a positive score has a share of equal words above ``s``.
+    ``places`` lists where the words are equal.  Only stretches in which their
+    share is at least ``min_similarity`` count.  With the level of a place being the
+    equal words before it less ``min_similarity`` for each word before it, those
+    are the stretches that end on no lower level than they start on.  So in
+    order of level, each end goes with the earliest of the starts passed.
     """
-    miss = -min_similarity / (1 - min_similarity)
-    none = F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("words"), F.lit(0).alias("matches"),
-                    F.lit(0).alias("start"))
-    zero = F.struct(F.lit(0).alias("at"), none.alias("now"), none.alias("best"))
-
-    def step(acc: Column, same: Column) -> Column:
-        fresh = acc["now"]["score"] <= 0
-        now = F.struct(
-            (F.when(fresh, 0.0).otherwise(acc["now"]["score"])
-             + F.when(same, 1.0).otherwise(miss)).alias("score"),
-            (F.when(fresh, 0).otherwise(acc["now"]["words"]) + 1).alias("words"),
-            (F.when(fresh, 0).otherwise(acc["now"]["matches"]) + F.when(same, 1).otherwise(0))
-            .alias("matches"),
-            F.when(fresh, acc["at"]).otherwise(acc["now"]["start"]).alias("start"))
-        return F.struct((acc["at"] + 1).alias("at"), now.alias("now"),
-                        F.when(now["score"] > acc["best"]["score"], now).otherwise(acc["best"])
-                        .alias("best"))
-
-    return F.aggregate(equal, zero, step, lambda acc: acc["best"])
+    def edge(is_end: int) -> Column:
+        # The small term keeps a share of exactly ``min_similarity`` in, whatever the rounding.
+        return F.transform(places, lambda at, nth: F.struct(
+            (nth + is_end - (at + is_end) * min_similarity + is_end * 1e-6).alias("level"),
+            F.lit(is_end).alias("is_end"), nth.alias("nth"), at.alias("at")))
+
+    def step(acc: Column, edge: Column) -> Column:
+        here = F.struct(edge["nth"].alias("nth"), edge["at"].alias("at"))
+        found = F.struct((edge["nth"] - acc["first"]["nth"] + 1).alias("matches"),
+                         (acc["first"]["at"] - edge["at"] - 1).alias("less_words"),
+                         acc["first"]["at"].alias("start"))
+        ends = edge["is_end"] == 1
+        return F.struct(
+            F.when(ends, acc["first"]).otherwise(F.least(acc["first"], here)).alias("first"),
+            F.when(ends, F.greatest(acc["best"], found)).otherwise(acc["best"]).alias("best"))
+
+    far = F.lit(2 ** 30)
+    none = F.struct(F.struct(far.alias("nth"), far.alias("at")).alias("first"),
+                    F.struct(F.lit(0).alias("matches"), F.lit(0).alias("less_words"),
+                             F.lit(0).alias("start")).alias("best"))
+    return F.aggregate(F.array_sort(F.concat(edge(0), edge(1))), none, step, lambda acc: F.struct(
+        acc["best"]["matches"].alias("matches"), (-acc["best"]["less_words"]).alias("words"),
+        acc["best"]["start"].alias("start")))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
@@ -81,10 +89,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                min_similarity: float = MIN_SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per document and benchmark item that it contains, wholly or in part.
 
-    Returns (id, item, start, words, matches, similarity): the best matching
-    stretch, its first word in the document (from 0), its length, its equal
-    words and their share.  A stretch counts when ``min_words`` of its words
-    agree, or, for shorter items, ``min_similarity`` of the item's words.
+    Returns (id, item, start, words, matches, similarity): the stretch with the
+    most equal words among those with a share of ``min_similarity``, its first word
+    in the document (from 0), its length, its equal words and their share.  It
+    counts when ``min_words`` of its words agree, or, for shorter items,
+    ``min_similarity`` of the item's words.
     Items shorter than a mask, and null or empty texts, never match.
     Rows that repeat an id count as separate texts of one document.
     """
@@ -116,16 +125,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                     F.slice("item_words", F.col("first") + 1, F.col("length")),
                     F.slice("doc_words", F.col("first") + F.col("shift") + 1, F.col("length")),
                     lambda a, b: a == b))
-                .select("doc", "item_key", F.size("item_words").alias("item_size"),
-                        (F.col("first") + F.col("shift")).alias("offset"),
-                        _best_stretch(F.col("equal"), min_similarity).alias("best")))
-    enough = F.least(F.lit(float(min_words)), F.col("item_size") * min_similarity)
-    return (compared.where(F.col("best.matches") >= enough)
+                .select("doc", "item_key", (F.col("first") + F.col("shift")).alias("offset"),
+                        F.least(F.lit(float(min_words)), F.size("item_words") * min_similarity)
+                        .alias("enough"),
+                        F.filter(F.transform("equal", lambda same, at: F.when(same, at)),
+                                 lambda at: at.isNotNull()).alias("places"))
+                .where(F.size("places") >= F.col("enough"))
+                .select("doc", "item_key", "offset", "enough",
+                        _best_stretch(F.col("places"), min_similarity).alias("best")))
+    return (compared.where(F.col("best.matches") >= F.col("enough"))
             .groupBy(F.col("doc.id").alias(id_col), F.col("item_key.item").alias(item_col))
-            .agg(F.max(F.struct("best.matches", "best.words",
+            .agg(F.max(F.struct("best.matches", (-F.col("best.words")).alias("less_words"),
                                 (-(F.col("offset") + F.col("best.start"))).alias("start"))).alias("b"))
-            .select(id_col, item_col, (-F.col("b.start")).alias("start"), "b.words", "b.matches",
-                    (F.col("b.matches") / F.col("b.words")).alias("similarity")))
+            .select(id_col, item_col, (-F.col("b.start")).alias("start"),
+                    (-F.col("b.less_words")).alias("words"), "b.matches",
+                    (F.col("b.matches") / -F.col("b.less_words")).alias("similarity")))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",

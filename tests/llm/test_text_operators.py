@@ -85,6 +85,28 @@ def test_leaks_are_found_with_changed_words(spark):
     assert kept.columns == ["doc_id", "text", "start", "key"]
 
 
+def most_equal_words(equal):
+    """Brute force: the most equal words in any stretch with 80% of them, and the least length."""
+    stretches = [(sum(equal[i:j]), i - j) for i in range(len(equal)) for j in range(i + 1, len(equal) + 1)
+                 if 5 * sum(equal[i:j]) >= 4 * (j - i)]
+    return max(stretches)
+
+
+def test_leaks_are_found_wherever_words_are_changed(spark):
+    rng = random.Random(5)
+    items, texts, equal = [], [], []
+    for n, changes in [(15, 3), (20, 2), (20, 4), (30, 4), (30, 6), (40, 6), (40, 8)] * 12:
+        words = prose(1_000 + len(items), n).split()
+        places = set(rng.sample(range(n), changes))
+        items.append((len(items), " ".join(words)))
+        texts.append(" ".join("other" if k in places else w for k, w in enumerate(words)))
+        equal.append([k not in places for k in range(n)])
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    got = {r.doc_id: r for r in decontamination.find_leaks(docs(spark, texts), bench).collect()
+           if r.doc_id == r.item_id}
+    assert {k: (r.matches, -r.words) for k, r in got.items()} == dict(enumerate(map(most_equal_words, equal)))
+
+
 def slow_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
