@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
 their form.  Other words can disclose whom a text is about as well: a nickname
-that only ever stands beside one address says as much as the address.  How much
+that only ever stands in texts with one address says as much as the address.  How much
 a term reveals is estimated from the whole corpus: the pointwise mutual
 information of the term and an entity, as a share of the entity's own information,
 is the share of it that the term discloses.  Terms above a threshold are
@@ -22,10 +22,8 @@ from pyspark.sql import functions as F
 from castlytics.llm.storage import stored
 
 KINDS = ("email", "ip", "card", "phone", "term")
-# Words on either side of an entity that count as standing beside it.
-CONTEXT_WORDS = 4
-# Different surroundings in which a term must meet an entity, and the share of the
-# entity's information that it must disclose.
+# Different texts in which a term must meet an entity, and the share of the entity's
+# information that it must disclose.
 MIN_CONTEXTS = 3
 DISCLOSURE = 0.8
 SPANS = "n_email long, n_ip long, n_card long, n_phone long, entities string, spans string"
@@ -75,28 +73,30 @@ def entity_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def _beside(text: str, start: int, end: int) -> list[str]:
-    """The lower-cased words around a span; only a bounded stretch of text is looked at."""
-    before = _WORD.findall(text[max(0, start - 40 * CONTEXT_WORDS):start])[-CONTEXT_WORDS:]
-    after = _WORD.findall(text[end:end + 40 * CONTEXT_WORDS])[:CONTEXT_WORDS]
-    return [w.lower() for w in before + after]
-
-
-def entity_contexts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(entity, term, context, doc) for each word beside an entity; all but the term as hashes."""
+def entity_mentions(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """(text, entity), both as hashes, for each text and each entity found in it by form."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
-            for doc, text in zip(batch["doc"], batch["text"]):
-                for _, start, end in entity_spans(text or ""):
-                    words = _beside(text, start, end)
-                    entity = xxhash.xxh64_intdigest(text[start:end].lower()) >> 1
-                    context = xxhash.xxh64_intdigest(" ".join(words)) >> 1
-                    found += [(entity, w, context, doc) for w in set(words)]
-            yield pd.DataFrame(found, columns=["entity", "term", "context", "doc"])
+            yield pd.DataFrame(
+                [(key, entity) for key, text in zip(batch["key"], batch["text"])
+                 for entity in {xxhash.xxh64_intdigest(text[start:end].lower()) >> 1
+                                for _, start, end in entity_spans(text)}],
+                columns=["text", "entity"])
+
+    return (docs.where(F.col(text_col).isNotNull())
+            .select(F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
+            .mapInPandas(rows, "text long, entity long").distinct())
+
 
-    return (docs.select(F.xxhash64(id_col).alias("doc"), F.col(text_col).alias("text"))
-            .mapInPandas(rows, "entity long, term string, context long, doc long"))
+def _words_outside(texts: pd.Series) -> pd.Series:
+    """The different lower-cased words of each text that are no part of an entity."""
+    def outside(text: str) -> list[str]:
+        words, at = set(), 0
+        for _, start, end in [*entity_spans(text), ("", len(text), len(text))]:
+            words.update(w.lower() for w in _WORD.findall(text[at:max(at, start)]))
+            at = max(at, end)
+        return list(words)
+    return pd.Series([outside(t) for t in texts], dtype=object)
 
 
 def _words(text_col: str) -> Column:
@@ -104,34 +104,43 @@ def _words(text_col: str) -> Column:
         F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0))
 
 
-def revealing_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def revealing_terms(docs: DataFrame, text_col: str = "text",
                     min_contexts: int = MIN_CONTEXTS, disclosure: float = DISCLOSURE) -> DataFrame:
     """(term): the words that disclose some entity wherever they stand.
 
-    Of N documents, let n(e) mention the entity, n(t) the term, and n(t,e) the
-    term beside the entity.  The term discloses log(N n(t,e) / (n(t) n(e))) of the
-    entity's log(N / n(e)), so it reaches the share ``disclosure`` as long as n(t) is at
-    most n(t,e) (N / n(e)) ^ (1 - disclosure).  It must meet the entity in
-    ``min_contexts`` different surroundings, so copies of one text prove nothing.
+    Of N different texts, let n(e) mention the entity, n(t) the term, and n(t,e) both.
+    The term discloses log(N n(t,e) / (n(t) n(e))) of the entity's log(N / n(e)), so it
+    reaches the share ``disclosure`` as long as n(t) is at most
+    n(t,e) (N / n(e)) ^ (1 - disclosure).  It must meet the entity in ``min_contexts``
+    texts; copies of a text count once, so they prove nothing.
     """
-    beside = stored(entity_contexts(docs, id_col, text_col), "entity-contexts")
-    pairs = stored(beside.groupBy("entity", "term").agg(
-        F.countDistinct("context").alias("contexts"), F.countDistinct("doc").alias("both"))
-        .where(F.col("contexts") >= min_contexts), "entity-terms")
-    # An entity stands in at least as many documents as beside its most frequent neighbour.
-    entities = pairs.groupBy("entity").agg(F.max("both").alias("n_entity"))
-    total = float(docs.count())
-    most = F.col("both") * F.pow(total / F.col("n_entity"), 1 - disclosure)
-    # Common words stand beside more entities than ``most`` allows and can be left out early.
-    around = beside.groupBy("term").agg(F.countDistinct("doc").alias("n_beside"))
-    candidates = stored(
-        pairs.join(entities, "entity").where(F.col("n_entity") < total)
-        .groupBy("term").agg(F.max(most).alias("most"))
-        .join(around, "term").where(F.col("n_beside") <= F.col("most")).select("term", "most"),
-        "revealing-candidates")
-    # Counted before the join, so that it gets a row per word, not one per word and document.
-    counts = (docs.select(F.explode(_words(text_col)).alias("term")).groupBy("term")
-              .agg(F.count("*").alias("n_term")))
+    key = F.xxhash64(text_col)
+    copies = stored(docs.groupBy(key.alias("text")).agg(F.count("*").alias("copies")), "text-copies")
+    total = float(copies.count())
+    mentions = stored(entity_mentions(docs, text_col), "entity-mentions")
+    # A term can't meet an entity in more texts than the entity stands in.
+    entities = stored(mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
+                      .where((F.col("n_entity") >= min_contexts) & (F.col("n_entity") < total)),
+                      "entities")
+    named = stored(mentions.join(entities, "entity").groupBy("text")
+                   .agg(F.collect_list(F.struct("entity", "n_entity")).alias("entities")),
+                   "entity-texts")
+    pairs = (docs.select(key.alias("text"), F.col(text_col).alias("body")).join(named, "text")
+             .dropDuplicates(["text"])
+             .select("entities", F.explode(F.pandas_udf(_words_outside, "array<string>")("body"))
+                     .alias("term"))
+             .select("term", F.explode("entities").alias("e"))
+             .groupBy("e", "term").agg(F.count("*").alias("both"))
+             .where(F.col("both") >= min_contexts))
+    most = F.col("both") * F.pow(total / F.col("e.n_entity"), 1 - disclosure)
+    candidates = stored(pairs.groupBy("term").agg(F.max(most).alias("most")), "revealing-candidates")
+    # Each of n copies counts as 1/n.  Counted before the join with the candidates, so that it
+    # gets a row per word, not one per word and document.
+    repeated = stored(copies.where("copies > 1"), "text-repeats")
+    counts = (docs.select(key.alias("text"), F.col(text_col).alias("body")).join(repeated, "text", "left")
+              .select(F.explode(_words("body")).alias("term"),
+                      (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+              .groupBy("term").agg(F.round(F.sum("share")).alias("n_term")))
     return stored(counts.join(candidates, "term").where(F.col("n_term") <= F.col("most"))
                   .select("term"), "revealing-terms")
 
@@ -188,7 +197,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Null texts count as empty and have no spans.  Rows that repeat an id are
     looked at one by one.
     """
-    terms = revealing_terms(docs, id_col, text_col, min_contexts, disclosure)
+    terms = revealing_terms(docs, text_col, min_contexts, disclosure)
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
     mentions = (docs.select(key.alias("_doc"), F.explode(_words(text_col)).alias("term"))
                 .join(terms, "term").groupBy("_doc").agg(F.collect_set("term").alias("_terms")))

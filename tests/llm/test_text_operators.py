@@ -195,6 +195,15 @@ def test_revealing_terms_are_taken_out(spark):
     assert got[0].personal.n_email == 1 and got[209].personal.spans == ""
 
 
+def test_revealing_terms_may_stand_far_from_the_entity(spark):
+    # Made-up names and addresses; the second pair stands in copies of one text only.
+    texts = [f"Zorblatt {prose(k, 30)} write to zed@mail.example or call" for k in range(4)]
+    texts += [f"Quimbly {prose(9, 30)} write to quim@post.example or call"] * 4
+    texts += [prose(k, 60) + " write to or call mail" for k in range(100, 300)]
+    terms = personal_data.revealing_terms(docs(spark, texts))
+    assert [r.term for r in terms.collect()] == ["zorblatt"]
+
+
 def test_documents_pack_without_loss(spark):
     texts = ODD + [prose(k, 20 + 37 * k % 900) for k in range(200)] + ["two  spaces\n and <|endoftext|> \t"]
     vocabulary = packing.read_vocabulary()
