@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castlytics.llm.storage import stored
+from castlytics.llm.storage import row_key, stored
 
 # Offsets of the words that each mask reads: five words out of six or seven.  Wherever the changed
 # words stand, a stretch with 80% equal words, and more than eight of them, fits one of the masks.
@@ -84,19 +84,10 @@ def _best_stretch(places: Column, min_similarity: float) -> Column:
         acc["best"]["start"].alias("start")))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
-               text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
-               min_similarity: float = MIN_SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
-    """One row per document and benchmark item that it contains, wholly or in part.
-
-    Returns (id, item, start, words, matches, similarity): the stretch with the
-    most equal words among those with a share of ``min_similarity``, its first word
-    in the document (from 0), its length, its equal words and their share.  It
-    counts when ``min_words`` of its words agree, or, for shorter items,
-    ``min_similarity`` of the item's words.
-    Items shorter than a mask, and null or empty texts, never match.
-    Rows that repeat an id count as separate texts of one document.
-    """
+def _leaks(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str,
+           item_col: str = "item_id", item_text_col: str = "text",
+           min_similarity: float = MIN_SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
+    """(doc, item_key, offset, best) for each alignment that counts; ``doc`` is the row's key."""
     items = stored(benchmark.select(F.col(item_col).alias("item"),
                                     word_hashes(F.col(item_text_col)).alias("words"))
                    .where(F.size("words") > 0).distinct(), "benchmark-words")
@@ -104,7 +95,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                                           .alias("item_key"), "words"), "item_key")
                   .withColumnRenamed("pos", "item_pos"))
 
-    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    key = row_key(id_col, text_col)
     doc_words = docs.select(key.alias("doc"), word_hashes(F.col(text_col)).alias("words"))
     hits = stored(_seed_rows(doc_words, "doc").join(_small(item_seeds), ["mask", "seed"])
                   .select("doc", "item_key", (F.col("pos") - F.col("item_pos")).alias("shift"))
@@ -133,7 +124,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                 .where(F.size("places") >= F.col("enough"))
                 .select("doc", "item_key", "offset", "enough",
                         _best_stretch(F.col("places"), min_similarity).alias("best")))
-    return (compared.where(F.col("best.matches") >= F.col("enough"))
+    return compared.where(F.col("best.matches") >= F.col("enough"))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
+               text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
+               min_similarity: float = MIN_SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
+    """One row per document and benchmark item that it contains, wholly or in part.
+
+    Returns (id, item, start, words, matches, similarity): the stretch with the
+    most equal words among those with a share of ``min_similarity``, its first word
+    in the document (from 0), its length, its equal words and their share.  It
+    counts when ``min_words`` of its words agree, or, for shorter items,
+    ``min_similarity`` of the item's words.
+    Items shorter than a mask, and null or empty texts, never match.
+    Rows that repeat an id count as separate texts of one document.
+    """
+    return (_leaks(docs, benchmark, id_col, text_col, item_col, item_text_col, min_similarity, min_words)
             .groupBy(F.col("doc.id").alias(id_col), F.col("item_key.item").alias(item_col))
             .agg(F.max(F.struct("best.matches", (-F.col("best.words")).alias("less_words"),
                                 (-(F.col("offset") + F.col("best.start"))).alias("start"))).alias("b"))
@@ -144,10 +151,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                text_col: str = "text", **options) -> DataFrame:
-    """``docs`` without the documents in which ``find_leaks`` finds a benchmark item.
+    """``docs`` without the rows in whose text ``find_leaks`` finds a benchmark item.
 
-    Rows with a null id are kept only if no null-id row has a leak.
+    Other rows stay, also when they share the id of such a row or have none.
     """
-    leaks = find_leaks(docs, benchmark, id_col, text_col, **options).select(
-        F.col(id_col).alias("_leaked")).distinct()
-    return docs.join(leaks, F.col(id_col).eqNullSafe(F.col("_leaked")), "left_anti")
+    leaks = _leaks(docs, benchmark, id_col, text_col, **options).select(
+        F.col("doc").alias("_leaked")).distinct()
+    return docs.join(leaks, row_key(id_col, text_col) == F.col("_leaked"), "left_anti")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlytics.llm.components import connected_components
-from castlytics.llm.storage import stored
+from castlytics.llm.storage import row_key, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -215,12 +215,21 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each group of near copies: the one with the smallest id.
+    """``docs`` with one row of each group of near copies: the one with the smallest id.
 
-    Rows that repeat the id of a document that stays all stay, as do rows
-    with a null id in groups that have no other.
+    Null ids come last, and the texts' hashes decide between equal ids.  Of rows
+    that repeat both id and text one stays.
     """
-    groups = find_near_copies(docs, id_col, text_col, shingle_words, max_bits)
-    gone = (groups.where(~F.col(id_col).eqNullSafe(F.col("component_id")))
-            .select(F.col(id_col).alias("_gone")).distinct())
-    return docs.join(gone, F.col(id_col).eqNullSafe(F.col("_gone")), "left_anti")
+    # The row's key goes through as its id; in this form null ids come last.
+    key = row_key(id_col, text_col)
+    ordered = F.struct(F.col(id_col).isNull().alias("no_id"), key.alias("key"))
+    groups = stored(find_near_copies(docs.select(ordered.alias("row"), F.col(text_col).alias("text")),
+                                     "row", "text", shingle_words, max_bits), "near-copies")
+    stays = F.col("row") == F.col("component_id")
+    gone = groups.where(~stays).select(F.col("row.key").alias("_gone")).distinct()
+    repeated = stored(groups.where(stays).groupBy(F.col("row.key").alias("_again")).count()
+                      .where("count > 1").select("_again"), "near-copies-repeated")
+    once = docs.join(gone.union(repeated), key == F.col("_gone"), "left_anti")
+    again = (docs.withColumn("_row", key).join(repeated, F.col("_row") == F.col("_again"), "left_semi")
+             .dropDuplicates(["_row"]).drop("_row"))
+    return once.union(again)

@@ -130,6 +130,21 @@ def test_near_copies_agree_with_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root))
 
 
+def test_rows_with_repeated_or_missing_ids_are_dropped_one_by_one(spark):
+    copied, item = prose(1, 60), prose(2, 40)
+    unique = [prose(k, 60) for k in range(3, 7)]
+    rows = [(1, copied), (5, copied), (5, unique[0]), (None, copied), (None, unique[1]),
+            (8, unique[2]), (8, unique[2]), (None, unique[3]), (None, unique[3])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.drop_near_copies(table).collect()]
+    assert sorted(kept, key=str) == sorted(
+        [(1, copied), (5, unique[0]), (None, unique[1]), (8, unique[2]), (None, unique[3])], key=str)
+    table = spark.createDataFrame([(None, item), (None, copied), (5, item), (5, unique[0])], table.schema)
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    kept = [tuple(r) for r in decontamination.drop_leaks(table, bench).collect()]
+    assert sorted(kept, key=str) == sorted([(None, copied), (5, unique[0])], key=str)
+
+
 @pytest.mark.parametrize("leaf", [16, 400])
 def test_tree_loses_no_pair(leaf):
     rng = np.random.default_rng(3)
