@@ -1,7 +1,7 @@
 """The text jobs over a folder of tables, with their production parameters.
 
 Each function takes a Spark session and the folder that holds ``documents``,
-``pages``, ``labels`` and ``benchmark`` as ``<table>.parquet``.
+``pages``, ``labels``, ``benchmark`` and ``embeddings`` as ``<table>.parquet``.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castlytics.llm import (decontamination, exact_dedup, html_text, line_dedup, packing, personal_data,
-                            quality, simhash, toxicity, url_filter)
+from castlytics.llm import (decontamination, exact_dedup, html_text, line_dedup, nearest_neighbours, packing,
+                            personal_data, quality, simhash, toxicity, url_filter)
 from castlytics.llm.labelled import held_out
 from castlytics.sources.tables import table_path
 
@@ -91,3 +91,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which row of its text stays."""
     return exact_dedup.find_exact_copies(_read(spark, folder, "documents"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest_neighbours.nearest_neighbours(_read(spark, folder, "embeddings"),
+                                                 F.col("vec_id") % 100 == 0, k=10)
