@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from castlytics.functions import asof, dedup
 from castlytics.functions.exprs import microseconds, month_str, ratio, whole
 from castlytics.functions.skew import join_split_hot
 
@@ -19,25 +20,31 @@ MINUTE = 60_000_000
 RETENTION_MINUTES = (1, 5, 10, 30, 60)
 
 
-def watching(streams: DataFrame, views: DataFrame) -> DataFrame:
-    """(stream_id, streamer_id, user_id, since, until, is_first, length) without overlaps.
+def cut_views(streams: DataFrame, views: DataFrame) -> DataFrame:
+    """(stream_id, streamer_id, user_id, since, until, length): views cut to their broadcast.
 
-    ``is_first`` marks one row per stream and user; ``length`` is the broadcast's in
-    microseconds, NULL without an end.  Views without an end, or with one not after
-    their beginning, are ignored.  A view delivered twice overlaps itself, so copies
-    need no step of their own.
+    ``length`` is the broadcast's in microseconds, NULL without an end.  Views without an
+    end, or with one not after their beginning, are ignored.
     """
     seen = (views.where(F.col("left_at") > F.col("joined_at"))
             .select("stream_id", "user_id", "joined_at", "left_at"))
     shows = streams.select("stream_id", "streamer_id", "start_time", "end_time")
-    cut = join_split_hot(seen, shows, "stream_id", counted=views).select(
+    return join_split_hot(seen, shows, "stream_id", counted=views).select(
         "stream_id", "streamer_id", "user_id",
         F.greatest("joined_at", "start_time").alias("since"),
         F.least("left_at", "end_time").alias("until"),
         microseconds("start_time", "end_time").alias("length")).where(F.col("since") < F.col("until"))
+
+
+def watching(streams: DataFrame, views: DataFrame) -> DataFrame:
+    """(stream_id, streamer_id, user_id, since, until, is_first, length) without overlaps.
+
+    ``is_first`` marks one row per stream and user.  A view delivered twice overlaps
+    itself, so copies need no step of their own.
+    """
     before = (Window.partitionBy("stream_id", "user_id").orderBy("since", "until")
               .rowsBetween(Window.unboundedPreceding, -1))
-    return (cut.withColumn("_seen_to", F.max("until").over(before))
+    return (cut_views(streams, views).withColumn("_seen_to", F.max("until").over(before))
             .select("stream_id", "streamer_id", "user_id",
                     F.greatest("since", "_seen_to").alias("since"), "until",
                     F.col("_seen_to").isNull().alias("is_first"), "length")
@@ -123,3 +130,54 @@ def streamer_watch_time(streams: DataFrame, views: DataFrame) -> DataFrame:
              .groupBy("streamer_id", "month").agg(F.count("*").alias("broadcasts")))
     return shows.join(viewers, ["streamer_id", "month"]).select(
         "streamer_id", "month", "broadcasts", "viewers", "returning_viewers", "watch_minutes")
+
+
+def gifts_while_watching(tx: DataFrame, streams: DataFrame, views: DataFrame) -> DataFrame:
+    """Per gift transaction: whether its sender was watching, for how long, and how many others were.
+
+    Two ordered passes: one over each user's views and gifts in a broadcast, which finds the
+    stretches without a break, and one over each broadcast's hours, which counts the users
+    watching at every gift.  A stretch of watching comes again in every hour that it
+    reaches, so each hour is counted on its own and a broadcast that never ends is spread.
+    """
+    gifts = dedup.transactions(tx, "stream_id", "sender_id", "sent_at").select(
+        "stream_id", F.col("sender_id").alias("user_id"), F.col("sent_at").alias("since"), "transaction_id")
+    marks = (cut_views(streams, views).select("stream_id", "user_id", "since", "until")
+             .unionByName(gifts, allowMissingColumns=True))
+    is_gift = F.col("transaction_id").isNotNull()
+    in_order = Window.partitionBy("stream_id", "user_id").orderBy("since", is_gift, "until")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    marks = marks.withColumn("seen_to", F.max("until").over(before))
+    begins = F.when(~is_gift & (F.col("seen_to").isNull() | (F.col("seen_to") < F.col("since"))), F.col("since"))
+    marks = marks.withColumn("began", F.last(begins, ignorenulls=True).over(in_order.rowsBetween(
+        Window.unboundedPreceding, 0)))
+    # What a view adds to those before it; a gift keeps its time and whether its sender is there.
+    marks = marks.select(
+        "stream_id", "transaction_id", F.greatest("since", F.when(~is_gift, F.col("seen_to"))).alias("since"), "until",
+        F.coalesce(is_gift & (F.col("seen_to") > F.col("since")), F.lit(False)).alias("watching"),
+        "began").where(is_gift | (F.col("since") < F.col("until")))
+
+    hour = F.expr("interval 1 hour")
+    hours = F.sequence(*[F.date_trunc("hour", c).cast("timestamp_ntz") for c in (
+        F.col("since"), F.coalesce("until", "since"))], hour)
+    marks = marks.withColumn("hour", F.explode(hours))
+    came = F.struct(F.greatest("since", "hour").alias("at"), F.when(is_gift, 0).otherwise(1).alias("change"))
+    went = F.struct(F.col("until").alias("at"), F.lit(-1).alias("change"))
+    moves = marks.select("stream_id", "hour", "transaction_id", "watching", "began", F.inline(
+        F.when(F.col("until") < F.col("hour") + hour, F.array(came, went)).otherwise(F.array(came))))
+    # Ordered by range: who comes at a gift's time is there, who goes is not.
+    now = F.sum("change").over(Window.partitionBy("stream_id", "hour").orderBy("at"))
+    return (moves.withColumn("now", now).where(is_gift).select(
+        "transaction_id", "watching",
+        F.when(F.col("watching"), microseconds("began", "at") / MINUTE).alias("minutes_watched"),
+        (F.col("now") - F.col("watching").cast("int")).alias("other_viewers")))
+
+
+def gift_triggers(tx: DataFrame, chat: DataFrame) -> DataFrame:
+    """Per gift transaction: the last chat message of its broadcast until then, and how long before."""
+    gifts = dedup.transactions(tx, "stream_id", "sender_id", "sent_at")
+    found = asof.last_before(gifts, chat.select("stream_id", "sent_at", "message_id", "user_id"),
+                             "stream_id", "sent_at", tie="message_id", out="message")
+    return found.select("transaction_id", "message.message_id",
+                        (microseconds("message.sent_at", "sent_at") / 1_000_000).alias("seconds_before"),
+                        (F.col("message.user_id") == F.col("sender_id")).alias("own_message"))

@@ -5,7 +5,7 @@ They count instants and gaps by plain joins per broadcast, which suits small tab
 
 from __future__ import annotations
 
-from castlytics.functions.duckdb_sql import half_up
+from castlytics.functions.duckdb_sql import TRANSACTIONS, half_up
 
 # Stretches without overlaps: views that touch or overlap are merged into one.
 _WATCHED = """
@@ -58,3 +58,19 @@ SELECT streamer_id, month, count(DISTINCT stream_id) AS broadcasts, count(DISTIN
        count(DISTINCT user_id) FILTER (WHERE month > since) AS returning_viewers, sum(us) / 60e6 AS watch_minutes
 FROM parts JOIN firsts USING (streamer_id, user_id) GROUP BY streamer_id, month
 """
+
+GIFTS_WHILE_WATCHING_SQL = f"""
+WITH {_WATCHED}
+SELECT transaction_id, coalesce(bool_or(user_id = sender_id), false) AS watching,
+       max(date_diff('microsecond', a, sent_at)) FILTER (WHERE user_id = sender_id) / 60e6 AS minutes_watched,
+       count(user_id) FILTER (WHERE user_id <> sender_id) AS other_viewers
+FROM {TRANSACTIONS} t LEFT JOIN watched w ON w.stream_id = t.stream_id AND a <= sent_at AND sent_at < b
+GROUP BY transaction_id
+"""
+
+GIFT_TRIGGERS_SQL = f"""
+SELECT transaction_id, message_id, date_diff('microsecond', m.sent_at, t.sent_at) / 1e6 AS seconds_before,
+       user_id = sender_id AS own_message
+FROM {TRANSACTIONS} t LEFT JOIN chat_messages m ON m.stream_id = t.stream_id AND m.sent_at <= t.sent_at
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY m.sent_at DESC, message_id DESC) = 1
+"""

@@ -204,6 +204,48 @@ def funnel_conversion(users: DataFrame, sessions: DataFrame, tx: DataFrame,
     ).orderBy("step_order").drop("step_order")
 
 
+def ordered_funnel(users: DataFrame, sessions: DataFrame, tx: DataFrame, subs: DataFrame,
+                   days: int = 30) -> DataFrame:
+    """Per registration month: users who took the funnel's steps in order within ``days`` of registering.
+
+    Facts are first reduced to one row per user and day, which loses nothing here: a gift
+    follows a session on its day if the day's last gift does, and a subscription only has a
+    date.  A user's steps are then found in at most ``days`` small rows.
+    """
+    def daily(facts: DataFrame, user: str, at: str, **found) -> DataFrame:
+        return (facts.groupBy(F.col(user).alias("user_id"), F.to_date(at).alias("day"))
+                .agg(*[value.alias(name) for name, value in found.items()]))
+
+    watched = F.when(F.col("streams_watched") > 0, F.col("session_start"))
+    facts = (daily(sessions, "user_id", "session_start", session=F.lit(True), watched=F.min(watched))
+             .unionByName(daily(tx, "sender_id", "sent_at", gift=F.max("sent_at")), allowMissingColumns=True)
+             .unionByName(daily(subs, "user_id", "start_date", subscribed=F.lit(True)), allowMissingColumns=True))
+    new = users.select("user_id", "registration_date").distinct()
+    since = F.datediff("day", "registration_date")
+    steps = (new.join(facts, "user_id", "left")
+             .withColumn("fits", F.coalesce((since >= 0) & (since < days), F.lit(False)))
+             .groupBy("user_id", "registration_date")
+             .agg(F.coalesce(F.bool_or(F.col("fits") & F.col("session")), F.lit(False)).alias("session"),
+                  F.min(F.when(F.col("fits"), F.col("watched"))).alias("watched"),
+                  F.collect_list(F.when(F.col("fits") & F.col("gift").isNotNull(),
+                                        F.struct("day", "gift"))).alias("gifts"),
+                  F.max(F.when(F.col("fits") & F.col("subscribed"), F.col("day"))).alias("subscribed")))
+    gift_day = F.array_min(F.transform(F.filter("gifts", lambda g: g["gift"] >= F.col("watched")),
+                                       lambda g: g["day"]))
+    steps = steps.withColumn("gift_day", gift_day)
+    reached = (F.lit(True), F.col("session"), F.col("watched").isNotNull(), F.col("gift_day").isNotNull(),
+               F.col("subscribed") >= F.col("gift_day"))
+    counts = F.array(*[F.struct(F.lit(k).alias("step_order"), F.lit(name).alias("step"),
+                                F.count_if(is_reached).alias("users"))
+                       for k, (name, is_reached) in enumerate(zip(FUNNEL_STEPS, reached), start=1)])
+    return (steps.groupBy(month_str("registration_date").alias("month"))
+            .agg(F.count("*").alias("registered"), counts.alias("steps"))
+            .select("month", "registered", F.inline("steps"))
+            .select("month", "step_order", "step", "users",
+                    ratio(whole("users"), whole("registered"), 1, scale=100).alias("pct_of_registered"))
+            .orderBy("month", "step_order"))
+
+
 def session_duration_histogram(sessions: DataFrame, max_seconds: int = 3600,
                                bins: int = 50) -> DataFrame:
     """Sessions shorter than ``max_seconds`` counted in ``bins`` equal duration bins (minutes)."""

@@ -119,3 +119,21 @@ SELECT {norm('platform')} AS platform, count(*) AS sessions,
        {half_up('sum(streams_watched)', 'count(streams_watched)', 1)} AS avg_streams
 FROM {SESSIONS} GROUP BY 1 ORDER BY sessions DESC, platform NULLS FIRST
 """
+
+# Each step's earliest event that follows the step before it.
+ORDERED_FUNNEL_SQL = f"""
+WITH u AS (SELECT DISTINCT user_id, registration_date AS d, registration_date + INTERVAL 30 DAY AS e FROM users),
+s AS (SELECT user_id, min(session_start) FILTER (WHERE streams_watched > 0) AS watched
+      FROM u JOIN user_sessions USING (user_id) WHERE session_start >= d AND session_start < e GROUP BY user_id),
+g AS (SELECT user_id, min(sent_at) AS gifted FROM u JOIN s USING (user_id) JOIN gift_transactions ON sender_id = user_id
+      WHERE sent_at >= watched AND sent_at < e GROUP BY user_id),
+b AS (SELECT DISTINCT user_id FROM u JOIN g USING (user_id) JOIN subscriptions USING (user_id)
+      WHERE start_date >= CAST(gifted AS DATE) AND start_date < e),
+m AS (SELECT strftime(d, '%Y-%m') AS month, count(*) AS n1, count(s.user_id) AS n2, count(watched) AS n3,
+             count(g.user_id) AS n4, count(b.user_id) AS n5
+      FROM u LEFT JOIN s USING (user_id) LEFT JOIN g USING (user_id) LEFT JOIN b USING (user_id) GROUP BY ALL),
+r AS (SELECT month, n1, unnest([1, 2, 3, 4, 5]) AS step_order, unnest([n1, n2, n3, n4, n5]) AS users,
+             unnest(['Registered', 'Had Session', 'Watched Stream', 'Sent Gift', 'Subscribed']) AS step FROM m)
+SELECT month, step_order, step, users, {half_up('users * 100', 'n1', 1)} AS pct_of_registered
+FROM r ORDER BY month, step_order
+"""

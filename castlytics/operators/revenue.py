@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from castlytics.functions import dedup
-from castlytics.functions.exprs import money, ratio, round_money, trim_lower, whole
+from castlytics.functions.exprs import money, month_str, ratio, round_money, trim_lower, whole
 
 
 def daily_revenue(tx: DataFrame) -> DataFrame:
@@ -283,3 +283,24 @@ def subscription_survival(subs: DataFrame, as_of: str = "2025-12-31") -> DataFra
             .withColumn("survival", F.product(1 - F.col("churned") / F.col("at_risk")).over(shorter))
             .where(F.col("churned") > 0)
             .select("plan", "day", "at_risk", "churned", "survival"))
+
+
+def revenue_cube(tx: DataFrame, users: DataFrame, streamers: DataFrame) -> DataFrame:
+    """Gift revenue and distinct senders by country, category and month, with every subtotal.
+
+    ``by_country``, ``by_category`` and ``by_month`` say which columns a row is split by; the
+    others are NULL.  Transactions are added up per sender, receiver and month first, so only
+    those sums are joined and repeated for each of the eight groupings.
+    """
+    sums = (dedup.transactions(tx, "sender_id", "receiver_id", "usd_value", "sent_at")
+            .groupBy("sender_id", "receiver_id", month_str("sent_at").alias("month"))
+            .agg(F.sum("usd_value").alias("usd"), F.count("*").alias("n")))
+    known = (sums.join(users.select(F.col("user_id").alias("sender_id"), "country"), "sender_id", "left")
+             .join(streamers.select(F.col("streamer_id").alias("receiver_id"),
+                                    trim_lower("category").alias("category")), "receiver_id", "left"))
+    keys = ("country", "category", "month")
+    return (known.cube(*keys)
+            .agg(*[(F.grouping(k) == 0).alias(f"by_{k}") for k in keys],
+                 F.coalesce(F.sum("usd"), F.lit(0)).cast("decimal(18,2)").alias("revenue_usd"),
+                 F.sum("n").alias("transactions"), F.countDistinct("sender_id").alias("senders"))
+            .select(*[f"by_{k}" for k in keys], *keys, "revenue_usd", "transactions", "senders"))

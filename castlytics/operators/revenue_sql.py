@@ -171,3 +171,14 @@ r AS (SELECT d.plan, d.day, count(*) AS at_risk, any_value(d.churned) AS churned
 SELECT plan, day, at_risk, churned,
        product(1 - churned / at_risk) OVER (PARTITION BY plan ORDER BY day) AS survival FROM r
 """
+
+REVENUE_CUBE_SQL = f"""
+WITH t AS (SELECT u.country, lower(trim(s.category)) AS category, strftime(sent_at, '%Y-%m') AS month,
+                  usd_value, sender_id
+           FROM {TRANSACTIONS} LEFT JOIN users u ON u.user_id = sender_id
+           LEFT JOIN streamers s ON s.streamer_id = receiver_id)
+SELECT grouping(country) = 0 AS by_country, grouping(category) = 0 AS by_category, grouping(month) = 0 AS by_month,
+       country, category, month, CAST(coalesce(sum(usd_value), 0) AS DECIMAL(18, 2)) AS revenue_usd,
+       count(*) AS transactions, count(DISTINCT sender_id) AS senders
+FROM t GROUP BY CUBE (country, category, month)
+"""

@@ -308,6 +308,30 @@ def streamer_earnings(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.streamer_earnings(t.streamers, t.gift_transactions)
 
 
+# Around each gift
+
+def gifts_while_watching(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return audience.gifts_while_watching(t.gift_transactions, t.streams, t.stream_views)
+
+
+def gift_triggers(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return audience.gift_triggers(t.gift_transactions, t.chat_messages)
+
+
+# Combined dimensions and ordered steps
+
+def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return rev.revenue_cube(t.gift_transactions, t.users, t.streamers)
+
+
+def ordered_funnel(spark: SparkSession, folder: str, **options) -> DataFrame:
+    t = _t(spark, folder)
+    return eng.ordered_funnel(t.users, t.user_sessions, t.gift_transactions, t.subscriptions, **options)
+
+
 # Sampling and assignment
 
 def sample_users_exact(spark: SparkSession, folder: str, **options) -> DataFrame:

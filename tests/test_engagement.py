@@ -23,6 +23,7 @@ CASES = [
     ("funnel_conversion", q.FUNNEL_CONVERSION_SQL, True),
     ("session_duration_histogram", q.SESSION_DURATION_HISTOGRAM_SQL, True),
     ("platform_engagement", q.PLATFORM_ENGAGEMENT_SQL, False),
+    ("ordered_funnel", q.ORDERED_FUNNEL_SQL, True),
 ]
 
 

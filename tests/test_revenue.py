@@ -24,6 +24,7 @@ CASES = [
     ("churn_by_plan", q.CHURN_BY_PLAN_SQL, True),
     ("churn_by_plan_month", q.CHURN_BY_PLAN_MONTH_SQL, True),
     ("subscription_survival", q.SUBSCRIPTION_SURVIVAL_SQL, False),
+    ("revenue_cube", q.REVENUE_CUBE_SQL, False),
 ]
 
 
