@@ -7,4 +7,4 @@ multi-stage jobs; ``castlytics.streaming`` keeps totals current from
 streamed facts.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -21,7 +21,7 @@ import json
 
 from castlytics.plans import reports, warehouse
 from castlytics.session import build_session
-from castlytics.streaming import live
+from castlytics.streaming import alerts, live, trending, visits
 
 REPORTS = {name: fn for name, fn in inspect.getmembers(reports, inspect.isfunction)
            if fn.__module__ == reports.__name__ and not name.startswith("_")}
@@ -30,6 +30,8 @@ LIVE = {
     "live-daily-revenue": live.live_daily_revenue,
     "live-stream-gift-totals": live.live_stream_gift_totals,
     "live-superchat-totals": live.live_superchat_totals,
+    "live-gift-alerts": alerts.live_gift_alerts,
+    "live-trending-streams": trending.live_trending_streams,
     "upsert-user-sessions": live.upsert_user_sessions,
 }
 
@@ -70,6 +72,10 @@ def parser() -> argparse.ArgumentParser:
         j.add_argument("source", help="folder where the fact files arrive")
         j.add_argument("state", help="folder for the change log and the stream checkpoint")
         j.add_argument("--max-files-per-trigger", type=int)
+    j = sub.add_parser("live-visits", help="update users' visits from the views and messages arrived so far")
+    j.add_argument("views", help="folder where files of the watch log arrive")
+    j.add_argument("messages", help="folder where files of the chat arrive")
+    j.add_argument("state", help="folder for the change log and the stream checkpoint")
     return p
 
 
@@ -90,6 +96,8 @@ def main(argv: list[str] | None = None) -> None:
         result = warehouse.dashboard_refresh(spark, args.source, args.out)
     elif args.command == "export-bi":
         result = warehouse.export_bi_extracts(spark, args.source, args.out)
+    elif args.command == "live-visits":
+        result = visits.live_visits(spark, args.views, args.messages, args.state)
     else:
         result = LIVE[args.command](spark, args.source, args.state, args.max_files_per_trigger)
     result.show(100, truncate=False)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from castlytics import __version__
 from castlytics.plans import warehouse as wh
 from castlytics.session import shared_dir
-from castlytics.streaming import live
+from castlytics.streaming import alerts, live, trending, visits
 
 
 def job_dir(spark: SparkSession, job: str, folder: str) -> str:
@@ -134,6 +134,21 @@ def live_superchat_totals(spark: SparkSession, folder: str) -> DataFrame:
         spark, _source(folder, "chat_messages"), job_dir(spark, "live_superchat_totals", folder))
 
 
+def live_visits(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.live_visits(spark, _source(folder, "stream_views"), _source(folder, "chat_messages"),
+                              job_dir(spark, "live_visits", folder))
+
+
+def live_gift_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return alerts.live_gift_alerts(spark, _source(folder, "gift_transactions"),
+                                   job_dir(spark, "live_gift_alerts", folder))
+
+
+def live_trending_streams(spark: SparkSession, folder: str) -> DataFrame:
+    return trending.live_trending_streams(spark, _source(folder, "gift_transactions"),
+                                          job_dir(spark, "live_trending_streams", folder))
+
+
 def upsert_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return live.upsert_user_sessions(
         spark, _source(folder, "user_sessions"), job_dir(spark, "upsert_user_sessions", folder))

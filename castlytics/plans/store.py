@@ -7,11 +7,10 @@ same code works on a local folder, HDFS or an object store.
 from __future__ import annotations
 
 import os
-import uuid
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from castlytics.sources.tables import table_path
 
@@ -39,8 +38,19 @@ def write_counted(df: DataFrame, folder: str, table: str,
     return int(seen.get["rows"])
 
 
-def new_run_id() -> str:
-    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+def next_run(run: str | None) -> str:
+    """The run after ``run``: outputs alternate between two folders.
+
+    A run replaces the one before the published one, which readers may still be reading,
+    so storage stays level however many runs there are.
+    """
+    return "b" if run == "a" else "a"
+
+
+def replace_with_nothing(spark: SparkSession, schema: StructType, folder: str, table: str,
+                         partition_by: str | None = None) -> None:
+    """Leave an empty table where ``write_table`` stored one that a job no longer needs."""
+    write_table(spark.createDataFrame([], schema), folder, table, partition_by)
 
 
 def write_marker(spark: SparkSession, path: str, **fields) -> None:

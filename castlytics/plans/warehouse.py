@@ -156,6 +156,7 @@ def clean_warehouse(spark: SparkSession, warehouse: str, clean: str) -> DataFram
         good = store.write_counted(one.where(F.col("broken_rule").isNull()).drop("broken_rule"),
                                    clean, table)
         bad = store.write_counted(one.where(F.col("broken_rule").isNotNull()), quarantine, table)
+        store.replace_with_nothing(spark, one.schema, staging, table)
         return table, rows_in, good, bad
 
     rows = parallel.run_all({tb: (lambda tb=tb: clean_one(tb)) for tb in TABLES})
@@ -319,13 +320,13 @@ def figure_tables(spark: SparkSession, folder: str, distinct: str) -> Callable[[
 
 
 def dashboard_refresh(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Store every dashboard figure under a new run folder, then publish the run.
+    """Store every dashboard figure, then publish them together.
 
     Copies are removed from each fact table once, and all figures read the
-    stored result.  Readers follow the published pointer (``read_figure``), so
-    a rerun replaces all figures together.
+    stored result, which is emptied afterwards.  Readers follow the published
+    pointer (``read_figure``); the run before stays until the next one.
     """
-    run = store.new_run_id()
+    run = store.next_run(store.current_run(spark, out))
     target = store.run_folder(out, run)
     raw, distinct = Tables(spark, folder), os.path.join(target, "_distinct")
     parallel.run_all({name: (lambda name=name, rows=rows: store.write_table(rows(raw), distinct, name))
@@ -335,6 +336,8 @@ def dashboard_refresh(spark: SparkSession, folder: str, out: str) -> DataFrame:
         name: (lambda name=name, build=build: store.write_counted(build(tables(name)), target, name))
         for name, build in DASHBOARD_FIGURES.items()})
     store.publish_run(spark, out, run)
+    for name in DISTINCT_ROWS:
+        store.replace_with_nothing(spark, raw[name].schema, distinct, name)
     return _counts(spark, list(written.items()), "figure", "rows_written")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import os
 
 import pytest
@@ -10,8 +12,9 @@ from pyspark.sql import functions as F
 from castlytics.functions import dedup
 from castlytics.operators import revenue
 from castlytics.sources.tables import Tables
-from castlytics.streaming import live
-from support import folder
+from castlytics.streaming import alerts, live, live_sql, trending, visits
+from frames import frame
+from support import assert_same, folder
 
 
 def split_into_files(df, dest: str, parts: int, seed: int) -> list[str]:
@@ -129,3 +132,52 @@ def test_job_reads_a_table_stored_as_part_files(spark, tmp_path, tables):
     got = jobs.live_daily_revenue(spark, str(tmp_path))
     summary = revenue.daily_revenue_summary(tx).select("date", "num_transactions")
     same_rows(got.select("date", "num_transactions"), summary)
+
+
+@pytest.mark.parametrize("report,sql", [(alerts.live_gift_alerts, live_sql.LIVE_GIFT_ALERTS_SQL),
+                                        (trending.live_trending_streams, live_sql.LIVE_TRENDING_STREAMS_SQL)],
+                         ids=["alerts", "trending"])
+def test_late_gifts_correct_what_was_stored(spark, tmp_path, tables, report, sql):
+    got = feed(spark, tmp_path, tables.gift_transactions, lambda source, state: report(spark, source, state))
+    assert_same(got, folder("odd"), sql)
+
+
+def test_late_views_and_messages_correct_visits(spark, tmp_path, tables):
+    staged, seen, said, state = (str(tmp_path / d) for d in ("staged", "views", "messages", "state"))
+    batches = {}
+    for source, df in ((seen, tables.stream_views), (said, tables.chat_messages)):
+        os.makedirs(source)
+        batches[source] = split_into_files(df, os.path.join(staged, os.path.basename(source)), 2, seed=5)
+    for i in range(2):
+        for source, paths in batches.items():
+            arrive(paths[i], source, i)
+            got = visits.live_visits(spark, seen, said, state)
+    assert_same(got, folder("odd"), live_sql.LIVE_VISITS_SQL)
+
+
+def test_alerts_are_withdrawn(spark, tmp_path):
+    source, state = str(tmp_path / "in"), str(tmp_path / "state")
+
+    def send(*days_and_coins):
+        rows = [{"transaction_id": 100 * day + coins, "receiver_id": 1, "total_coins": coins,
+                 "sent_at": dt.datetime(2025, 1, 1) + dt.timedelta(days=day)} for day, coins in days_and_coins]
+        frame(spark, "gift_transactions", rows).write.mode("append").parquet(source)
+        return [(r.date.day, r.coins) for r in alerts.live_gift_alerts(spark, source, state).collect()]
+
+    assert send(*[(day, 10) for day in range(6)], (7, 50)) == []
+    assert send((6, 10)) == [(8, 50)]
+    assert send((5, 90)) == []
+    assert send((7, 60)) == [(8, 110)]
+
+
+def test_storage_stays_level(spark, tmp_path, tables):
+    source, state = str(tmp_path / "in"), str(tmp_path / "state")
+    rows, sizes = tables.gift_transactions.limit(200), []
+    for i in range(6):
+        rows.withColumn("transaction_id", F.col("transaction_id") + i * 10_000_000).write.mode("append").parquet(source)
+        got = live.live_stream_gift_totals(spark, source, state)
+        stored = glob.glob(os.path.join(state, "tables", "*", "**", "*.parquet"), recursive=True)
+        sizes.append(len([f for f in stored + glob.glob(os.path.join(state, "totals", "*", "**", "*.parquet"),
+                                                        recursive=True) if os.path.isfile(f)]))
+    assert sizes[-1] <= max(sizes[:3])
+    assert got.agg(F.sum("transactions")).first()[0] == 6 * rows.select("transaction_id").distinct().count()
