@@ -16,6 +16,9 @@ from castlytics.functions.exprs import trim_lower
 
 TWO_53 = float(2 ** 53)
 
+# Two numbers each, so some 16 MB.
+BROADCAST_HASHES = 1_000_000
+
 
 def unit_uniform(*cols: Column) -> Column:
     """A uniform value in [0, 1) from a hash of ``cols``."""
@@ -27,16 +30,23 @@ def _hash(seed: int, salt: str, key: str) -> Column:
 
 
 def hash_ranks(df: DataFrame, key: str, seed: int, groups: list[str] | None = None,
-               salt: str = "rank") -> DataFrame:
+               salt: str = "rank", first: int | None = None) -> DataFrame:
     """``df`` with ``_rank``: 0-based position in a seeded random order of ``key`` per group.
 
     The order is by hash of (seed, salt, key), ties by ``key``; positions
-    are exact and computed without gathering a group into one task.
+    are exact and computed without gathering a group into one task.  With
+    ``first``, rows that come after so many others of their group are left out before the
+    join, and up to ``BROADCAST_HASHES`` places are brought to the rows instead of the
+    rows to them.
     """
     groups = list(groups or [])
     h = df.withColumn("_h", _hash(seed, salt, key))
     vc = ranks.distinct_value_counts(h, groups, "_h")
     ranked = ranks.with_rank_offsets(vc, groups, "_h").select(*groups, "_h", "below")
+    if first is not None:
+        ranked = ranked.where(F.col("below") < first)
+        if not groups and first <= BROADCAST_HASHES:
+            ranked = F.broadcast(ranked)
     within = Window.partitionBy(*groups, "_h").orderBy(key)
     return (h.join(ranked, groups + ["_h"])
             .withColumn("_rank", F.col("below") + F.row_number().over(within) - 1)
@@ -48,7 +58,7 @@ def sample_exact(df: DataFrame, key: str, n: int, seed: int = 0) -> DataFrame:
 
     The rows are those first in the order of (hash of seed and key, key).
     """
-    return hash_ranks(df, key, seed).where(F.col("_rank") < n).drop("_rank")
+    return hash_ranks(df, key, seed, first=n).where(F.col("_rank") < n).drop("_rank")
 
 
 def sample_users_exact(users: DataFrame, n: int = 1000, seed: int = 0) -> DataFrame:

@@ -99,6 +99,10 @@ def streamer_monthly_statement(spark: SparkSession, folder: str) -> DataFrame:
                                          job_dir(spark, "streamer_monthly_statement", folder))
 
 
+def reach_over_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    return wh.reach_over_any_period(spark, folder, job_dir(spark, "reach_over_any_period", folder))
+
+
 def recommend_streamers(spark: SparkSession, folder: str) -> DataFrame:
     return wh.recommend_streamers(spark, folder, job_dir(spark, "recommend_streamers", folder))
 

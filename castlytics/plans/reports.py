@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castlytics.operators import audience
+from castlytics.operators import audience, chat
 from castlytics.operators import engagement as eng
 from castlytics.operators import enrich, sampling
 from castlytics.operators import experiments as ab
@@ -308,7 +308,11 @@ def streamer_earnings(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.streamer_earnings(t.streamers, t.gift_transactions)
 
 
-# Around each gift
+# Around each gift, and in the chat
+
+def chat_phrases(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return chat.chat_phrases(_t(spark, folder).chat_messages, **options)
+
 
 def gifts_while_watching(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)

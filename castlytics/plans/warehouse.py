@@ -8,7 +8,7 @@ stop) leaves the same tables.  Each returns a small summary DataFrame.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from castlytics.functions import dedup
 from castlytics.functions.exprs import norm_enum
-from castlytics.operators import enrich, lapse, quality, recommend
+from castlytics.operators import enrich, lapse, quality, reach, recommend
 from castlytics.operators import engagement as eng
 from castlytics.operators import experiments as ab
 from castlytics.operators import revenue as rev
@@ -373,6 +373,30 @@ def streamer_monthly_statement(spark: SparkSession, folder: str, out: str) -> Da
                                       t.chat_messages), out, "streamer_monthly_statement"))
 
 
+# Reach
+
+def update_reach(spark: SparkSession, streams: DataFrame, views: DataFrame, out: str) -> DataFrame:
+    """Add views to the stored daily summaries of viewers and return these.
+
+    ``views`` are those that are new; views added before may come again and change nothing.
+    Only the summaries are read besides, never older views.
+    """
+    run, daily = store.current_run(spark, out), reach.daily_viewers(streams, views)
+    if run:
+        daily = daily.unionByName(spark.read.parquet(table_path(store.run_folder(out, run), "daily_viewers")))
+    after = store.next_run(run)
+    path = store.write_table(reach.combined(daily), store.run_folder(out, after), "daily_viewers")
+    store.publish_run(spark, out, after)
+    return spark.read.parquet(path)
+
+
+def reach_over_any_period(spark: SparkSession, folder: str, out: str,
+                          periods: Sequence[reach.Period] = reach.calendar_periods(2024, 2025)) -> DataFrame:
+    """Distinct viewers of each streamer, and of all together, in each of ``periods``."""
+    t = Tables(spark, folder)
+    return reach.viewers_over(update_reach(spark, t.streams, t.stream_views, out), periods)
+
+
 # Predictions
 
 def recommend_streamers(spark: SparkSession, folder: str, out: str,

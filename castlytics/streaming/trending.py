@@ -47,7 +47,7 @@ def live_trending_streams(spark: SparkSession, source: str, state: str, max_file
             .agg(F.sum("total_coins").alias("coins")).withColumn("day", F.to_date("since")))
     log, rankings = os.path.join(state, "sums"), os.path.join(state, "rankings")
     keep = log_to(log)
-    schema = StructType(sums.schema.fields).add(BATCH, "long")
+    schema = StructType(list(sums.schema.fields)).add(BATCH, "long")
 
     def rank_touched_days(batch: DataFrame, batch_id: int) -> None:
         # Stored first and read back, as the stream's state must be computed only once.  Files
