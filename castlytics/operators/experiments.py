@@ -465,3 +465,32 @@ def ab_readout(experiments: DataFrame, assignments: DataFrame, events: DataFrame
         "lift_pct", sig.alias("significant"), rec.alias("recommendation"),
     ).orderBy("experiment_id")
 
+
+
+def experiment_health(experiments: DataFrame, assignments: DataFrame, events: DataFrame) -> DataFrame:
+    """Per experiment: what would make its readout wrong, to be checked before it is trusted.
+
+    An uneven split (``split_p`` is the chance of one at least as uneven from a fair coin), users who
+    were in both variants, users without events, and events of unassigned users or from before
+    the assignment.  A user's first assignment counts.
+    """
+    key = ["experiment_id", "user_id"]
+    first = assignments.groupBy(*key).agg(
+        F.min(F.struct("assigned_at", "assignment_id", trim_lower("variant").alias("variant"))).alias("first"),
+        (F.min(trim_lower("variant")) != F.max(trim_lower("variant"))).alias("switched"))
+    seen = dedup.events(events, *key, "event_timestamp").withColumn("happened", F.lit(1))
+    users = (first.join(seen, key, "full").groupBy(*key)
+             .agg(F.any_value("first").alias("first"), F.any_value("switched").alias("switched"),
+                  F.count("happened").alias("events"),
+                  F.count_if(F.col("event_timestamp") < F.col("first.assigned_at")).alias("early")))
+    assigned, variant = F.col("first").isNotNull(), F.col("first.variant")
+    counts = {"control_users": F.count_if(variant == CONTROL), "treatment_users": F.count_if(variant == TREATMENT),
+              "switched_users": F.count_if("switched"), "silent_users": F.count_if(assigned & (F.col("events") == 0)),
+              "unassigned_events": F.sum(F.when(~assigned, F.col("events"))), "early_events": F.sum("early")}
+    found = users.groupBy("experiment_id").agg(*[value.alias(name) for name, value in counts.items()])
+    rows = experiments.select("experiment_id").join(found, "experiment_id", "left").select(
+        "experiment_id", *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in counts])
+    c, t = F.col("control_users"), F.col("treatment_users")
+    uneven = stats.chi2_1_upper_tail((c - t) * (c - t) / (c + t).cast("double"))
+    return rows.select("experiment_id", "control_users", "treatment_users", F.when(c + t > 0, uneven).alias("split_p"),
+                       "switched_users", "silent_users", "unassigned_events", "early_events").orderBy("experiment_id")

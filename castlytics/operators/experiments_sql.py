@@ -271,3 +271,21 @@ SELECT w.experiment_id, w.variant, w.q1, w.median, w.q3, w.whisker_low, w.whiske
        count(*) FILTER (WHERE v.metric < w.whisker_low OR v.metric > w.whisker_high) AS outliers
 FROM w JOIN v USING (experiment_id, variant) GROUP BY ALL ORDER BY w.experiment_id, w.variant
 """
+
+EXPERIMENT_HEALTH_SQL = f"""
+WITH v AS (SELECT experiment_id, user_id, lower(trim(variant)) AS variant, assigned_at, assignment_id FROM ab_assignments),
+a AS (SELECT experiment_id, user_id, arg_min(variant, (assigned_at, assignment_id)) AS variant,
+             min(assigned_at) AS assigned_at, count(DISTINCT variant) > 1 AS switched FROM v GROUP BY ALL),
+e AS (SELECT e.*, a.assigned_at FROM {EVENTS} e LEFT JOIN a USING (experiment_id, user_id)),
+n AS (SELECT experiment_id, (SELECT count(*) FROM a WHERE experiment_id = x.experiment_id AND variant = 'control') AS c,
+             (SELECT count(*) FROM a WHERE experiment_id = x.experiment_id AND variant = 'treatment') AS t
+      FROM ab_experiments x)
+SELECT experiment_id, c AS control_users, t AS treatment_users,
+       CASE WHEN c + t > 0 THEN 2 * {normal_upper_tail("abs(c - t) / sqrt(c + t)")} END AS split_p,
+       (SELECT count(*) FROM a WHERE experiment_id = n.experiment_id AND switched) AS switched_users,
+       (SELECT count(*) FROM a WHERE experiment_id = n.experiment_id AND user_id NOT IN
+          (SELECT user_id FROM e WHERE experiment_id = n.experiment_id)) AS silent_users,
+       (SELECT count(*) FROM e WHERE experiment_id = n.experiment_id AND assigned_at IS NULL) AS unassigned_events,
+       (SELECT count(*) FROM e WHERE experiment_id = n.experiment_id AND event_timestamp < assigned_at) AS early_events
+FROM n
+"""

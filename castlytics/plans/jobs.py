@@ -17,8 +17,10 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from castlytics import __version__
+from castlytics.operators import rings
 from castlytics.plans import warehouse as wh
 from castlytics.session import shared_dir
+from castlytics.sources.tables import Tables
 from castlytics.streaming import alerts, live, trending, visits
 
 
@@ -103,6 +105,15 @@ def reach_over_any_period(spark: SparkSession, folder: str) -> DataFrame:
     return wh.reach_over_any_period(spark, folder, job_dir(spark, "reach_over_any_period", folder))
 
 
+def erase_deleted_users(spark: SparkSession, folder: str) -> DataFrame:
+    return wh.erase_deleted_users(spark, folder, os.path.join(job_dir(spark, "erase_deleted_users", folder), "tables"))
+
+
+def gift_rings(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return rings.gift_rings(t.streamers, t.gift_transactions, job_dir(spark, "gift_rings", folder))
+
+
 def recommend_streamers(spark: SparkSession, folder: str) -> DataFrame:
     return wh.recommend_streamers(spark, folder, job_dir(spark, "recommend_streamers", folder))
 

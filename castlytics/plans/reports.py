@@ -308,6 +308,11 @@ def streamer_earnings(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.streamer_earnings(t.streamers, t.gift_transactions)
 
 
+def experiment_health(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ab.experiment_health(t.ab_experiments, t.ab_assignments, t.ab_events)
+
+
 # Around each gift, and in the chat
 
 def chat_phrases(spark: SparkSession, folder: str, **options) -> DataFrame:

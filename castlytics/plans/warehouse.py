@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from castlytics.functions import dedup
 from castlytics.functions.exprs import norm_enum
-from castlytics.operators import enrich, lapse, quality, reach, recommend
+from castlytics.operators import enrich, erasure, lapse, quality, reach, recommend
 from castlytics.operators import engagement as eng
 from castlytics.operators import experiments as ab
 from castlytics.operators import revenue as rev
@@ -24,7 +24,7 @@ from castlytics.operators import streamers as st
 from castlytics.plans import parallel, store
 from castlytics.sources import files
 from castlytics.sources.conform import conform_table
-from castlytics.sources.schema import ENUM_COLUMNS, TABLES
+from castlytics.sources.schema import ENUM_COLUMNS, SCHEMAS, TABLES
 from castlytics.sources.tables import Tables, register_views, table_path
 
 
@@ -336,8 +336,8 @@ def dashboard_refresh(spark: SparkSession, folder: str, out: str) -> DataFrame:
         name: (lambda name=name, build=build: store.write_counted(build(tables(name)), target, name))
         for name, build in DASHBOARD_FIGURES.items()})
     store.publish_run(spark, out, run)
-    for name in DISTINCT_ROWS:
-        store.replace_with_nothing(spark, raw[name].schema, distinct, name)
+    parallel.run_all({name: (lambda name=name: store.replace_with_nothing(spark, raw[name].schema, distinct, name))
+                      for name in DISTINCT_ROWS})
     return _counts(spark, list(written.items()), "figure", "rows_written")
 
 
@@ -397,6 +397,34 @@ def reach_over_any_period(spark: SparkSession, folder: str, out: str,
     return reach.viewers_over(update_reach(spark, t.streams, t.stream_views, out), periods)
 
 
+# Erasure
+
+def erase_deleted_users(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Store the warehouse's four tables with personal data without that of deleted users.
+
+    Replaces earlier output, of which nothing is kept.  The stored tables are read back: if a row or any
+    value that should stay is missing, the job fails.  Returns what was erased per user.
+    """
+    names = ("users", "streamers", "streams", "chat_messages")
+
+    def read(place: str) -> list[DataFrame]:
+        return [Tables(spark, place)[name] for name in names]
+
+    before = erasure.marked(*read(folder))
+
+    def rewrite(name: str) -> None:
+        store.write_table(erasure.erase(before[name], name, SCHEMAS[name].names), out, name)
+
+    parallel.run_all({name: (lambda name=name: rewrite(name)) for name in names})
+    after = erasure.marked(*read(out))
+    sums = parallel.run_all({(name, side): (lambda name=name, rows=rows: erasure.fingerprint(rows[name], name).first())
+                             for name in names for side, rows in (("before", before), ("after", after))})
+    changed = [name for name in names if sums[name, "before"] != sums[name, "after"]]
+    if changed:
+        raise RuntimeError(f"erasing changed more than personal data in {', '.join(changed)}")
+    return erasure.erasure_summary(*read(out)).orderBy("user_id")
+
+
 # Predictions
 
 def recommend_streamers(spark: SparkSession, folder: str, out: str,

@@ -7,7 +7,9 @@ gifts correct what was stored and a batch costs what its days hold, not the whol
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,11 @@ STEPS_PER_WINDOW = 12
 RANKING = "day date, window_end timestamp_ntz, rank int, stream_id long, coins long, senders long"
 
 
+def within(days: Collection[dt.date]) -> str:
+    """The condition that ``day`` is one of ``days``, which reaches the scan."""
+    return "day IN (" + ", ".join(f"DATE'{day}'" for day in sorted(days)) + ")"
+
+
 def rank_windows(sums: DataFrame, k: int) -> DataFrame:
     """The ``k`` streams with the most coins in each window, ties to the smaller stream_id.
 
@@ -60,9 +67,9 @@ def live_trending_streams(spark: SparkSession, source: str, state: str, max_file
             "day", F.date_add("day", late.cast("int"))))).alias("day")).distinct().collect()]
         if not days:
             return
-        near = logged.where(F.col("day").isin(days) | F.date_add("day", 1).isin(days))
+        near = logged.where(within({*days, *(day - dt.timedelta(days=1) for day in days)}))
         now = near.groupBy("since", "stream_id", "sender_id").agg(F.max_by("coins", BATCH).alias("coins"))
-        (rank_windows(now, k).where(F.col("day").isin(days)).repartition("day")
+        (rank_windows(now, k).where(within(days)).repartition("day")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(rankings))
 
     run_stream(sums, rank_touched_days, os.path.join(state, "_checkpoint"))
