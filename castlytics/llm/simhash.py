@@ -31,6 +31,9 @@ HASH_SEED = 42
 SAMPLE_ROWS = 50_000
 SHARD_ROWS = 20_000
 LEAF_POINTS = 256
+# Vantage points tried for each split, and the largest share of points that one half may keep.
+VANTAGES = 8
+MOST_KEPT = 0.9
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -72,26 +75,42 @@ def _halves(points: np.ndarray, vantage: np.uint64, border: int,
     return distance <= border + radius, distance > border
 
 
+def best_vantage(points: np.ndarray, radius: int) -> tuple[np.uint64, int] | None:
+    """(vantage, border) of the split whose larger half is smallest, or None if none splits well.
+
+    Tries some of the points, and the opposites of their bits, each with a border at the
+    median distance and just below.
+    """
+    some = points[np.linspace(0, len(points) - 1, VANTAGES).astype(int)]
+    best, chosen = MOST_KEPT * len(points), None
+    for vantage in np.unique(np.concatenate([some, ~some])):
+        middle = int(np.median(np.bitwise_count(points ^ vantage)))
+        for border in (middle - radius, middle - radius // 2, middle):
+            near, far = _halves(points, vantage, border, radius)
+            larger = max(int(near.sum()), int(far.sum()))
+            if larger < best:
+                best, chosen = larger, (vantage, border)
+    return chosen
+
+
 def grow_top(sample: np.ndarray, radius: int, leaf: int) -> list[tuple[int, int, int, int]]:
     """The top of a tree over ``sample`` as (vantage, border, near, far) nodes.
 
-    ``near`` and ``far`` are the places of the next nodes, or -1 - shard.
+    ``near`` and ``far`` are the places of the next nodes, or -1 - shard.  Only points
+    that no vantage point splits stay together in a shard of more than ``leaf``.
     """
     nodes: list[tuple[int, int, int, int]] = []
     shards = 0
     todo = [(sample, -1, 0)]
     while todo:
         points, parent, side = todo.pop()
-        at = None
-        if len(points) > leaf:
-            vantage = points[0]
-            border = int(np.median(np.bitwise_count(points ^ vantage)))
-            near, far = _halves(points, vantage, border, radius)
-            if far.any() and not near.all():
-                at = len(nodes)
-                nodes.append((int(vantage), border, 0, 0))
-                todo += [(points[near], at, 2), (points[far], at, 3)]
-        if at is None:
+        split = best_vantage(points, radius) if len(points) > leaf else None
+        if split:
+            at = len(nodes)
+            near, far = _halves(points, *split, radius)
+            nodes.append((int(split[0]), split[1], 0, 0))
+            todo += [(points[near], at, 2), (points[far], at, 3)]
+        else:
             at = -1 - shards
             shards += 1
         if parent >= 0:

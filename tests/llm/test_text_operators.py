@@ -255,6 +255,13 @@ def test_main_text_of_pages(spark):
     assert got == {1: "Big & small\n\nOne two three\n\nFour", 2: prose(1, 30), 3: prose(2, 30), 4: "", 5: ""}
 
 
+def test_articles_in_elements_with_traits_are_kept():
+    for name in ("post has-sidebar", "share-enabled", "comments_open entry", "no-ads"):
+        blocks = html_text.page_blocks(page(f"<div class='{name}'><article><p>Text</p></article>"
+                                            "<div class='site-sidebar'>Links</div><p class='comments'>Hi</p></div>"))
+        assert html_text.main_text(blocks, None) == "Text"
+
+
 def test_common_blocks_lie_on_a_longest_common_subsequence():
     rng = random.Random(4)
     for _ in range(200):
@@ -296,3 +303,25 @@ def test_empty_tables_give_empty_results(spark):
                personal_data.find_personal_data(none), packing.pack_documents(none),
                html_text.extract_main_text(pages), url_filter.judge_urls(pages, [("net/", "block")])]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_shards_of_scattered_fingerprints_are_even():
+    points = np.unique(np.random.default_rng(1).integers(0, 2 ** 64, 200_000, dtype=np.uint64))
+    sizes = {}
+    for shard, some in simhash.route(points, simhash.grow_top(points[::4], 2, 2_500), 2):
+        sizes[shard] = sizes.get(shard, 0) + len(some)
+    assert max(sizes.values()) <= 2 * 10_000
+
+
+def test_spans_of_repeated_rows_and_clashing_names(spark):
+    # Made-up nickname and address.
+    texts = [f"{prose(k, 5)} Zorblatt zed@mail.example {prose(k + 50, 5)}" for k in range(8)]
+    rows = [(1, texts[0], "a")] * 2 + [(None, texts[k], "b") for k in range(8)] + [(None, None, "c")]
+    rows += [(k, prose(k, 60), "d") for k in range(100, 300)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, personal string")
+    got = personal_data.find_personal_data(frame).collect()
+    assert len(got) == len(rows)
+    at = texts[0].index("Zorblatt")
+    assert [r.personal.spans for r in got if r.doc_id == 1] == [
+        f"term:{at}:{at + 8},email:{at + 9}:{at + 25}"] * 2
+    assert sum(r.personal.n_email for r in got) == 10
