@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,10 @@ KINDS = ("email", "ip", "card", "phone", "term")
 # information that it must disclose.
 MIN_CONTEXTS = 3
 DISCLOSURE = 0.8
-SPANS = "n_email long, n_ip long, n_card long, n_phone long, entities string, spans string"
+SPAN_LIST = "array<struct<start: int, kind: int, end: int>>"
+MARKS = f"entities {SPAN_LIST}, words array<struct<term: string, start: int, end: int>>"
+MOST_FILTER_BITS = 1 << 25
+PROBES = 4
 
 _LOCAL_CHARS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -145,29 +149,70 @@ def revealing_terms(docs: DataFrame, text_col: str = "text",
                   .select("term"), "revealing-terms")
 
 
-def _listed(spans: list[Span]) -> str:
-    return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+def term_filter(terms: DataFrame) -> np.ndarray:
+    """A Bloom filter of the terms, packed into bytes: at most four megabytes, however many terms there are.
 
-
-def _spans(texts: pd.Series, terms: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text, revealing in zip(texts, terms):
-        text = text or ""
-        found = entity_spans(text)
-        everything = found
-        if revealing is not None and len(revealing):
-            revealing, taken = set(revealing), iter([*found, ("", len(text), len(text))])
-            free, everything, (_, start, end) = 0, list(found), next(taken)
-            for m in _WORD.finditer(text):
-                while m.start() >= end and end < len(text):
-                    free = max(free, end)
-                    _, start, end = next(taken)
-                if m.start() >= free and m.end() <= start and m[0].lower() in revealing:
-                    everything.append(("term", *m.span()))
-            everything.sort(key=lambda s: (s[1], KINDS.index(s[0])))
-        kinds = [kind for kind, _, _ in found]
-        rows.append((*map(kinds.count, KINDS[:4]), _listed(found), _listed(everything)))
-    return pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "entities", "spans"])
+    A word that lacks one of its bits is no term; one that has them all may be, which a join then decides.
+    """
+    bits = min(MOST_FILTER_BITS, 1 << max(16, (64 * terms.count()).bit_length()))
+    # Of both halves of the hash, as in ``filter_bits``.
+    halves = terms.select(F.xxhash64("term").alias("h")).selectExpr(
+        "h & 4294967295 AS low", "shiftrightunsigned(h, 32) | 1 AS high")
+    set_bits = halves.select(F.explode(F.array(*[(F.col("low") + n * F.col("high")) % bits for n in range(PROBES)]))
+                             .alias("bit"))
+    found = (set_bits.groupBy(F.shiftright("bit", 6).alias("at"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("word")).toPandas())
+    words = np.zeros(bits // 64, dtype="<i8")
+    words[found["at"].to_numpy(dtype=np.int64)] = found["word"].to_numpy(dtype=np.int64)
+    return words.view(np.uint8)
+
+
+def filter_bits(word: str, bits: int) -> list[int]:
+    """The bits of a word in a filter of so many."""
+    h = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"), 42)
+    low, high = h & 0xFFFFFFFF, h >> 32 | 1
+    return [(low + n * high) % bits for n in range(PROBES)]
+
+
+def words_between(text: str, entities: list[Span]) -> Iterator[tuple[str, int, int]]:
+    """(lower-cased word, start, end) of the words that touch no entity."""
+    taken = iter([*entities, ("", len(text), len(text))])
+    free, (_, start, end) = 0, next(taken)
+    for m in _WORD.finditer(text):
+        while m.start() >= end and end < len(text):
+            free = max(free, end)
+            _, start, end = next(taken)
+        if m.start() >= free and m.end() <= start:
+            yield m[0].lower(), *m.span()
+
+
+def _marks(filter_bytes: np.ndarray):
+    """A function giving the entities of texts and their words that may be revealing terms."""
+    size = 8 * len(filter_bytes)
+
+    def marks(texts: pd.Series) -> pd.DataFrame:
+        seen: dict[str, bool] = {}
+
+        def may_reveal(word: str) -> bool:
+            if word not in seen:
+                seen[word] = all(filter_bytes[bit >> 3] >> (bit & 7) & 1 for bit in filter_bits(word, size))
+            return seen[word]
+
+        rows = []
+        for text in texts:
+            found = entity_spans(text or "")
+            rows.append(([{"start": s, "kind": KINDS.index(kind), "end": e} for kind, s, e in found],
+                         [{"term": w, "start": s, "end": e} for w, s, e in words_between(text or "", found)
+                          if may_reveal(w)]))
+        return pd.DataFrame(rows, columns=["entities", "words"])
+    return marks
+
+
+def _listed(spans: Column) -> Column:
+    """kind:start:end of each span, joined by commas."""
+    kinds = F.array(*map(F.lit, KINDS))
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
 
 def _redacted(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -199,11 +244,21 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     terms = revealing_terms(docs, text_col, min_contexts, disclosure)
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
-    mentions = (docs.select(key.alias("_doc"), F.explode(_words(text_col)).alias("term"))
-                .join(terms, "term").groupBy("_doc").agg(F.collect_set("term").alias("_terms")))
-    return (docs.withColumn("_doc", key).join(stored(mentions, "revealing-mentions"), "_doc", "left")
-            .select(*[F.col(f"`{c}`") for c in docs.columns],
-                    F.pandas_udf(_spans, SPANS)(F.col(text_col), F.col("_terms")).alias("personal")))
+    marks = stored(docs.select(key.alias("doc"), F.pandas_udf(_marks(term_filter(terms)), MARKS)(text_col)
+                               .alias("marks")).dropDuplicates(["doc"]), "personal-marks")
+    # From here on only keys and places are shuffled, never texts.
+    revealing = (marks.select("doc", F.inline("marks.words")).join(terms, "term").groupBy("doc")
+                 .agg(F.collect_list(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")).alias("terms")))
+    entities = F.col("marks.entities")
+    spans = F.sort_array(F.concat(entities, F.coalesce("terms", F.array().cast(SPAN_LIST))))
+    counts = [F.size(F.filter(entities, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+              for k, kind in enumerate(KINDS[:4])]
+    found = marks.join(revealing, "doc", "left").select(
+        F.col("doc").alias("personal_of"),
+        F.struct(*counts, _listed(entities).alias("entities"), _listed(spans).alias("spans")).alias("personal"))
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "personal"]
+    return (docs.select(*others, key.alias("key of this row")).join(
+        found, F.col("key of this row").eqNullSafe(F.col("personal_of"))).select(*others, found["personal"]))
 
 
 def redact(found: DataFrame, text_col: str = "text") -> DataFrame:
