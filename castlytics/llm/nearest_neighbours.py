@@ -13,7 +13,6 @@ about half of the lists, clustered ones few.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
