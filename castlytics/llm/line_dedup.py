@@ -1,22 +1,26 @@
 """Removing passages that repeat, line by line, across and within documents.
 
-Fingerprints are chosen by winnowing.  A *gram* is a line and the lines after
-it up to ``GRAM_WORDS`` words.  Of all grams that start within
-``WINDOW_WORDS`` words of a line, the one with the smallest hash is selected.
-A passage of whole lines with ``GRAM_WORDS + WINDOW_WORDS`` words or more
-therefore has the same selected gram wherever it stands.
-
-Each selected gram is joined to its first occurrence (smallest document id,
-then position), never to all others.  The two places are aligned and the match
-is extended both ways over equal lines; the later run is deleted.  A line is
-only ever deleted when an equal line stands earlier, so one copy remains.
+A *run* is a stretch of whole lines with ``gram_words + window_words`` words or
+more.  A line is deleted if it lies in a run that stands earlier too, in any
+document or in its own, so one copy of every line remains.
+
+Winnowing finds where to look.  A *gram* is a line and the lines after it up to
+``gram_words`` words.  Of all grams that start within ``window_words`` words of a
+line, the one with the smallest hash is selected.  A run therefore has the same
+selected gram wherever it stands, and runs are only sought around selected
+grams that occur more than once.  There a match is extended both ways in steps:
+the shortest runs that start or end at each line are compared by hash, and
+those that overlap make up the whole repeated passage.  Each is compared with its
+first occurrence (smallest document id, then position), never with all others.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
+from castlytics.functions.skew import join_split_hot
 from castlytics.llm.storage import stored
 
 GRAM_WORDS = 25
@@ -60,40 +64,48 @@ def select_fingerprints(lines: DataFrame, gram_words: int = GRAM_WORDS,
             .select("doc", "chosen.pos", "chosen.gram").distinct())
 
 
+def _runs(lines: DataFrame, words: int) -> DataFrame:
+    """(doc, first, last, run): the shortest runs of ``words`` words around selected grams.
+
+    For every line there is one run that starts and one that ends with it.
+    ``lines`` has the places of the grams as ``marks``; ``first`` and ``last`` are lines of the text.
+    """
+    each = lines.select("doc", "marks", F.posexplode("lines").alias("pos", "line"))
+    upto = Window.partitionBy("doc").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    placed = (each.select("doc", "pos", "line.*", F.array_contains("marks", F.col("pos")).alias("marked"))
+              .withColumn("end", F.sum("words").over(upto))
+              .withColumn("start", F.col("end") - F.col("words")))
+
+    def run(frame: WindowSpec) -> Column:
+        return F.when((F.sum("words").over(frame) >= words) & F.max("marked").over(frame), F.struct(
+            F.min("at").over(frame).alias("first"), F.max("at").over(frame).alias("last"),
+            F.xxhash64(F.collect_list("hash").over(frame)).alias("run")))
+
+    of_doc = Window.partitionBy("doc")
+    both = placed.select("doc", run(of_doc.orderBy("start").rangeBetween(0, words - 1)).alias("ahead"),
+                         run(of_doc.orderBy("end").rangeBetween(1 - words, 0)).alias("behind"))
+    return (both.select("doc", F.explode(F.array("ahead", "behind")).alias("found"))
+            .where("found is not null").select("doc", "found.*"))
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    gram_words: int = GRAM_WORDS, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """(doc, deleted): for each document with later repeats, the places of the lines to delete."""
+    """(doc, deleted): for each document with later repeats, the places of the lines in them.
+
+    Lines without words between repeated lines are among them.
+    """
     lines = stored(line_table(docs, id_col, text_col), "lines")
     marks = stored(select_fingerprints(lines, gram_words, window_words), "line-fingerprints")
+    repeated = marks.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    marked = join_split_hot(marks, repeated, "gram").groupBy("doc").agg(F.collect_set("pos").alias("marks"))
 
-    first = stored(marks.groupBy("gram")
-                   .agg(F.min(F.struct("doc", "pos")).alias("first"), F.count("*").alias("n"))
-                   .where("n > 1").select("gram", "first"), "line-first")
-    # One row for each pair of places that lie on one diagonal, however many grams they share.
-    pairs = stored(marks.join(first, "gram")
-                   .where(F.struct("doc", "pos") > F.col("first"))
-                   .select("doc", F.col("first.doc").alias("source"),
-                           (F.col("first.pos") - F.col("pos")).alias("shift")).distinct(),
-                   "line-pairs")
-
-    start = F.greatest(F.lit(0), -F.col("shift"))
-    length = F.least(F.size("lines") - start, F.size("source_lines") - F.col("shift") - start)
-    aligned = (pairs.join(lines, "doc")
-               .join(lines.select(F.col("doc").alias("source"), F.col("lines").alias("source_lines")),
-                     "source")
-               .withColumn("start", start).withColumn("length", length)
-               .select("doc", "source", "shift", F.posexplode(F.arrays_zip(
-                   F.slice("lines", F.col("start") + 1, F.col("length")).alias("own"),
-                   F.slice("source_lines", F.col("start") + F.col("shift") + 1, F.col("length"))
-                   .alias("other"))).alias("k", "both"))
-               .where("both.own.hash = both.other.hash")
-               .select("doc", "source", "shift", "k", "both.own.words", "both.own.at"))
-    diagonal = Window.partitionBy("doc", "source", "shift")
-    runs = aligned.withColumn("run", F.col("k") - F.row_number().over(diagonal.orderBy("k")))
-    return (runs.withColumn("run_words", F.sum("words").over(
-                Window.partitionBy("doc", "source", "shift", "run")))
-            .where(F.col("run_words") >= gram_words)
-            .groupBy("doc").agg(F.collect_set("at").alias("deleted")))
+    runs = stored(_runs(lines.join(marked, "doc"), gram_words + window_words), "line-runs")
+    place = F.struct("doc", "first")
+    earliest = stored(runs.groupBy("run").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
+                      .where("earliest < latest").select("run", "earliest"), "line-earliest")
+    return (join_split_hot(runs, earliest, "run").where(place > F.col("earliest"))
+            .groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))
+                                .alias("deleted")))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -101,21 +113,28 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         window_words: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` with later repeats of passages deleted from the text, and ``deleted_lines``.
 
-    Every repeated run of whole lines with ``gram_words + window_words`` words
-    or more is found, and shorter ones down to ``gram_words`` words where a
-    fingerprint falls on them; lines without words never count.  Every row stays, also when all
-    of its text was a repeat (its text is then empty).  A null text stays
-    null.  Rows that repeat both id and text count as one document and get the
-    same text.  ``deleted_lines`` is the number of lines deleted.
+    Every line of every repeated run of ``gram_words + window_words`` words or more
+    goes, and no other; lines without words stay.  Every row stays, also when all
+    of its text was a repeat.  A null text stays null.  Rows that repeat both id
+    and text count as one document and get the same text.  ``deleted_lines`` is
+    the number of lines deleted; a column of that name in ``docs`` is replaced.
     """
+    def repeats(line: Column, at: Column) -> Column:
+        return F.array_contains("_gone.deleted", at) & line.rlike(r"\S")
+
     gone = repeated_lines(docs, id_col, text_col, gram_words, window_words)
-    kept = F.filter(F.split(F.col(text_col), "\n", -1),
-                    lambda line, at: ~F.array_contains(F.col("_gone.deleted"), at))
-    # A copied struct keeps the added columns apart from any of the caller's.
-    joined = (docs.withColumn("_doc", _document_key(id_col, text_col))
+    lines = F.split(F.col("_row.text"), "\n", -1)
+    # The caller's columns travel in one struct, apart from those added here.
+    joined = (docs.select(_document_key(id_col, text_col).alias("_doc"), F.struct(
+                  F.col(text_col).alias("text"),
+                  F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("rest"))
+                  .alias("_row"))
               .join(gone.select(F.col("doc").alias("_doc"), F.struct("deleted").alias("_gone")),
                     "_doc", "left"))
-    return joined.select(
-        *[F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-          .alias(text_col) if c == text_col else F.col(f"`{c}`") for c in docs.columns],
-        F.coalesce(F.size("_gone.deleted"), F.lit(0)).alias("deleted_lines"))
+    text = F.when(F.col("_gone").isNull(), F.col("_row.text")).otherwise(
+        F.array_join(F.filter(lines, lambda line, at: ~repeats(line, at)), "\n"))
+    result = joined.select("_row", text.alias("_text"), F.when(F.col("_gone").isNull(), 0).otherwise(
+        F.size(F.filter(lines, repeats))).alias("_deleted"))
+    return result.select(
+        *[F.col("_text").alias(c) if c == text_col else F.col(f"_row.rest.`{c}`")
+          for c in docs.columns if c != "deleted_lines"], F.col("_deleted").alias("deleted_lines"))

@@ -68,6 +68,44 @@ def test_a_line_repeated_within_a_text_stays_once(spark):
     assert got.text == line
 
 
+def lines_in_earlier_runs(texts, words):
+    """Brute force: (document, line) of every line in a run of ``words`` words that stands earlier too."""
+    split = [(t or "").split("\n") for t in texts]
+    seen, gone = set(), set()
+    for d, lines in enumerate(split):
+        for i in range(len(lines)):
+            for j in range(i + 1, len(lines) + 1):
+                if sum(len(line.split()) for line in lines[i:j]) >= words:
+                    run = tuple(lines[i:j])
+                    gone |= {(d, k) for k in range(i, j)} if run in seen else set()
+                    seen.add(run)
+    return gone
+
+
+def test_every_repeated_run_is_deleted(spark):
+    x, y = prose(1, 30), prose(2, 20)
+    rng = random.Random(6)
+    pool = [prose(k, rng.randint(3, 30)) for k in range(100, 112)]
+    texts = [x, f"{x}\n{y}", f"{x}\n{y}", "\n".join([x, y] * 3)]
+    texts += ["\n".join(rng.choices(pool, k=rng.randint(1, 14))) for _ in range(60)]
+    got = line_dedup.drop_repeated_lines(docs(spark, texts)).collect()
+    gone = lines_in_earlier_runs(texts, 50)
+    assert {(2, 0), (2, 1)} <= gone and (1, 1) not in gone
+    assert {r.doc_id: (r.text, r.deleted_lines) for r in got} == {
+        d: ("\n".join(line for k, line in enumerate(t.split("\n")) if (d, k) not in gone),
+            sum(e == d for e, _ in gone)) for d, t in enumerate(texts)}
+
+
+def test_line_repeats_in_odd_rows_with_clashing_names(spark):
+    passage = "\n \n".join(prose(k, 20) for k in range(4))
+    rows = [(None, passage, 1, 2, 3)] + [(7, passage, 1, 2, 3)] * 2 + [(8, None, 1, 2, 3), (9, "", 1, 2, 3)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, _doc int, _gone int, deleted_lines int")
+    got = line_dedup.drop_repeated_lines(table)
+    assert got.columns == ["doc_id", "text", "_doc", "_gone", "deleted_lines"]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        [(None, passage, 1, 2, 0)] + [(7, " \n \n ", 1, 2, 4)] * 2 + [(8, None, 1, 2, 0), (9, "", 1, 2, 0)], key=str)
+
+
 def test_leaks_are_found_with_changed_words(spark):
     item = prose(1, 40)
     changed = item.split()
