@@ -127,8 +127,7 @@ def tokenised_pieces(docs: DataFrame, vocabulary: tuple[str, bytes], id_col: str
         tokens = DocumentTokens(*vocabulary)
         rows = []
         for batch in batches:
-            for doc_id, text in zip(batch["id"].astype(object).where(batch["id"].notna(), None),
-                                    batch["text"]):
+            for doc_id, text in zip(batch["id"], batch["text"]):
                 ids = tokens.encode(text or "") + END_OF_DOCUMENT.to_bytes(4, "little")
                 for piece, (start, length) in enumerate(cut(len(ids) // 4, size)):
                     own = ids[4 * start:4 * (start + length)]
@@ -139,9 +138,11 @@ def tokenised_pieces(docs: DataFrame, vocabulary: tuple[str, bytes], id_col: str
                     rows = []
         yield pd.DataFrame(rows, columns=columns)
 
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        tokenise, f"id {kind}, piece int, start long, length long, ids_crc32 long"
+    # Ids go through pandas as text: numbers beside a null would turn into doubles.
+    pieces = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")).mapInPandas(
+        tokenise, "id string, piece int, start long, length long, ids_crc32 long"
         + ", ids array<int>" * with_ids)
+    return pieces.withColumn("id", F.col("id").cast(kind))
 
 
 Bins = list[list[int]]
@@ -164,6 +165,43 @@ def best_fit(bins: Bins, items: list[int], lengths: list[int], size: int) -> Bin
     return bins
 
 
+def fill_exactly(items: list[int], lengths: list[int], size: int, random: Random) -> Bins:
+    """New sequences for ``items``, each filled by the one or two pieces that leave the least space.
+
+    Long pieces open sequences first; ``random`` varies their order a little.
+    """
+    stock = np.zeros(size + 1, np.int64)
+    pieces: list[list[int]] = [[] for _ in range(size + 1)]
+    for i in items:
+        stock[lengths[i]] += 1
+        pieces[lengths[i]].append(i)
+    numbers, bins = np.arange(size + 1), []
+
+    def take(length: int) -> int:
+        stock[length] -= 1
+        return pieces[length].pop()
+
+    for i in sorted(items, key=lambda i: lengths[i] * random.uniform(0.9, 1), reverse=True):
+        if not stock[lengths[i]]:
+            continue
+        members, free = [take(lengths[i])], size - lengths[i]
+        while True:
+            # The longest piece left of at most each length, and the best second piece for each first.
+            longest = np.maximum.accumulate(np.where(stock[:free + 1] > 0, numbers[:free + 1], 0))
+            first = np.flatnonzero(stock[:free + 1])
+            if not len(first):
+                break
+            second = longest[free - first]
+            alone = (second == first) & (stock[first] == 1)
+            second[alone] = longest[first[alone] - 1]
+            total = first + second
+            best = len(total) - 1 - int(total[::-1].argmax())
+            members += [take(n) for n in (int(first[best]), int(second[best])) if n]
+            free -= int(total[best])
+        bins.append(members)
+    return bins
+
+
 def _fitness(bins: Bins, lengths: list[int]) -> tuple[int, int]:
     """Fewer sequences first; among equals, space gathered in few of them."""
     return -len(bins), sum(sum(lengths[i] for i in b) ** 2 for b in bins)
@@ -172,36 +210,40 @@ def _fitness(bins: Bins, lengths: list[int]) -> tuple[int, int]:
 def crossover(giver: Bins, taker: Bins, lengths: list[int], size: int, random: Random) -> Bins:
     """``taker`` with some of the fullest sequences of ``giver`` injected whole.
 
-    Sequences of ``taker`` that hold an injected piece are taken apart, and their
-    other pieces are placed again by best fit.
+    Sequences of ``taker`` that hold an injected piece, or have space left, are taken
+    apart.  Their other pieces are placed again where they leave the least space:
+    one by one, or as new sequences filled by pairs, whichever packs better.
     """
     full = sorted(giver, key=lambda b: sum(lengths[i] for i in b), reverse=True)
     injected = random.sample(full[:len(full) // 2 + 1], len(full) // 4 + 1)
     taken = {i for b in injected for i in b}
-    kept, displaced = [], []
+    kept, displaced = list(injected), []
     for b in taker:
-        if taken.isdisjoint(b):
+        if taken.isdisjoint(b) and sum(lengths[i] for i in b) == size:
             kept.append(b)
         else:
             displaced += [i for i in b if i not in taken]
-    return best_fit(injected + kept, displaced, lengths, size)
+    return max(best_fit(kept, displaced, lengths, size),
+               kept + fill_exactly(displaced, lengths, size, random), key=lambda b: _fitness(b, lengths))
 
 
 def evolve(lengths: list[int], size: int = SEQUENCE_TOKENS, generations: int = GENERATIONS,
-           seed: int = 0) -> Bins:
-    """The best packing of pieces with ``lengths`` that a small population reaches."""
+           seed: int = 0, spare: int = 0) -> Bins:
+    """The best packing of pieces with ``lengths`` that a small population reaches.
+
+    The population starts with the best-fit packing, so the result is never worse, and
+    ends early once no packing can save more than ``spare`` sequences.
+    """
     random = Random(seed)
     whole = [[i] for i, n in enumerate(lengths) if n >= size]
     items = [i for i, n in enumerate(lengths) if n < size]
-    least = ceil(sum(lengths[i] for i in items) / size)
+    enough = ceil(sum(lengths[i] for i in items) / size) + spare
     population = [best_fit([], items, lengths, size)]
-    while len(population) < POPULATION and len(population[0]) > least:
-        some = random.sample(items, len(items) // 2)
-        population.append(best_fit(best_fit([], some, lengths, size), list(set(items) - set(some)),
-                                   lengths, size))
+    while len(population) < POPULATION and min(map(len, population)) > enough:
+        population.append(fill_exactly(items, lengths, size, random))
     for _ in range(generations):
         population.sort(key=lambda b: _fitness(b, lengths), reverse=True)
-        if len(population[0]) <= least:
+        if len(population[0]) <= enough:
             break
         giver, taker = random.sample(population, 2)
         population[-1] = max((population[-1], crossover(giver, taker, lengths, size, random),
@@ -210,8 +252,11 @@ def evolve(lengths: list[int], size: int = SEQUENCE_TOKENS, generations: int = G
     return whole + max(population, key=lambda b: _fitness(b, lengths))
 
 
-def _pack_epoch(pieces: DataFrame, epoch: int, size: int, generations: int) -> DataFrame:
-    """``pieces`` with sequence_id, offset and free: every island's packing in one epoch."""
+def _pack_epoch(pieces: DataFrame, epoch: int, size: int, generations: int, last: bool) -> DataFrame:
+    """``pieces`` with sequence_id, offset and free: every island's packing in one epoch.
+
+    Before the last epoch one sequence too many will do, as pieces of unfilled ones migrate.
+    """
     islands = max(1, ceil(pieces.count() / ISLAND_PIECES))
 
     def pack(island: pd.DataFrame) -> pd.DataFrame:
@@ -219,7 +264,7 @@ def _pack_epoch(pieces: DataFrame, epoch: int, size: int, generations: int) -> D
         lengths = island["length"].tolist()
         number = int(island["island"].iloc[0])
         sequence, offset, free = (np.zeros(len(island), np.int64) for _ in range(3))
-        for k, members in enumerate(evolve(lengths, size, generations, seed=number)):
+        for k, members in enumerate(evolve(lengths, size, generations, seed=number, spare=0 if last else 1)):
             at = 0
             for i in members:
                 sequence[i], offset[i] = (epoch << 56) + (number << 24) + k, at
@@ -227,11 +272,12 @@ def _pack_epoch(pieces: DataFrame, epoch: int, size: int, generations: int) -> D
             free[members] = size - at
         return island.drop(columns="island").assign(sequence_id=sequence, offset=offset, free=free)
 
-    dealt = pieces.withColumn("island", F.pmod(
-        F.xxhash64("id", "piece", "ids_crc32", F.lit(epoch)), F.lit(islands)))
-    kinds = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
-    return stored(dealt.groupBy("island").applyInPandas(
-        pack, f"{kinds}, sequence_id long, offset long, free long"), "packed")
+    dealt = (pieces.withColumn("island", F.pmod(
+                 F.xxhash64("id", "piece", "ids_crc32", F.lit(epoch)), F.lit(islands)))
+             .withColumn("id", F.col("id").cast("string")))
+    kinds = ", ".join(f"{name} {kind}" for name, kind in dealt.drop("island").dtypes)
+    packed = dealt.groupBy("island").applyInPandas(pack, f"{kinds}, sequence_id long, offset long, free long")
+    return stored(packed.withColumn("id", F.col("id").cast(dict(pieces.dtypes)["id"])), "packed")
 
 
 def pack_documents(docs: DataFrame, vocabulary: tuple[str, bytes] | None = None,
@@ -249,7 +295,7 @@ def pack_documents(docs: DataFrame, vocabulary: tuple[str, bytes] | None = None,
     columns, done = pieces.columns, None
     for epoch in range(epochs):
         last = epoch == epochs - 1
-        packed = _pack_epoch(pieces, epoch, size, generations)
+        packed = _pack_epoch(pieces, epoch, size, generations, last)
         final = (packed if last else packed.where(F.col("free") <= SLACK)).drop("free")
         done = final if done is None else done.unionByName(final)
         pieces = packed.where(F.col("free") > SLACK).select(*columns)
