@@ -276,6 +276,35 @@ def test_documents_pack_without_loss(spark):
     assert len(sequences) <= -(-total // 2048) + 1
 
 
+def test_packing_search_beats_best_fit():
+    rng = random.Random(2)
+    lengths = []
+    for _ in range(300):
+        long = rng.randint(800, 1_000)
+        middle = rng.randint(430, 610)
+        lengths += [long, middle, 2_048 - long - middle]
+    plain = packing.best_fit([], list(range(900)), lengths, 2_048)
+    start = packing.evolve(lengths, generations=0)
+    best = packing.evolve(lengths, generations=30)
+    assert 300 <= len(best) < len(start) < len(plain)
+    for seed in range(30):
+        some = [rng.randint(1, 100) for _ in range(rng.randint(0, 60))]
+        bins = packing.evolve(some, 100, seed=seed)
+        assert sorted(i for b in bins for i in b) == list(range(len(some)))
+        assert all(sum(some[i] for i in b) <= 100 for b in bins)
+        assert len(bins) <= len(packing.best_fit([], list(range(len(some))), some, 100))
+
+
+def test_large_ids_beside_a_missing_one_stay_exact(spark):
+    big = 2 ** 60 + 1
+    rows = [(big, "http://a.example/1", "one"), (None, "http://a.example/2", "two"), (big + 2, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, url string, text string").coalesce(1)
+    packed = packing.pack_documents(table, packing.read_vocabulary())
+    texts = html_text.extract_main_text(table, "doc_id", "url", "text")
+    for result in (packed, texts):
+        assert {r.doc_id for r in result.collect()} == {big, None, big + 2}
+
+
 def page(body: str) -> str:
     return f"<html><head><title>T</title><script>var x='<p>no</p>';</script></head><body>{body}</body></html>"
 
@@ -293,6 +322,24 @@ def test_main_text_of_pages(spark):
     assert got == {1: "Big & small\n\nOne two three\n\nFour", 2: prose(1, 30), 3: prose(2, 30), 4: "", 5: ""}
 
 
+def test_page_texts_do_not_depend_on_partitions(spark):
+    opening = f"<div>{prose(7, 200)}</div>"
+    rows = [(k, f"http://b.example/x/{k:02}", page(f"{opening}<div>{prose(k, 9)}</div>")) for k in range(40)]
+    rows += [(40, "http://c.example/", page(opening)), (41, "http://c.example/", page(opening))]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    expected = {k: prose(k, 9) for k in range(40)} | {40: prose(7, 200), 41: prose(7, 200)}
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for partitions in ("1", "40"):
+            for k, v in (settings | {"spark.sql.shuffle.partitions": partitions}).items():
+                spark.conf.set(k, v)
+            assert {r.page_id: r.text for r in html_text.extract_main_text(table).collect()} == expected
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_articles_in_elements_with_traits_are_kept():
     for name in ("post has-sidebar", "share-enabled", "comments_open entry", "no-ads"):
         blocks = html_text.page_blocks(page(f"<div class='{name}'><article><p>Text</p></article>"
