@@ -208,6 +208,12 @@ def _marks(filter_bytes: np.ndarray):
     return marks
 
 
+def _count(spans: Column, kind: str) -> Column:
+    """How many of the spans are of a kind."""
+    # A second parameter of the function, even one with a default, would get the place in the list.
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
+
 def _listed(spans: Column) -> Column:
     """kind:start:end of each span, joined by commas."""
     kinds = F.array(*map(F.lit, KINDS))
@@ -251,8 +257,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                  .agg(F.collect_list(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")).alias("terms")))
     entities = F.col("marks.entities")
     spans = F.sort_array(F.concat(entities, F.coalesce("terms", F.array().cast(SPAN_LIST))))
-    counts = [F.size(F.filter(entities, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(KINDS[:4])]
+    counts = [_count(entities, kind).alias(f"n_{kind}") for kind in KINDS[:4]]
     found = marks.join(revealing, "doc", "left").select(
         F.col("doc").alias("personal_of"),
         F.struct(*counts, _listed(entities).alias("entities"), _listed(spans).alias("spans")).alias("personal"))

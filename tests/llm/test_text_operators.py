@@ -237,6 +237,14 @@ def test_entities_are_found_by_form():
     assert personal_data.entity_spans("a" * 50_000 + "1" * 50_000) == []
 
 
+def test_entities_are_counted_by_kind(spark):
+    # Made-up addresses and numbers.
+    email, ip, card, phone = "zed@mail.example", "10.0.0.255", "4111 1111 1111 1111", "+1 (650) 555-0100"
+    texts = [f"{ip}, {ip}, {ip}", f"{phone}; {card}; {phone}", f"{card}; {email}, {email}; {ip}; {card}; {card}", None]
+    got = personal_data.find_personal_data(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [tuple(r.personal)[:4] for r in got] == [(0, 3, 0, 0), (0, 0, 1, 2), (2, 1, 3, 0), (0, 0, 0, 0)]
+
+
 def test_revealing_terms_are_taken_out(spark):
     # A made-up nickname that stands beside one made-up address only.
     texts = [f"{prose(k, 5)} Zorblatt zed@mail.example {prose(k + 50, 5)}" for k in range(8)]
