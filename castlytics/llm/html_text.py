@@ -5,8 +5,9 @@ menus, footers, forms, adverts and the like) are left out by their tag, role
 or class.  What a site repeats on its pages without marking it is found by
 differencing: each page is compared with the page of the same host whose path is
 next to its own, their blocks are aligned by longest common subsequence, and
-blocks on that alignment are deleted.  Where a page itself marks its article, the
-article is taken whole, since articles may quote each other.
+blocks on that alignment are deleted.  Where a page itself marks articles, those with
+blocks of their own after this are taken whole, since articles may quote each other;
+marked elements that are all repeated, such as cards that lead to other articles, are not.
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator, Sequence
 from html.parser import HTMLParser
 from itertools import chain
 from os.path import commonprefix
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ TRAITS = re.compile(r"(?<!\S)(?:(?:has|with|without|no|is|show|hide)[_-]\S*|\S*[
 BETWEEN_BLOCKS = "\n\n"
 OUTPUT_ROWS = 500
 # Orders pages, so that neighbours have the nearest paths; equal only for equal pages.
-PLACE = ("host", "path", "id", "print")
+PLACE = ("host", "path", "id", "page")
 
 # Start tags that close an open element of the same kind.
 _CLOSES = {"p": BLOCK_TAGS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
@@ -53,18 +55,19 @@ _CLOSES = {"p": BLOCK_TAGS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, inside an article) for each block that is not left out."""
+    """Collects (text, number of its article or 0) for each block that is not left out."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []
+        self.blocks: list[tuple[str, int]] = []
+        self.open: list[tuple[str, bool, int]] = []
+        self.articles = 0
         self.text: list[str] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, bool(self.open) and self.open[-1][2]))
+            self.blocks.append((text, self.open[-1][2] if self.open else 0))
         self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -76,13 +79,16 @@ class _Blocks(HTMLParser):
             return
         while self.open and tag in _CLOSES.get(self.open[-1][0], ()):
             self.open.pop()
-        _, other, article = self.open[-1] if self.open else ("", False, False)
+        _, other, article = self.open[-1] if self.open else ("", False, 0)
         names = dict(attrs)
         other = (other or tag in OTHER_TAGS and not (tag == "header" and article) or "hidden" in names
                  or (names.get("role") or "").lower() in OTHER_ROLES
                  or tag not in ("html", "body", "main")
                  and any(OTHER_NAMES.search(TRAITS.sub("", names.get(k) or "")) for k in ("class", "id")))
-        self.open.append((tag, other, article or tag in ARTICLE_TAGS))
+        if not article and tag in ARTICLE_TAGS:
+            self.articles += 1
+            article = self.articles
+        self.open.append((tag, other, article))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -99,8 +105,8 @@ class _Blocks(HTMLParser):
             self.text.append(data)
 
 
-def page_blocks(html: str | None) -> list[tuple[str, bool]]:
-    """(text, inside an article) of a page's blocks, in page order."""
+def page_blocks(html: str | None) -> list[tuple[str, int]]:
+    """(text, number of the marked article it is in, or 0) of a page's blocks, in page order."""
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
@@ -108,7 +114,7 @@ def page_blocks(html: str | None) -> list[tuple[str, bool]]:
     return parser.blocks
 
 
-def common_blocks(a: list[str], b: list[str]) -> set[int]:
+def common_blocks(a: Sequence[Hashable], b: Sequence[Hashable]) -> set[int]:
     """The places in ``a`` that lie on a longest common subsequence with ``b``."""
     low = 0
     while low < min(len(a), len(b)) and a[low] == b[low]:
@@ -139,53 +145,69 @@ def common_blocks(a: list[str], b: list[str]) -> set[int]:
     return common
 
 
-def main_text(blocks: list[tuple[str, bool]], nearest: list[str] | None) -> str:
-    """The article's blocks, or those that the nearest page does not share.
+def main_blocks(blocks: Sequence[Hashable], articles: Sequence[int],
+                nearest: Sequence[Hashable] | None) -> list[bool]:
+    """Which blocks are main text: those that the nearest page does not share, or whole articles with such blocks.
 
     If the nearest page shares everything it is a copy, not a page made from the same
     template, and nothing is deleted.
     """
-    article = [text for text, marked in blocks if marked]
-    if article:
-        return BETWEEN_BLOCKS.join(article)
-    texts = [text for text, _ in blocks]
-    shared = common_blocks(texts, nearest) if nearest else set()
-    if len(shared) == len(texts):
+    shared = common_blocks(blocks, nearest) if nearest else set()
+    if len(shared) == len(blocks):
         shared = set()
-    return BETWEEN_BLOCKS.join(t for i, t in enumerate(texts) if i not in shared)
+    own = {article for i, article in enumerate(articles) if article and i not in shared} or set(articles) - {0}
+    return [article in own if own else i not in shared for i, article in enumerate(articles)]
+
+
+def main_text(blocks: list[tuple[str, int]], nearest: list[str] | None) -> str:
+    """The main text of a page's blocks, given the texts of the nearest page's blocks."""
+    texts, articles = [t for t, _ in blocks], [a for _, a in blocks]
+    return BETWEEN_BLOCKS.join(t for t, kept in zip(texts, main_blocks(texts, articles, nearest)) if kept)
 
 
 def page_parts(pages: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    """The article that a page marks; where it marks none, the texts of all its blocks."""
+    """The texts of a page's blocks, and which are main text if no page is near."""
+    for batch in pages:
+        rows = []
+        for html in batch:
+            blocks = page_blocks(html)
+            rows.append(([t for t, _ in blocks], main_blocks(blocks, [a for _, a in blocks], None)))
+        yield pd.DataFrame(rows, columns=["texts", "alone"])
+
+
+def page_outlines(pages: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """A hash of each of a page's blocks, and the articles they are in: all that a comparison needs."""
     for batch in pages:
         rows = []
         for html in batch:
             blocks = page_blocks(html)
-            marked = any(inside for _, inside in blocks)
-            rows.append((main_text(blocks, None), None) if marked else (None, [t for t, _ in blocks]))
-        yield pd.DataFrame(rows, columns=["article", "blocks"])
+            rows.append(([xxhash.xxh64_intdigest(t.encode("utf-8", "surrogatepass")) >> 1 for t, _ in blocks],
+                         [a for _, a in blocks]))
+        yield pd.DataFrame(rows, columns=["blocks", "articles"])
 
 
-def _nearest(before: tuple | None, page: tuple, after: tuple | None) -> list[str] | None:
+def _nearest(before: tuple | None, page: tuple, after: tuple | None) -> list[int] | None:
     """The blocks of the neighbour on the same host that shares more of the page's path."""
     near = [(len(commonprefix([page.path, other.path])), list(other.blocks))
             for other in (before, after) if other and (other.part, other.host) == (page.part, page.host)]
     return max(near, key=lambda x: x[0])[1] if near else None
 
 
-def _own_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(id, url, text) of pages in order, each compared with its neighbours; guests are left out."""
+def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(page, kept) of pages in order whose neighbours change what is main text; guests are left out."""
     before = page = None
     rows = []
     for after in chain(chain.from_iterable(b.itertuples(index=False) for b in batches), [None]):
         if page and not page.guest:
-            rows.append((page.id, page.url, main_text([(t, False) for t in page.blocks],
-                                                      _nearest(before, page, after))))
+            blocks, articles = list(page.blocks), list(page.articles)
+            kept = main_blocks(blocks, articles, _nearest(before, page, after))
+            if kept != main_blocks(blocks, articles, None):
+                rows.append((page.page, kept))
         before, page = page, after
         if len(rows) == OUTPUT_ROWS:
-            yield pd.DataFrame(rows, columns=["id", "url", "text"])
+            yield pd.DataFrame(rows, columns=["page", "kept"])
             rows = []
-    yield pd.DataFrame(rows, columns=["id", "url", "text"])
+    yield pd.DataFrame(rows, columns=["page", "kept"])
 
 
 def _with_guests(pages: DataFrame) -> DataFrame:
@@ -208,26 +230,29 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """(id, url, text, n_chars) for every page: its main text, with an empty line between blocks.
 
     Character references are decoded and white space inside a block becomes
-    one space.  Pages that mark no article are compared with each other in the order of
+    one space.  Pages are compared with each other in the order of
     host and path.  They are spread by ranges of that order, so a host may have
-    any size, and the result does not depend on where ranges end.  Null and empty pages, and pages
+    any size, and the result does not depend on where ranges end.  Only hashes of blocks
+    are sorted and compared; the texts are read again for the result.  Null and empty pages, and pages
     without main text, give an empty text; pages without a URL count as one host.
     """
-    parts = F.pandas_udf(page_parts, "article string, blocks array<string>")
+    outline = F.pandas_udf(page_outlines, "blocks array<long>, articles array<int>")
+    parts = F.pandas_udf(page_parts, "texts array<string>, alone array<boolean>")
     rest = F.substring_index(F.regexp_replace(F.col(url_col), r"^.*?://", ""), "#", 1)
-    parsed = stored(pages.select(
-        F.col(id_col).alias("id"), F.col(url_col).alias("url"),
+    page = F.xxhash64(id_col, url_col, html_col).alias("page")
+    outlines = stored(pages.select(
+        F.col(id_col).alias("id"), page,
         F.coalesce(F.lower(F.regexp_extract(rest, r"^[^/?]*", 0)), F.lit("")).alias("host"),
         F.coalesce(F.regexp_extract(rest, r"/[^?]*", 0), F.lit("")).alias("path"),
-        parts(F.col(html_col)).alias("page")).select("id", "url", "host", "path", "page.*"), "pages")
-
-    unmarked = parsed.where("article is null").drop("article").withColumn("print", F.xxhash64("blocks"))
-    # Ids go through pandas as text: numbers beside a null would turn into doubles.
-    compared = (_with_guests(unmarked).repartition("part").sortWithinPartitions("part", *PLACE)
-                .select("part", "guest", F.col("id").cast("string").alias("id"), "url", "host", "path", "blocks")
-                .mapInPandas(_own_texts, "id string, url string, text string")
-                .withColumn("id", F.col("id").cast(dict(parsed.dtypes)["id"])))
-    texts = parsed.where("article is not null").select("id", "url", F.col("article").alias("text"))
-    return texts.unionByName(compared).select(
+        outline(F.col(html_col)).alias("outline")).select("id", "page", "host", "path", "outline.*"), "page-outlines")
+    compared = stored(_with_guests(outlines).repartition("part").sortWithinPartitions("part", *PLACE)
+                      .select("part", "guest", "page", "host", "path", "blocks", "articles")
+                      .mapInPandas(_compared, "page long, kept array<boolean>").dropDuplicates(["page"]),
+                      "compared-pages")
+    texts = (pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), page,
+                          parts(F.col(html_col)).alias("parts"))
+             .join(compared, "page", "left").withColumn("kept", F.coalesce("kept", "parts.alone")))
+    return texts.select("id", "url", F.array_join(
+        F.filter("parts.texts", lambda text, i: F.get("kept", i)), BETWEEN_BLOCKS).alias("text")).select(
         F.col("id").alias(id_col), F.col("url").alias(url_col), "text",
         F.length("text").cast("long").alias("n_chars"))

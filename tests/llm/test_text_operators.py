@@ -330,6 +330,17 @@ def test_main_text_of_pages(spark):
     assert got == {1: "Big & small\n\nOne two three\n\nFour", 2: prose(1, 30), 3: prose(2, 30), 4: "", 5: ""}
 
 
+def test_marked_articles_are_compared_too(spark):
+    card, quote = "<article><h2>Read this next</h2><p>Ten tips</p></article>", f"<p>{prose(5, 20)}</p>"
+    rows = [(k, f"http://a.example/x/{k}", page(f"<article>{quote}<p>{prose(k, 9)}</p></article>{card}"))
+            for k in range(3)]
+    rows += [(k, "http://b.example/", page(card)) for k in (3, 4)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract_main_text(table).collect()}
+    assert got == {k: f"{prose(5, 20)}\n\n{prose(k, 9)}" for k in range(3)} | {
+        k: "Read this next\n\nTen tips" for k in (3, 4)}
+
+
 def test_page_texts_do_not_depend_on_partitions(spark):
     opening = f"<div>{prose(7, 200)}</div>"
     rows = [(k, f"http://b.example/x/{k:02}", page(f"{opening}<div>{prose(k, 9)}</div>")) for k in range(40)]
