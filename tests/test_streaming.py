@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,6 +156,33 @@ def test_late_views_and_messages_correct_visits(spark, tmp_path, tables):
     assert_same(got, folder("odd"), live_sql.LIVE_VISITS_SQL)
 
 
+def test_visits_are_the_same_however_activity_arrives(spark):
+    rng, start = random.Random(3), dt.datetime(2025, 1, 1)
+    rows = []
+    for _ in range(600):
+        since = start + dt.timedelta(minutes=10 * rng.randint(0, 600))
+        until = since + dt.timedelta(minutes=rng.choice((0, 0, 10)))
+        rows.append((rng.randint(1, 6), rng.randint(1, 4), since, until, 1, 0))
+    stored = spark.createDataFrame([], visits.ACTIVITY)
+    for k in range(3):
+        some = spark.createDataFrame(rows[k::3], visits.ACTIVITY)
+        stored = visits.join_visits(stored.unionByName(some)).drop("visit_start").localCheckpoint()
+    expected = []
+    for user in range(1, 7):
+        end = None
+        for _, stream, since, until, _, _ in sorted((r for r in rows if r[0] == user), key=lambda r: r[2]):
+            if end is None or since - end > dt.timedelta(minutes=30):
+                expected.append([user, since, until, 0, set()])
+                end = until
+            end = max(end, until)
+            expected[-1][2] = end
+            expected[-1][3] += 1
+            expected[-1][4].add(stream)
+    got = [(r.user_id, r.visit_start, r.visit_end, r.views, r.streams)
+           for r in visits.whole_visits(visits.join_visits(stored)).collect()]
+    assert got == [(u, a, b, n, len(s)) for u, a, b, n, s in expected]
+
+
 def test_alerts_are_withdrawn(spark, tmp_path):
     source, state = str(tmp_path / "in"), str(tmp_path / "state")
 
